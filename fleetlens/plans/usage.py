@@ -1,0 +1,216 @@
+"""Usage feed: used device sessions plus idle reserved time, for many tenants.
+
+The feed has 19 columns in a fixed order (``FEED_COLUMNS``).  One plan serves
+any number of tenants: a small *scope* DataFrame ``(fqdn, tz, window_start,
+window_end)`` says which tenants to export, in which zone and for which
+window, and is joined to the facts on ``fqdn``.
+
+Two row kinds are combined with a distinct union:
+
+* used sessions: closes that are not errors and have a positive length;
+* ``Unused`` reservations: reserved hours minus the hours of every non-error
+  close on that device, by any user, inside the booking (closed interval),
+  where positive.
+
+The quirks of the original feed are kept on purpose: the session user is
+lower-cased before roles and groups are looked up by the stored name (so
+mixed-case users only get an organisation), the booker keeps its stored case
+(so mixed-case bookers get roles and groups but no organisation), sessions
+that become equal after rounding to the second merge, and a user in several
+groups gives several rows.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetlens.functions import columns as C
+from fleetlens.functions import filters as FL
+from fleetlens.operators import dimensions as DIM
+from fleetlens.operators import temporal as TMP
+from fleetlens.sources.tables import FleetTables
+
+FEED_COLUMNS = (
+    "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", "location",
+    "device_id", "manufacturer", "model", "os", "os_version", "os_and_version",
+    "os_major_version", "device_roles", "organization", "group_name", "username", "user_roles",
+)
+
+DEFAULT_FIRST_SYNC = _dt.date(2017, 1, 1)
+
+
+def tenant_scope(spark: SparkSession, fqdn: str, tz: str, start, end) -> DataFrame:
+    """A one-tenant scope for a window ``[start, end)`` in zone ``tz``."""
+    schema = "fqdn string, tz string, window_start timestamp, window_end timestamp"
+    return spark.createDataFrame([(fqdn, tz, _as_dt(start), _as_dt(end))], schema)
+
+
+def _as_dt(value) -> _dt.datetime:
+    if isinstance(value, _dt.datetime):
+        return value.replace(tzinfo=None) if value.tzinfo is None else \
+            value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, _dt.date):
+        return _dt.datetime(value.year, value.month, value.day)
+    return _as_dt(_dt.date.fromisoformat(str(value)))
+
+
+def _scope_bounds(scope: DataFrame):
+    """Overall ``[min start, max end]`` of a scope, for scan pruning.
+
+    The scope has one row per tenant and window, so this reads a handful of
+    rows; the bounds become literal filters that reach the Parquet scan.
+    """
+    row = scope.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def _prune(df: DataFrame, column: str, bounds, slack_seconds: int = 1) -> DataFrame:
+    lo, hi = bounds
+    if lo is None or hi is None:
+        return df.limit(0)
+    slack = _dt.timedelta(seconds=slack_seconds)
+    return df.filter((F.col(column) >= C.ts_lit(lo - slack)) & (F.col(column) < C.ts_lit(hi + slack)))
+
+
+def _enrich(rows: DataFrame, t: FleetTables, user_key: str, folded_user_key: str) -> DataFrame:
+    """Attach device attributes, device roles, organisation, group and user roles.
+
+    ``user_key`` is matched exactly against user names (roles, groups) and
+    ``folded_user_key`` against lower-cased user names (organisation).
+    """
+    user_roles = DIM.user_role_lists(t.fleet_users, t.memberships, t.roles) \
+        .withColumnRenamed("username", user_key)
+    groups = DIM.user_group_rows(t.fleet_users, t.memberships, t.group_defs) \
+        .withColumnRenamed("name", user_key)
+    devices = DIM.device_info(t.handsets)
+    if "location" in rows.columns:
+        devices = devices.drop("location")
+    device_roles = DIM.device_roles_by_name(t.handsets, t.memberships, t.roles)
+    orgs = DIM.organization_by_folded_name(t.fleet_users).withColumnRenamed("folded_name", folded_user_key)
+    return (rows
+            .join(devices, ["fqdn", "device_id"], "left")
+            .join(device_roles, ["fqdn", "device_id"], "left")
+            .join(orgs, ["fqdn", folded_user_key], "left")
+            .join(groups, ["fqdn", user_key], "left")
+            .join(user_roles, ["fqdn", user_key], "left"))
+
+
+def _feed_select(df: DataFrame) -> DataFrame:
+    return df.select(
+        "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", "location",
+        "device_id", "manufacturer", "model", "os", "os_version",
+        C.os_and_version("os", "os_version").alias("os_and_version"),
+        C.os_major_version("os", "os_version").alias("os_major_version"),
+        "device_roles", "organization", "group_name", "username", "user_roles")
+
+
+def used_sessions(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
+                  internal_label: str = "Internal") -> DataFrame:
+    """Used sessions of every tenant in ``scope`` within its window, enriched."""
+    events = _prune(FL.used_closes(t.session_events), "event_time", _scope_bounds(scope))
+    rounded = C.round_to_second("event_time")
+    rows = (events.join(scope, "fqdn", "inner")
+            .withColumn("_rounded", rounded)
+            .filter((F.col("_rounded") >= F.col("window_start")) & (F.col("_rounded") < F.col("window_end")))
+            .withColumn("_local", C.to_local("_rounded", F.col("tz")))
+            .select("fqdn",
+                    FL.classify_usage("username", internal_domain, internal_label).alias("usage_type"),
+                    F.col("_rounded").alias("event_time"),
+                    C.hour_of_day("_local").alias("hour_of_day"),
+                    C.day_name("_local").alias("day"),
+                    C.to_hours("duration_in_millis").alias("duration_hours"),
+                    F.lower("username").alias("username"),
+                    F.col("handset_id").alias("device_id")))
+    return _feed_select(_enrich(rows, t, "username", "username"))
+
+
+def reservation_idle_hours(t: FleetTables, bucket_us: int = TMP.HOUR_US) -> DataFrame:
+    """Latest version of each reservation that is still live, with its idle hours.
+
+    ``duration_hours`` is the booked length minus the summed duration of every
+    non-error close on the device, by any user, with close time inside
+    ``[start_time, end_time]``.  The latest version is picked *before* the
+    liveness test, so a failed last edit hides the reservation, and rows
+    without a reservation id form one group per tenant.
+    """
+    last = TMP.latest_version(t.reservation_events, ["fqdn", "reservation_id"], "id")
+    return _idle_hours(t, last.filter(FL.live_reservation()), bucket_us)
+
+
+def _idle_hours(t: FleetTables, live: DataFrame, bucket_us: int) -> DataFrame:
+    closes = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.not_error()) \
+        .select("fqdn", "handset_id", "event_time", "duration_in_millis")
+    with_used = TMP.interval_sum(live, closes, ["fqdn", "id"], ["fqdn", "handset_id"],
+                                 "start_time", "end_time", "event_time", "duration_in_millis",
+                                 "_used_ms", closed=True, bucket_us=bucket_us)
+    booked_hours = C.elapsed_us("start_time", "end_time").cast("double") / 3.6e9
+    return with_used.withColumn("duration_hours", booked_hours - C.to_hours("_used_ms")).drop("_used_ms")
+
+
+def unused_reservations(t: FleetTables, scope: DataFrame, bucket_us: int = TMP.HOUR_US) -> DataFrame:
+    """Idle reserved hours of live reservations ending in each tenant's window, enriched."""
+    bounds = _scope_bounds(scope)
+    last = TMP.latest_version(t.reservation_events, ["fqdn", "reservation_id"], "id")
+    live = _prune(last.filter(FL.live_reservation()), "end_time", bounds) \
+        .join(scope, "fqdn", "inner") \
+        .withColumn("_rounded", C.round_to_second("end_time")) \
+        .filter((F.col("_rounded") >= F.col("window_start")) & (F.col("_rounded") < F.col("window_end")))
+    idle = _idle_hours(t, live, bucket_us).filter(F.col("duration_hours") > 0)
+    rows = (idle.withColumn("_local", C.to_local("end_time", F.col("tz")))
+            .select("fqdn", F.lit("Unused").alias("usage_type"),
+                    F.col("_rounded").alias("event_time"),
+                    C.hour_of_day("_local").alias("hour_of_day"),
+                    C.day_name("_local").alias("day"),
+                    "duration_hours",
+                    F.lit("N/A").alias("location"),
+                    F.col("handset_id").alias("device_id"),
+                    "username"))
+    return _feed_select(_enrich(rows, t, "username", "username"))
+
+
+def usage_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
+               internal_label: str = "Internal", bucket_us: int = TMP.HOUR_US) -> DataFrame:
+    """Used sessions and unused reservations as one distinct 19-column feed."""
+    used = used_sessions(t, scope, internal_domain, internal_label)
+    unused = unused_reservations(t, scope, bucket_us)
+    return used.unionByName(unused).distinct().select(*FEED_COLUMNS)
+
+
+def usage_export(t: FleetTables, spark: SparkSession, fqdn: str, tz: str, start, end,
+                 **kwargs) -> DataFrame:
+    """The feed of one tenant for ``[start, end)`` with local hours in ``tz``."""
+    return usage_feed(t, tenant_scope(spark, fqdn, tz, start, end), **kwargs)
+
+
+def active_tenants(tenants: DataFrame, exclude_owner: str = FL.OPERATOR_COMPANY) -> DataFrame:
+    """Valid production clouds not owned by the operator, one row per distinct listing."""
+    return (tenants.filter((F.col("validity") == "Y") & (F.col("env_stat") == "production")
+                           & (F.col("sfname") != exclude_owner))
+            .select(F.lower("url").alias("fqdn"), F.col("host_ip_address").alias("ip"), "tz", "last_sync")
+            .distinct())
+
+
+def sync_windows(tenants: DataFrame, end, default_start=DEFAULT_FIRST_SYNC,
+                 exclude_owner: str = FL.OPERATOR_COMPANY) -> DataFrame:
+    """Export window per active tenant: saved cursor (or the first-run default) to ``end``."""
+    return active_tenants(tenants, exclude_owner).select(
+        "fqdn", "tz",
+        F.coalesce("last_sync", C.date_lit(default_start)).alias("window_start"),
+        C.date_lit(end).alias("window_end"))
+
+
+def windows_to_scope(windows: DataFrame) -> DataFrame:
+    """Date windows as a timestamp scope (UTC midnights)."""
+    return windows.select("fqdn", "tz",
+                          F.col("window_start").cast(T.TimestampType()).alias("window_start"),
+                          F.col("window_end").cast(T.TimestampType()).alias("window_end"))
+
+
+def fleet_usage_export(t: FleetTables, end, default_start=DEFAULT_FIRST_SYNC, **kwargs) -> DataFrame:
+    """The feed for every active tenant, each in its own zone and from its own cursor."""
+    scope = windows_to_scope(sync_windows(t.tenants, end, default_start))
+    return usage_feed(t, scope, **kwargs)
