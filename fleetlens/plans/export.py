@@ -356,3 +356,77 @@ def relay_statistics(spark: SparkSession, csv_path: str, now, out_dir: str, ts_c
     written.groupBy().agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
         f"{out_dir.rstrip('/')}/count")
     return written
+
+
+def _line_order_bucket(prefix_chars: int = 48):
+    """A bucket that sorts like ``line`` itself: a fixed-length prefix of it.
+
+    UTF-8 keeps code-point order, so comparing prefixes never contradicts
+    comparing whole lines.  Lines of one tenant share the tenant name and
+    spread over prefixes by row kind and event time.
+    """
+    return F.substring("line", 1, prefix_chars)
+
+
+def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,
+                       work: str | None = None) -> DataFrame:
+    """Line-bounded greedy splitting, exactly: fill a chunk with consecutive lines until the next would not fit.
+
+    Lines of each tenant are taken in byte order.  If a chunk started at
+    line ``i``, the next one would start at ``next(i)``, the first line whose
+    end offset passes ``start offset of i + max_bytes`` (and at least
+    ``i + 1``, so an oversized line gets a chunk of its own).  Every
+    ``next(i)`` is found at once by an as-of lookup within byte-offset buckets
+    of width ``max_bytes``.  The real chunk starts are the chain
+    ``0, next(0), next(next(0)), ...``: it is found by pointer doubling,
+    ``log2(chunks)`` rounds that each double the known part of the chain, so
+    no tenant is ever walked line by line in one task.  Rounds are written to
+    ``work`` (default: a folder under the checkpoint folder) to cut lineage.
+    """
+    spark = lines.sparkSession
+    if work is None:
+        from fleetlens.session import work_dir
+        work = work_dir(spark, "greedy")
+    m = int(max_bytes)
+    base = lines.select("fqdn", "line", "line_bytes").withColumn("_lb", _line_order_bucket()) \
+        .withColumn("_one", F.lit(1))
+    pos = IV.bucketed_running_sum(base, ["fqdn"], "_lb", [F.col("line")], "_one", "_pos", inclusive=False)
+    off = IV.bucketed_running_sum(pos, ["fqdn"], "_lb", [F.col("line")], "line_bytes", "_end")
+    rows = off.select("fqdn", "line", "line_bytes", "_pos", "_end",
+                      (F.col("_end") - F.col("line_bytes")).alias("_start"))
+    rows.write.mode("overwrite").parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+
+    # next(i): count of lines whose end offset is <= start(i) + max_bytes, at least i + 1.
+    ends = rows.select("fqdn", F.col("_end").alias("_v"), F.lit(1).alias("_is_row"), F.lit(None).cast("long").alias("_pos"))
+    probes = rows.select("fqdn", (F.col("_start") + F.lit(m)).alias("_v"), F.lit(0).alias("_is_row"), "_pos")
+    both = ends.unionByName(probes).withColumn("_kb", F.floor(F.col("_v") / F.lit(m)))
+    counted = IV.bucketed_running_sum(both, ["fqdn"], "_kb", [F.col("_v"), F.col("_is_row").desc()],
+                                      "_is_row", "_c")
+    nxt = counted.filter(F.col("_is_row") == 0) \
+        .select("fqdn", "_pos", F.greatest(F.col("_pos") + 1, F.col("_c")).alias("_jump"))
+    totals = rows.groupBy("fqdn").agg(F.count(F.lit(1)).alias("_n"), F.sum("line_bytes").alias("_bytes"))
+    most = totals.agg(F.max(F.lit(2) * F.ceil(F.col("_bytes") / F.lit(m)) + 1)).first()[0] or 1
+    rounds = max(1, int(most).bit_length())
+
+    jump = nxt.join(totals.select("fqdn", "_n"), "fqdn").withColumn("_jump", F.least("_jump", "_n")).drop("_n")
+    starts = rows.filter(F.col("_pos") == 0).select("fqdn", "_pos")
+    for k in range(rounds):
+        jump.write.mode("overwrite").parquet(f"{work}/jump{k}")
+        jump = spark.read.parquet(f"{work}/jump{k}")
+        reached = starts.join(jump, ["fqdn", "_pos"], "inner").select("fqdn", F.col("_jump").alias("_pos"))
+        starts = starts.unionByName(reached).join(totals.select("fqdn", "_n"), "fqdn") \
+            .filter(F.col("_pos") < F.col("_n")).select("fqdn", "_pos").distinct()
+        starts.write.mode("overwrite").parquet(f"{work}/starts{k}")
+        starts = spark.read.parquet(f"{work}/starts{k}")
+        if k + 1 < rounds:
+            second = jump.select(F.col("fqdn").alias("_f"), F.col("_pos").alias("_mid"),
+                                 F.col("_jump").alias("_far"))
+            jump = jump.join(second, (F.col("fqdn") == F.col("_f")) & (F.col("_jump") == F.col("_mid")), "left") \
+                .select("fqdn", "_pos", F.coalesce("_far", "_jump").alias("_jump"))
+
+    flagged = rows.join(starts.withColumn("_s", F.lit(1)), ["fqdn", "_pos"], "left") \
+        .withColumn("_s", F.coalesce("_s", F.lit(0))).withColumn("_pb", F.floor(F.col("_pos") / F.lit(65_536)))
+    chunked = IV.bucketed_running_sum(flagged, ["fqdn"], "_pb", [F.col("_pos")], "_s", "_k")
+    return chunked.select("fqdn", (F.col("_pos") + 1).alias("seq"), "line_bytes",
+                          (F.col("_k") - 1).alias("chunk"))

@@ -1,0 +1,2 @@
+-- The usage feed: used sessions and idle reserved time, distinct.
+SELECT * FROM ({used_sessions}) UNION SELECT * FROM ({unused_reservations})

@@ -1,0 +1,15 @@
+-- Distinct customer sessions and rounded hours per tenant and month, window closed at both ends.
+WITH sessions AS (
+  SELECT DISTINCT s.fqdn, s.event_time, s.username, s.event_data, s.handset_id, h.manufacturer, h.model,
+         h.distributor, u.first_name, u.last_name, u.company_name, s.cradle_id,
+         CAST(trunc(s.duration_in_millis / 1000.0) AS BIGINT) AS dur_in_sec
+  FROM session_events s
+  JOIN handsets h ON h.fqdn = s.fqdn AND h.name = s.handset_id
+  JOIN fleet_users u ON u.fqdn = s.fqdn AND u.name = s.username
+  WHERE s.event_type = 'HS_CLOSE'
+    AND s.event_time >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND s.event_time <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+    AND lower(u.email) NOT LIKE '%@fleetops.example' AND u.email NOT LIKE '%@oldco.example')
+SELECT fqdn, CAST(year(event_time AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(event_time AT TIME ZONE 'UTC') AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS count,
+       CAST(round(CAST(sum(dur_in_sec) AS DECIMAL(38, 6)) / 3600, 0) AS BIGINT) AS sum_in_hours
+FROM sessions GROUP BY 1, 2, 3

@@ -1,0 +1,4 @@
+-- Metered reservations whose booked user never used the device while booked.
+SELECT DISTINCT fqdn, charging_or_reservation_id AS reservation_id, username, initiated_by, handset_id,
+       start_time, end_time, tokens_charged
+FROM ({token_reservations}) WHERE tokens_used = 0

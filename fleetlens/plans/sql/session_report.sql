@@ -1,0 +1,33 @@
+-- Newest 10,000 customer sessions per tenant in 2024-H1, then one row per user group.
+WITH events AS (
+  SELECT DISTINCT fqdn, event_time, username, event_data, handset_id, cradle_id, duration_in_millis
+  FROM session_events
+  WHERE event_type = 'HS_CLOSE' AND status <> 'Error'
+    AND event_time >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+matched AS (
+  SELECT e.*, h.id AS hid, h.manufacturer, h.model, h.distributor, h.location, h.os, h.os_version,
+         u.id AS uid, u.first_name, u.last_name, u.company_name, u.email
+  FROM events e
+  JOIN handsets h ON h.fqdn = e.fqdn AND h.name = e.handset_id
+  JOIN fleet_users u ON u.fqdn = e.fqdn AND u.name = e.username
+  WHERE u.email IS NOT NULL AND lower(u.email) NOT LIKE '%@fleetops.example' AND u.email LIKE '%'),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY fqdn ORDER BY event_time DESC, handset_id ASC NULLS FIRST,
+                                 username ASC NULLS FIRST, event_data ASC NULLS FIRST, cradle_id ASC NULLS FIRST,
+                                 duration_in_millis ASC NULLS FIRST, uid ASC NULLS FIRST) AS rn
+    FROM matched) WHERE rn <= 10000)
+SELECT n.fqdn, n.event_time, n.username, n.event_data, n.handset_id, n.manufacturer, n.model, n.distributor,
+       n.first_name, n.last_name, n.company_name, n.cradle_id, n.duration_in_millis,
+       n.duration_in_millis / 60000.0 AS duration_minutes, n.duration_in_millis / 3600000.0 AS duration_hours,
+       (SELECT ';' || string_agg(DISTINCT r.name, ';' ORDER BY r.name) || ';' FROM memberships m
+        JOIN roles r ON r.fqdn = m.fqdn AND r.id = m.target_id
+        WHERE m.kind = 'handset_role' AND m.fqdn = n.fqdn AND m.owner_id = n.hid) AS device_roles,
+       (SELECT ';' || string_agg(DISTINCT r.name, ';' ORDER BY r.name) || ';' FROM memberships m
+        JOIN roles r ON r.fqdn = m.fqdn AND r.id = m.target_id
+        WHERE m.kind = 'user_role' AND m.fqdn = n.fqdn AND m.owner_id = n.uid) AS user_roles,
+       ug.label AS user_groups, n.email, n.location, n.os, n.os_version
+FROM newest n
+LEFT JOIN (SELECT m.fqdn, m.owner_id, g.label FROM memberships m
+           JOIN group_defs g ON g.fqdn = m.fqdn AND g.id = m.target_id WHERE m.kind = 'user_group') ug
+  ON ug.fqdn = n.fqdn AND ug.owner_id = n.uid

@@ -1,0 +1,13 @@
+-- Tokens bought versus charged per user over the ledger rows of 2024.
+WITH rows AS (
+  SELECT * FROM ({token_sessions}) UNION ALL SELECT * FROM ({token_reservations})
+  UNION ALL SELECT * FROM ({token_credits}))
+SELECT fqdn, username,
+       CAST(coalesce(-sum(tokens_charged) FILTER (WHERE usage_type = 'Credit'), 0) AS BIGINT) AS bought,
+       CAST(coalesce(sum(tokens_charged) FILTER (WHERE usage_type = 'Session'), 0) AS BIGINT) AS session_tokens,
+       CAST(coalesce(sum(tokens_charged) FILTER (WHERE usage_type = 'Reservation'), 0) AS BIGINT) AS reservation_tokens,
+       CAST(coalesce(sum(tokens_used) FILTER (WHERE usage_type <> 'Credit'), 0) AS BIGINT) AS used_tokens,
+       CAST(coalesce(-sum(tokens_charged) FILTER (WHERE usage_type = 'Credit'), 0)
+            - coalesce(sum(tokens_charged) FILTER (WHERE usage_type = 'Session'), 0)
+            - coalesce(sum(tokens_charged) FILTER (WHERE usage_type = 'Reservation'), 0) AS BIGINT) AS balance
+FROM rows GROUP BY fqdn, username

@@ -1,0 +1,8 @@
+-- Reserved-but-unused tokens per tenant, company and month of the booked start.
+SELECT r.fqdn, u.company_name, CAST(year(r.start_time AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(r.start_time AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(count(DISTINCT r.charging_or_reservation_id) AS BIGINT) AS reservations,
+       CAST(sum(r.tokens_charged) AS BIGINT) AS charged, CAST(sum(r.tokens_used) AS BIGINT) AS used,
+       CAST(sum(r.tokens_charged) - sum(r.tokens_used) AS BIGINT) AS wasted
+FROM ({token_reservations}) r JOIN fleet_users u ON u.fqdn = r.fqdn AND u.name = r.username
+GROUP BY 1, 2, 3, 4

@@ -27,3 +27,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def as_stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a single file becomes a glob matching only itself."""
+    if not is_file(spark, path):
+        return path
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/[{name[0]}]{name[1:]}"
