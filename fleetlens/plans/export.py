@@ -27,6 +27,7 @@ from fleetlens.operators import intervals as IV
 from fleetlens.plans import usage as U
 from fleetlens.sources import csv as CSV
 from fleetlens.sources import fs
+from fleetlens.session import materialize, work_dir
 from fleetlens.sources.tables import FleetTables
 
 HOSTED_MAX_BYTES = 79_999_500
@@ -66,6 +67,7 @@ def chunk_by_bytes(lines: DataFrame, max_bytes: int = HOSTED_MAX_BYTES,
     than ``w``.  Chunk ids are renumbered densely per tenant.  Fails when one
     line plus the header exceeds the limit.
     """
+    lines = materialize(lines.select("fqdn", "line", "line_bytes"))
     longest = lines.groupBy("fqdn").agg(F.max("line_bytes").alias("_longest"))
     width = F.lit(max_bytes - header_bytes) - F.col("_longest") + 1
     with_w = lines.join(longest, "fqdn", "inner").withColumn(
@@ -86,6 +88,7 @@ def chunk_by_rows(lines: DataFrame, max_bytes: int = SITE_MAX_BYTES,
                   avg_row_bytes: int = SITE_AVG_ROW_BYTES) -> DataFrame:
     """Chunks of a fixed row count estimated from a mean row size (no byte bound)."""
     rows_per_chunk = max_bytes // avg_row_bytes
+    lines = materialize(lines.select("fqdn", "line", "line_bytes"))
     numbered = IV.bucketed_running_sum(_spread(lines.withColumn("_one", F.lit(1))), ["fqdn"], "_hb",
                                        [F.col("line")], "_one", "_pos", inclusive=False)
     return numbered.withColumn("chunk", F.floor(F.col("_pos") / F.lit(rows_per_chunk)).cast("long")) \
@@ -385,10 +388,9 @@ def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,
     """
     spark = lines.sparkSession
     if work is None:
-        from fleetlens.session import work_dir
         work = work_dir(spark, "greedy")
     m = int(max_bytes)
-    base = lines.select("fqdn", "line", "line_bytes").withColumn("_lb", _line_order_bucket()) \
+    base = materialize(lines.select("fqdn", "line", "line_bytes")).select("fqdn", "line", "line_bytes").withColumn("_lb", _line_order_bucket()) \
         .withColumn("_one", F.lit(1))
     pos = IV.bucketed_running_sum(base, ["fqdn"], "_lb", [F.col("line")], "_one", "_pos", inclusive=False)
     off = IV.bucketed_running_sum(pos, ["fqdn"], "_lb", [F.col("line")], "line_bytes", "_end")

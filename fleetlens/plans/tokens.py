@@ -30,6 +30,7 @@ from fleetlens.functions import filters as FL
 from fleetlens.operators import dimensions as DIM
 from fleetlens.operators import relational as REL
 from fleetlens.operators import temporal as TMP
+from fleetlens.session import materialize
 from fleetlens.sources.tables import FleetTables
 
 LEDGER_BASE = ("fqdn", "usage_type", "initiation_time", "start_time", "end_time", "tokens_charged",
@@ -107,10 +108,14 @@ def token_reservations(t: FleetTables, start, end, email_like: str = "%",
     res = finished_reservations(t, start, end, email_like, internal_domain) \
         .select("fqdn", "id", "reservation_id", "handset_id", "reserved_to",
                 F.col("username").alias("initiated_by"), "start_time", "end_time")
-    closes = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.is_success()) \
-        .select("fqdn", "handset_id", "username", "event_time", "duration_in_millis")
+    res = materialize(res)
     keys = ["fqdn", "handset_id", "reserved_to"]
-    close_keys = closes.withColumnRenamed("username", "reserved_to")
+    # Only closes by a booked user on a booked device matter; the session log is scanned once.
+    close_keys = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.is_success()) \
+        .select("fqdn", "handset_id", F.col("username").alias("reserved_to"), "event_time", "duration_in_millis") \
+        .join(res.select(*keys).distinct(), keys, "left_semi")
+    close_keys = materialize(close_keys)
+    closes = close_keys.withColumnRenamed("reserved_to", "username")
     # One bucketed equi-join finds closes inside [start, end) and in the bucket of end.
     pairs = TMP.bucketed_range_pairs(res.select("fqdn", "id", *keys[1:], "start_time", "end_time"),
                                      close_keys, keys, "start_time", "end_time", "event_time",

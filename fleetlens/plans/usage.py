@@ -76,32 +76,39 @@ def _prune(df: DataFrame, column: str, bounds, slack_seconds: int = 1) -> DataFr
     return df.filter((F.col(column) >= C.ts_lit(lo - slack)) & (F.col(column) < C.ts_lit(hi + slack)))
 
 
-def _enrich(rows: DataFrame, t: FleetTables, user_key: str, folded_user_key: str) -> DataFrame:
-    """Attach device attributes, device roles, organisation, group and user roles.
+def feed_user_dimension(t: FleetTables) -> DataFrame:
+    """User attributes of the feed keyed by ``(fqdn, username)``, built on the dimension side.
 
-    ``user_key`` is matched exactly against user names (roles, groups) and
-    ``folded_user_key`` against lower-cased user names (organisation).
+    A key matches role lists and groups by exact user name and the
+    organisation by lower-cased user name, so one row per (group,
+    organisation) combination of the key.
     """
-    user_roles = DIM.user_role_lists(t.fleet_users, t.memberships, t.roles) \
-        .withColumnRenamed("username", user_key)
-    groups = DIM.user_group_rows(t.fleet_users, t.memberships, t.group_defs) \
-        .withColumnRenamed("name", user_key)
-    devices = DIM.device_info(t.handsets)
-    if "location" in rows.columns:
-        devices = devices.drop("location")
-    device_roles = DIM.device_roles_by_name(t.handsets, t.memberships, t.roles)
-    orgs = DIM.organization_by_folded_name(t.fleet_users).withColumnRenamed("folded_name", folded_user_key)
-    return (rows
-            .join(devices, ["fqdn", "device_id"], "left")
-            .join(device_roles, ["fqdn", "device_id"], "left")
-            .join(orgs, ["fqdn", folded_user_key], "left")
-            .join(groups, ["fqdn", user_key], "left")
-            .join(user_roles, ["fqdn", user_key], "left"))
+    users = t.fleet_users
+    keys = users.select("fqdn", F.col("name").alias("username")) \
+        .unionByName(users.select("fqdn", F.lower("name").alias("username"))).distinct()
+    roles = DIM.user_role_lists(users, t.memberships, t.roles)
+    groups = DIM.user_group_rows(users, t.memberships, t.group_defs).withColumnRenamed("name", "username")
+    orgs = DIM.organization_by_folded_name(users).withColumnRenamed("folded_name", "username")
+    return (keys.join(roles, ["fqdn", "username"], "left").join(groups, ["fqdn", "username"], "left")
+            .join(orgs, ["fqdn", "username"], "left"))
+
+
+def feed_device_dimension(t: FleetTables) -> DataFrame:
+    """Device attributes and comma-joined roles keyed by ``(fqdn, device_id)``."""
+    return DIM.device_info(t.handsets).join(DIM.device_roles_by_name(t.handsets, t.memberships, t.roles),
+                                            ["fqdn", "device_id"], "left")
+
+
+def _enrich(rows: DataFrame, t: FleetTables) -> DataFrame:
+    """Attach device attributes and roles, organisation, group and user roles: two joins."""
+    return (rows.join(feed_device_dimension(t), ["fqdn", "device_id"], "left")
+            .join(feed_user_dimension(t), ["fqdn", "username"], "left"))
 
 
 def _feed_select(df: DataFrame) -> DataFrame:
+    location = F.when(F.col("usage_type") == "Unused", F.lit("N/A")).otherwise(F.col("location"))
     return df.select(
-        "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", "location",
+        "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", location.alias("location"),
         "device_id", "manufacturer", "model", "os", "os_version",
         C.os_and_version("os", "os_version").alias("os_and_version"),
         C.os_major_version("os", "os_version").alias("os_major_version"),
@@ -111,7 +118,13 @@ def _feed_select(df: DataFrame) -> DataFrame:
 def used_sessions(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
                   internal_label: str = "Internal") -> DataFrame:
     """Used sessions of every tenant in ``scope`` within its window, enriched."""
-    events = _prune(FL.used_closes(t.session_events), "event_time", _scope_bounds(scope))
+    rows = _used_rows(t, scope, internal_domain, internal_label, _scope_bounds(scope))
+    return _feed_select(_enrich(rows, t))
+
+
+def _used_rows(t: FleetTables, scope: DataFrame, internal_domain: str, internal_label: str,
+               bounds) -> DataFrame:
+    events = _prune(FL.used_closes(t.session_events), "event_time", bounds)
     rounded = C.round_to_second("event_time")
     rows = (events.join(scope, "fqdn", "inner")
             .withColumn("_rounded", rounded)
@@ -125,7 +138,7 @@ def used_sessions(t: FleetTables, scope: DataFrame, internal_domain: str = FL.IN
                     C.to_hours("duration_in_millis").alias("duration_hours"),
                     F.lower("username").alias("username"),
                     F.col("handset_id").alias("device_id")))
-    return _feed_select(_enrich(rows, t, "username", "username"))
+    return rows
 
 
 def reservation_idle_hours(t: FleetTables, bucket_us: int = TMP.HOUR_US) -> DataFrame:
@@ -153,7 +166,10 @@ def _idle_hours(t: FleetTables, live: DataFrame, bucket_us: int) -> DataFrame:
 
 def unused_reservations(t: FleetTables, scope: DataFrame, bucket_us: int = TMP.HOUR_US) -> DataFrame:
     """Idle reserved hours of live reservations ending in each tenant's window, enriched."""
-    bounds = _scope_bounds(scope)
+    return _feed_select(_enrich(_unused_rows(t, scope, bucket_us, _scope_bounds(scope)), t))
+
+
+def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> DataFrame:
     last = TMP.latest_version(t.reservation_events, ["fqdn", "reservation_id"], "id")
     live = _prune(last.filter(FL.live_reservation()), "end_time", bounds) \
         .join(scope, "fqdn", "inner") \
@@ -166,18 +182,18 @@ def unused_reservations(t: FleetTables, scope: DataFrame, bucket_us: int = TMP.H
                     C.hour_of_day("_local").alias("hour_of_day"),
                     C.day_name("_local").alias("day"),
                     "duration_hours",
-                    F.lit("N/A").alias("location"),
                     F.col("handset_id").alias("device_id"),
                     "username"))
-    return _feed_select(_enrich(rows, t, "username", "username"))
+    return rows
 
 
 def usage_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
                internal_label: str = "Internal", bucket_us: int = TMP.HOUR_US) -> DataFrame:
     """Used sessions and unused reservations as one distinct 19-column feed."""
-    used = used_sessions(t, scope, internal_domain, internal_label)
-    unused = unused_reservations(t, scope, bucket_us)
-    return used.unionByName(unused).distinct().select(*FEED_COLUMNS)
+    bounds = _scope_bounds(scope)
+    rows = _used_rows(t, scope, internal_domain, internal_label, bounds) \
+        .unionByName(_unused_rows(t, scope, bucket_us, bounds))
+    return _feed_select(_enrich(rows, t)).distinct()
 
 
 def usage_export(t: FleetTables, spark: SparkSession, fqdn: str, tz: str, start, end,

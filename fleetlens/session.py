@@ -73,3 +73,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where an expensive input feeds several branches of a plan: it is
+    computed once, survives the loss of executors, and the lineage is cut.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

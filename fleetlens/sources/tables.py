@@ -7,8 +7,6 @@ and devices by *name*; ``memberships`` links by *id*.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -86,47 +84,50 @@ def check_schema(name: str, found: T.StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, check: bool = False) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its documented schema.
 
-    The file's own schema comes from the Parquet footers only, so the check
-    reads no data.  Columns are then cast to the documented types; Catalyst
-    still prunes unused columns and pushes filters into the scan.
+    The documented schema is given to the reader, so no footer is inferred and
+    Catalyst prunes columns and pushes filters into the scan.  With ``check``
+    the file's own schema is first compared with it (from the Parquet footers
+    only) and a missing column or incompatible type fails the read.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
     if check:
-        check_schema(name, df.schema)
-    cols = []
-    for field in SCHEMAS[name].fields:
-        col = df[field.name]
-        if df.schema[field.name].dataType != field.dataType:
-            col = col.cast(field.dataType)
-        cols.append(col.alias(field.name))
-    return df.select(*cols)
+        found = spark.read.parquet(path)
+        check_schema(name, found.schema)
+        cols = []
+        for field in SCHEMAS[name].fields:
+            col = found[field.name]
+            if found.schema[field.name].dataType != field.dataType:
+                col = col.cast(field.dataType)
+            cols.append(col.alias(field.name))
+        return found.select(*cols)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-@dataclass(frozen=True)
 class FleetTables:
-    """The twelve fleet tables as lazy DataFrames."""
-
-    session_events: DataFrame
-    reservation_events: DataFrame
-    billing_events: DataFrame
-    credit_events: DataFrame
-    fleet_users: DataFrame
-    handsets: DataFrame
-    memberships: DataFrame
-    roles: DataFrame
-    group_defs: DataFrame
-    accounts: DataFrame
-    tenants: DataFrame
-    upload_receipts: DataFrame
+    """The twelve fleet tables of one folder, each read on first use."""
+
+    def __init__(self, spark: SparkSession, root: str, check: bool = False):
+        self.spark = spark
+        self.root = root
+        self.check = check
+        self._frames: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name, self.check)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        return self.get(name)
 
 
-def load_tables(spark: SparkSession, root: str, check: bool = True) -> FleetTables:
-    """Load all twelve tables from a folder of ``<name>.parquet`` files."""
-    return FleetTables(**{n: read_table(spark, root, n, check) for n in TABLE_NAMES})
+def load_tables(spark: SparkSession, root: str, check: bool = False) -> FleetTables:
+    """The fleet tables of a folder of ``<name>.parquet`` files, read lazily."""
+    return FleetTables(spark, root, check)
