@@ -56,3 +56,23 @@ def newest_per_group(df: DataFrame, group: Sequence[str], time_col: str, order:
     kept = df.withColumn("_b", bucket_of(time_col, bucket_us)).join(cutoff, list(group), "left") \
         .filter(F.col("_cut").isNull() | (F.col("_b") >= F.col("_cut"))).drop("_b", "_cut")
     return ranked(kept, group, order, k, rank_col)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, with one copy of each key column.
+
+    Group keys of audit logs (user, device) can be NULL, and a NULL group is
+    a group like any other.
+    """
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(r, cond, how)
+    if how in ("full", "outer", "full_outer", "right", "right_outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"_r_{k}")))
+    return joined.drop(*[f"_r_{k}" for k in keys])

@@ -2,7 +2,8 @@
 
 Each ``sql/<query>.sql`` file is an independent formulation of one query
 over views named after the landed tables.  ``{other}`` inside a file stands
-for the SQL of query ``other`` as a subquery.
+for the SQL of query ``other`` as a subquery; files whose name starts with
+``_`` are shared parts, not queries.
 """
 
 from __future__ import annotations
@@ -27,4 +28,4 @@ def expand(name: str, texts: dict[str, str]) -> str:
 def all_sql() -> dict[str, str]:
     """Every query's reference SQL with references to other queries inlined."""
     texts = raw_sql()
-    return {name: expand(name, texts) for name in texts}
+    return {name: expand(name, texts) for name in texts if not name.startswith("_")}

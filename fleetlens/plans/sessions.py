@@ -160,7 +160,7 @@ def device_utilization_daily(t: FleetTables, bucket_us: int = HOUR_US) -> DataFr
         .groupBy("fqdn", "handset_id", "day").agg(F.sum("covered_us").alias("_us"))
     closes = s.groupBy("fqdn", "handset_id", F.to_date("event_time").alias("day")) \
         .agg(F.count(F.lit(1)).alias("closes"))
-    joined = covered.join(closes, ["fqdn", "handset_id", "day"], "full")
+    joined = REL.join_null_safe(covered, closes, ["fqdn", "handset_id", "day"], "full")
     used_ms = F.coalesce(F.col("_us"), F.lit(0)).cast("double") / 1000
     return joined.select("fqdn", "handset_id", "day", used_ms.alias("used_ms"),
                          F.coalesce("closes", F.lit(0)).cast("long").alias("closes"),

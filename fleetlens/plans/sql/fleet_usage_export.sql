@@ -1,2 +1,4 @@
--- The usage feed: used sessions and idle reserved time, distinct.
-SELECT * FROM ({used_sessions}) UNION SELECT * FROM ({unused_reservations})
+-- The usage feed: used sessions and idle reserved time, distinct within each listing, appended.
+SELECT fqdn, usage_type, event_time, hour_of_day, day, duration_hours, location, device_id, manufacturer, model, os, os_version, os_and_version, os_major_version, device_roles, organization, group_name, username, user_roles
+FROM (SELECT DISTINCT * FROM (SELECT * FROM ({_used_listing_rows})
+                             UNION ALL SELECT * FROM ({_unused_listing_rows})))

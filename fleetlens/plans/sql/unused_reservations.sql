@@ -1,46 +1,3 @@
--- Idle reserved hours of live reservations ending in each active tenant's window, enriched.
-WITH scope AS (
-  SELECT fqdn, min(tz) AS tz, min(coalesce(last_sync, DATE '2017-01-01')) AS ws, DATE '2024-07-01' AS we
-  FROM (SELECT DISTINCT lower(url) AS fqdn, host_ip_address, tz, last_sync FROM tenants
-        WHERE validity = 'Y' AND env_stat = 'production' AND sfname <> 'Fleetops Inc') GROUP BY fqdn),
-last AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fqdn, reservation_id ORDER BY id DESC) AS rn
-                 FROM reservation_events) x
-  WHERE rn = 1 AND status = 'Success' AND NOT (event_type = 'RESERVATION_DELETE' AND start_time > event_time)),
-idle AS (
-  SELECT l.*,
-         (epoch_us(l.end_time) - epoch_us(l.start_time)) / 3600000000.0
-         - coalesce((SELECT sum(s.duration_in_millis) FROM session_events s
-                     WHERE s.fqdn = l.fqdn AND s.handset_id = l.handset_id AND s.event_type = 'HS_CLOSE'
-                       AND s.status <> 'Error' AND s.event_time >= l.start_time AND s.event_time <= l.end_time), 0)
-           / 3600000.0 AS duration_hours
-  FROM last l),
-events AS (
-  SELECT i.fqdn, 'Unused' AS usage_type, to_timestamp(floor((epoch_us(i.end_time) + 500000) / 1000000.0)) AS event_time,
-         strftime(i.end_time AT TIME ZONE c.tz, '%H') AS hour_of_day,
-         strftime(i.end_time AT TIME ZONE c.tz, '%A') AS day,
-         i.duration_hours, i.username, i.handset_id AS device_id
-  FROM idle i JOIN scope c ON c.fqdn = i.fqdn
-  WHERE i.duration_hours > 0
-    AND to_timestamp(floor((epoch_us(i.end_time) + 500000) / 1000000.0)) >= CAST(c.ws AS TIMESTAMP) AT TIME ZONE 'UTC'
-    AND to_timestamp(floor((epoch_us(i.end_time) + 500000) / 1000000.0)) < CAST(c.we AS TIMESTAMP) AT TIME ZONE 'UTC')
-SELECT e.fqdn, e.usage_type, e.event_time, e.hour_of_day, e.day, e.duration_hours, 'N/A' AS location, e.device_id,
-       h.manufacturer, h.model, h.os, h.os_version, h.os || ' ' || h.os_version AS os_and_version,
-       split_part(h.os || ' ' || h.os_version, '.', 1) AS os_major_version, dr.device_roles, o.organization,
-       ug.group_name, e.username, ur.user_roles
-FROM events e
-LEFT JOIN handsets h ON h.fqdn = e.fqdn AND h.name = e.device_id
-LEFT JOIN (SELECT h2.fqdn, h2.name, string_agg(r.name, ',' ORDER BY r.name) AS device_roles
-           FROM memberships m JOIN handsets h2 ON h2.fqdn = m.fqdn AND h2.id = m.owner_id
-           JOIN roles r ON r.fqdn = m.fqdn AND r.id = m.target_id
-           WHERE m.kind = 'handset_role' GROUP BY 1, 2) dr ON dr.fqdn = e.fqdn AND dr.name = e.device_id
-LEFT JOIN (SELECT fqdn, lower(name) AS folded, company_name AS organization FROM fleet_users) o
-  ON o.fqdn = e.fqdn AND o.folded = e.username
-LEFT JOIN (SELECT u.fqdn, u.name, g.label AS group_name FROM memberships m
-           JOIN group_defs g ON g.fqdn = m.fqdn AND g.id = m.target_id
-           JOIN fleet_users u ON u.fqdn = m.fqdn AND u.id = m.owner_id WHERE m.kind = 'user_group') ug
-  ON ug.fqdn = e.fqdn AND ug.name = e.username
-LEFT JOIN (SELECT u.fqdn, u.name, string_agg(r.name, ',' ORDER BY r.name) AS user_roles FROM memberships m
-           JOIN roles r ON r.fqdn = m.fqdn AND r.id = m.target_id
-           JOIN fleet_users u ON u.fqdn = m.fqdn AND u.id = m.owner_id WHERE m.kind = 'user_role' GROUP BY 1, 2) ur
-  ON ur.fqdn = e.fqdn AND ur.name = e.username
+-- Idle reserved hours of live reservations in every active listing's window, enriched.
+SELECT fqdn, usage_type, event_time, hour_of_day, day, duration_hours, location, device_id, manufacturer, model, os, os_version, os_and_version, os_major_version, device_roles, organization, group_name, username, user_roles
+FROM ({_unused_listing_rows})

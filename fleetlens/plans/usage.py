@@ -58,6 +58,13 @@ def _as_dt(value) -> _dt.datetime:
     return _as_dt(_dt.date.fromisoformat(str(value)))
 
 
+def with_listing(scope: DataFrame) -> DataFrame:
+    """Give each scope row (one registry listing of a tenant) an identity."""
+    if "_listing" in scope.columns:
+        return scope
+    return scope.withColumn("_listing", F.xxhash64("fqdn", "tz", "window_start", "window_end"))
+
+
 def _scope_bounds(scope: DataFrame):
     """Overall ``[min start, max end]`` of a scope, for scan pruning.
 
@@ -105,9 +112,9 @@ def _enrich(rows: DataFrame, t: FleetTables) -> DataFrame:
             .join(feed_user_dimension(t), ["fqdn", "username"], "left"))
 
 
-def _feed_select(df: DataFrame) -> DataFrame:
+def _feed_select(df: DataFrame, *extra: str) -> DataFrame:
     location = F.when(F.col("usage_type") == "Unused", F.lit("N/A")).otherwise(F.col("location"))
-    return df.select(
+    return df.select(*extra,
         "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", location.alias("location"),
         "device_id", "manufacturer", "model", "os", "os_version",
         C.os_and_version("os", "os_version").alias("os_and_version"),
@@ -118,7 +125,7 @@ def _feed_select(df: DataFrame) -> DataFrame:
 def used_sessions(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
                   internal_label: str = "Internal") -> DataFrame:
     """Used sessions of every tenant in ``scope`` within its window, enriched."""
-    rows = _used_rows(t, scope, internal_domain, internal_label, _scope_bounds(scope))
+    rows = _used_rows(t, with_listing(scope), internal_domain, internal_label, _scope_bounds(scope))
     return _feed_select(_enrich(rows, t))
 
 
@@ -130,7 +137,7 @@ def _used_rows(t: FleetTables, scope: DataFrame, internal_domain: str, internal_
             .withColumn("_rounded", rounded)
             .filter((F.col("_rounded") >= F.col("window_start")) & (F.col("_rounded") < F.col("window_end")))
             .withColumn("_local", C.to_local("_rounded", F.col("tz")))
-            .select("fqdn",
+            .select("fqdn", "_listing",
                     FL.classify_usage("username", internal_domain, internal_label).alias("usage_type"),
                     F.col("_rounded").alias("event_time"),
                     C.hour_of_day("_local").alias("hour_of_day"),
@@ -166,7 +173,7 @@ def _idle_hours(t: FleetTables, live: DataFrame, bucket_us: int) -> DataFrame:
 
 def unused_reservations(t: FleetTables, scope: DataFrame, bucket_us: int = TMP.HOUR_US) -> DataFrame:
     """Idle reserved hours of live reservations ending in each tenant's window, enriched."""
-    return _feed_select(_enrich(_unused_rows(t, scope, bucket_us, _scope_bounds(scope)), t))
+    return _feed_select(_enrich(_unused_rows(t, with_listing(scope), bucket_us, _scope_bounds(scope)), t))
 
 
 def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> DataFrame:
@@ -177,7 +184,7 @@ def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> Da
         .filter((F.col("_rounded") >= F.col("window_start")) & (F.col("_rounded") < F.col("window_end")))
     idle = _idle_hours(t, live, bucket_us).filter(F.col("duration_hours") > 0)
     rows = (idle.withColumn("_local", C.to_local("end_time", F.col("tz")))
-            .select("fqdn", F.lit("Unused").alias("usage_type"),
+            .select("fqdn", "_listing", F.lit("Unused").alias("usage_type"),
                     F.col("_rounded").alias("event_time"),
                     C.hour_of_day("_local").alias("hour_of_day"),
                     C.day_name("_local").alias("day"),
@@ -189,11 +196,18 @@ def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> Da
 
 def usage_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
                internal_label: str = "Internal", bucket_us: int = TMP.HOUR_US) -> DataFrame:
-    """Used sessions and unused reservations as one distinct 19-column feed."""
+    """Used sessions and unused reservations as one 19-column feed, distinct per scope row.
+
+    Each scope row (a registry listing of a tenant) is exported on its own
+    and the exports are appended: rows are distinct within one listing, and a
+    cloud listed twice is exported twice, each time in its own zone and from
+    its own cursor.
+    """
+    scope = with_listing(scope)
     bounds = _scope_bounds(scope)
     rows = _used_rows(t, scope, internal_domain, internal_label, bounds) \
         .unionByName(_unused_rows(t, scope, bucket_us, bounds))
-    return _feed_select(_enrich(rows, t)).distinct()
+    return _feed_select(_enrich(rows, t), "_listing").distinct().drop("_listing")
 
 
 def usage_export(t: FleetTables, spark: SparkSession, fqdn: str, tz: str, start, end,
@@ -221,12 +235,20 @@ def sync_windows(tenants: DataFrame, end, default_start=DEFAULT_FIRST_SYNC,
 
 def windows_to_scope(windows: DataFrame) -> DataFrame:
     """Date windows as a timestamp scope (UTC midnights)."""
-    return windows.select("fqdn", "tz",
+    extra = [c for c in windows.columns if c == "_listing"]
+    return windows.select("fqdn", "tz", *extra,
                           F.col("window_start").cast(T.TimestampType()).alias("window_start"),
                           F.col("window_end").cast(T.TimestampType()).alias("window_end"))
 
 
 def fleet_usage_export(t: FleetTables, end, default_start=DEFAULT_FIRST_SYNC, **kwargs) -> DataFrame:
-    """The feed for every active tenant, each in its own zone and from its own cursor."""
-    scope = windows_to_scope(sync_windows(t.tenants, end, default_start))
-    return usage_feed(t, scope, **kwargs)
+    """The feed for every active tenant, each in its own zone and from its own cursor.
+
+    Every registry listing is one export; a cloud listed twice with another
+    zone or cursor is exported once per listing.
+    """
+    listings = active_tenants(t.tenants).select(
+        "fqdn", "tz", F.coalesce("last_sync", C.date_lit(default_start)).alias("window_start"),
+        C.date_lit(end).alias("window_end"),
+        F.xxhash64("fqdn", "ip", "tz", "last_sync").alias("_listing"))
+    return usage_feed(t, windows_to_scope(listings), **kwargs)

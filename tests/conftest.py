@@ -40,6 +40,11 @@ def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_dir(), "odd")
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="fleetlens-run-")

@@ -17,6 +17,17 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("name", CHECKED)
 def test_query_matches_sql(spark, sf001, con, name):
     assert_same(getattr(jobs, name)(spark, sf001), con, SQL[name])
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_query_matches_sql_on_odd_rows(spark, odd, odd_con, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    assert_same(getattr(jobs, name)(spark, odd), odd_con, SQL[name])
