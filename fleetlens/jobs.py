@@ -50,7 +50,7 @@ def fleet_usage_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fleet_scope(t):
-    return U.windows_to_scope(U.sync_windows(t.tenants, EXPORT_END))
+    return U.fleet_scope(t, EXPORT_END)
 
 
 def used_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -330,3 +330,10 @@ def stream_dedup_session_events(spark: SparkSession, root: str) -> DataFrame:
 def stream_reservation_state(spark: SparkSession, root: str) -> DataFrame:
     checkpoint, out = _stream_dirs(spark, "reservation-state")
     return ST.reservation_state(spark, f"{root}/reservation_events.parquet", checkpoint, out)
+
+
+def stream_used_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The used-session feed rows of every active listing, computed as a restartable stream."""
+    checkpoint, out = _stream_dirs(spark, "used-sessions")
+    t = _t(spark, root)
+    return ST.used_sessions_stream(spark, f"{root}/session_events.parquet", t, _fleet_scope(t), checkpoint, out)

@@ -106,13 +106,13 @@ def feed_device_dimension(t: FleetTables) -> DataFrame:
                                             ["fqdn", "device_id"], "left")
 
 
-def _enrich(rows: DataFrame, t: FleetTables) -> DataFrame:
+def enrich(rows: DataFrame, t: FleetTables) -> DataFrame:
     """Attach device attributes and roles, organisation, group and user roles: two joins."""
     return (rows.join(feed_device_dimension(t), ["fqdn", "device_id"], "left")
             .join(feed_user_dimension(t), ["fqdn", "username"], "left"))
 
 
-def _feed_select(df: DataFrame, *extra: str) -> DataFrame:
+def feed_select(df: DataFrame, *extra: str) -> DataFrame:
     location = F.when(F.col("usage_type") == "Unused", F.lit("N/A")).otherwise(F.col("location"))
     return df.select(*extra,
         "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", location.alias("location"),
@@ -126,12 +126,19 @@ def used_sessions(t: FleetTables, scope: DataFrame, internal_domain: str = FL.IN
                   internal_label: str = "Internal") -> DataFrame:
     """Used sessions of every tenant in ``scope`` within its window, enriched."""
     rows = _used_rows(t, with_listing(scope), internal_domain, internal_label, _scope_bounds(scope))
-    return _feed_select(_enrich(rows, t))
+    return feed_select(enrich(rows, t))
 
 
 def _used_rows(t: FleetTables, scope: DataFrame, internal_domain: str, internal_label: str,
                bounds) -> DataFrame:
-    events = _prune(FL.used_closes(t.session_events), "event_time", bounds)
+    events = _prune(t.session_events, "event_time", bounds)
+    return used_rows(events, scope, internal_domain, internal_label)
+
+
+def used_rows(session_events: DataFrame, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
+              internal_label: str = "Internal") -> DataFrame:
+    """Feed rows of used closes inside each scope row's window, before enrichment."""
+    events = FL.used_closes(session_events)
     rounded = C.round_to_second("event_time")
     rows = (events.join(scope, "fqdn", "inner")
             .withColumn("_rounded", rounded)
@@ -173,7 +180,7 @@ def _idle_hours(t: FleetTables, live: DataFrame, bucket_us: int) -> DataFrame:
 
 def unused_reservations(t: FleetTables, scope: DataFrame, bucket_us: int = TMP.HOUR_US) -> DataFrame:
     """Idle reserved hours of live reservations ending in each tenant's window, enriched."""
-    return _feed_select(_enrich(_unused_rows(t, with_listing(scope), bucket_us, _scope_bounds(scope)), t))
+    return feed_select(enrich(_unused_rows(t, with_listing(scope), bucket_us, _scope_bounds(scope)), t))
 
 
 def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> DataFrame:
@@ -207,7 +214,7 @@ def usage_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTER
     bounds = _scope_bounds(scope)
     rows = _used_rows(t, scope, internal_domain, internal_label, bounds) \
         .unionByName(_unused_rows(t, scope, bucket_us, bounds))
-    return _feed_select(_enrich(rows, t), "_listing").distinct().drop("_listing")
+    return feed_select(enrich(rows, t), "_listing").distinct().drop("_listing")
 
 
 def usage_export(t: FleetTables, spark: SparkSession, fqdn: str, tz: str, start, end,
@@ -241,14 +248,19 @@ def windows_to_scope(windows: DataFrame) -> DataFrame:
                           F.col("window_end").cast(T.TimestampType()).alias("window_end"))
 
 
+def fleet_scope(t: FleetTables, end, default_start=DEFAULT_FIRST_SYNC) -> DataFrame:
+    """One scope row per active registry listing: its zone and ``[cursor, end)``."""
+    listings = active_tenants(t.tenants).select(
+        "fqdn", "tz", F.coalesce("last_sync", C.date_lit(default_start)).alias("window_start"),
+        C.date_lit(end).alias("window_end"),
+        F.xxhash64("fqdn", "ip", "tz", "last_sync").alias("_listing"))
+    return windows_to_scope(listings)
+
+
 def fleet_usage_export(t: FleetTables, end, default_start=DEFAULT_FIRST_SYNC, **kwargs) -> DataFrame:
     """The feed for every active tenant, each in its own zone and from its own cursor.
 
     Every registry listing is one export; a cloud listed twice with another
     zone or cursor is exported once per listing.
     """
-    listings = active_tenants(t.tenants).select(
-        "fqdn", "tz", F.coalesce("last_sync", C.date_lit(default_start)).alias("window_start"),
-        C.date_lit(end).alias("window_end"),
-        F.xxhash64("fqdn", "ip", "tz", "last_sync").alias("_listing"))
-    return usage_feed(t, windows_to_scope(listings), **kwargs)
+    return usage_feed(t, fleet_scope(t, end, default_start), **kwargs)

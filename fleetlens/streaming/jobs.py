@@ -172,3 +172,26 @@ def reservation_state(spark: SparkSession, source: str, checkpoint: str, state_p
     _run(log.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id)), available_now)
     return table.current()
+
+
+def used_sessions_stream(spark: SparkSession, source: str, tables, scope: DataFrame, checkpoint: str, out: str,
+                         lateness: str = LATENESS, files_per_trigger: int | None = None,
+                         available_now: bool = True) -> DataFrame:
+    """The used-session part of the usage feed as an append-only, restartable stream.
+
+    Closes are read from the session log stream, rows landed twice within
+    ``lateness`` are dropped, and the rows are enriched by stream-static joins
+    with the registry scope and the user and device dimensions.  Rows later
+    than ``lateness`` are dropped by the watermark and need a batch rerun of
+    their window.  Reservations stay batch-only: later log rows revise them.
+    """
+    from fleetlens.plans import usage as U
+
+    events = read_log_stream(spark, source, "session_events", files_per_trigger)
+    clean = events.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(events.columns)
+    scope = U.with_listing(scope)
+    rows = U.used_rows(clean, scope)
+    feed = U.feed_select(U.enrich(rows, tables))
+    _run(feed.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+         .option("path", out), available_now)
+    return spark.read.parquet(out)

@@ -99,3 +99,11 @@ def test_whole_seconds_and_rounded_hours(spark):
     assert out[0].s == 1_799 and out[0].h == 0
     assert spark.createDataFrame([(9_000,)], "s long").select(C.rounded_hours("s")).first()[0] == 3
     assert spark.createDataFrame([(5_400,)], "s long").select(C.rounded_hours("s")).first()[0] == 2
+
+
+def test_display_step_deletes_commas_and_formats_times(spark):
+    df = spark.createDataFrame([("Client, Co", "A, B", dt.datetime(2024, 3, 1, 10, 0, 0, 123000), "R1")],
+                               "company_name string, user_groups string, start_time timestamp, modified string")
+    (row,) = R.for_display(df).collect()
+    assert (row.company_name, row.user_groups, row.start_time, row.modified) == \
+        ("Client Co", "A, B", "2024-03-01 10:00:00.123", "Yes")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.plans import oracle
 from fleetlens.sources.tables import load_tables
 from fleetlens.streaming import jobs as ST
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, spark_rows
 
 SQL = oracle.all_sql()
 
@@ -64,3 +64,18 @@ def test_reservation_state_survives_restart(spark, sf0001, con, scratch):
     result = ST.reservation_state(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/state",
                                   files_per_trigger=2)
     assert_same(result, con, SQL["stream_reservation_state"])
+
+
+def test_used_sessions_stream_matches_batch_after_restart(spark, sf0001, scratch):
+    from fleetlens.plans import usage as U
+    t = load_tables(spark, sf0001)
+    scope = U.fleet_scope(t, "2024-07-01")
+    _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[:3])
+    ST.used_sessions_stream(spark, f"{scratch}/landing", t, scope, f"{scratch}/ckpt", f"{scratch}/out",
+                            files_per_trigger=1)
+    _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[3:])
+    got = ST.used_sessions_stream(spark, f"{scratch}/landing", t, scope, f"{scratch}/ckpt", f"{scratch}/out",
+                                  files_per_trigger=2)
+    # The stream drops rows landed twice; the batch feed merges them by its distinct.
+    want = U.usage_feed(t, scope).filter(F.col("usage_type") != "Unused")
+    assert spark_rows(got.distinct()) == spark_rows(want)
