@@ -361,14 +361,16 @@ def relay_statistics(spark: SparkSession, csv_path: str, now, out_dir: str, ts_c
     return written
 
 
-def _line_order_bucket(prefix_chars: int = 48):
-    """A bucket that sorts like ``line`` itself: a fixed-length prefix of it.
+def _line_order_bucket(extra_chars: int = 26):
+    """A bucket that sorts like ``line`` itself: a prefix of it.
 
     UTF-8 keeps code-point order, so comparing prefixes never contradicts
-    comparing whole lines.  Lines of one tenant share the tenant name and
-    spread over prefixes by row kind and event time.
+    comparing whole lines.  Lines of one tenant share the tenant name; the
+    prefix reaches ``extra_chars`` past it, through the row kind into the
+    minutes of the event time, so a bucket holds about one minute of a
+    tenant's rows.
     """
-    return F.substring("line", 1, prefix_chars)
+    return F.expr(f"substring(line, 1, length(fqdn) + {int(extra_chars)})")
 
 
 def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,

@@ -1,0 +1,41 @@
+-- Sessions, reservations and credits of 2024 with user and device details, newest 10,000 per tenant.
+WITH usage AS (
+  SELECT * FROM ({token_sessions}) UNION ALL SELECT * FROM ({token_reservations})),
+enriched AS (
+  SELECT r.fqdn, r.usage_type, r.initiation_time, r.start_time, r.end_time, r.tokens_charged, r.tokens_used,
+         r.username, r.initiated_by, r.modified, h.manufacturer, h.model, u.first_name, u.last_name,
+         u.company_name, u.email,
+         (SELECT string_agg(g.label, ';' ORDER BY g.label) FROM memberships m
+          JOIN group_defs g ON g.fqdn = m.fqdn AND g.id = m.target_id
+          WHERE m.kind = 'user_group' AND m.fqdn = u.fqdn AND m.owner_id = u.id AND g.label IS NOT NULL) AS user_groups,
+         (SELECT ';' || string_agg(DISTINCT ro.name, ';' ORDER BY ro.name) || ';' FROM memberships m
+          JOIN roles ro ON ro.fqdn = m.fqdn AND ro.id = m.target_id
+          WHERE m.kind = 'user_role' AND m.fqdn = u.fqdn AND m.owner_id = u.id) AS user_roles,
+         (SELECT ';' || string_agg(DISTINCT ro.name, ';' ORDER BY ro.name) || ';' FROM memberships m
+          JOIN roles ro ON ro.fqdn = m.fqdn AND ro.id = m.target_id
+          WHERE m.kind = 'handset_role' AND m.fqdn = h.fqdn AND m.owner_id = h.id) AS device_roles,
+         h.distributor, r.handset_id, r.charging_or_reservation_id, h.location, h.os, h.os_version
+  FROM usage r
+  LEFT JOIN fleet_users u ON u.fqdn = r.fqdn AND u.name = r.username
+  LEFT JOIN handsets h ON h.fqdn = r.fqdn AND h.name = r.handset_id),
+credits AS (
+  SELECT c.fqdn, c.usage_type, c.initiation_time, c.start_time, c.end_time, c.tokens_charged, c.tokens_used,
+         c.username, c.initiated_by, c.modified, CAST(NULL AS VARCHAR) AS manufacturer, CAST(NULL AS VARCHAR) AS model,
+         u.first_name, u.last_name, u.company_name, u.email, CAST(NULL AS VARCHAR) AS user_groups,
+         CAST(NULL AS VARCHAR) AS user_roles, CAST(NULL AS VARCHAR) AS device_roles,
+         CAST(NULL AS VARCHAR) AS distributor, c.handset_id, c.charging_or_reservation_id,
+         CAST(NULL AS VARCHAR) AS location, CAST(NULL AS VARCHAR) AS os, CAST(NULL AS VARCHAR) AS os_version
+  FROM ({token_credits}) c JOIN fleet_users u ON u.fqdn = c.fqdn AND u.name = c.username),
+ledger AS (SELECT * FROM enriched UNION SELECT * FROM credits),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY fqdn ORDER BY start_time DESC, handset_id ASC NULLS LAST,
+                               charging_or_reservation_id ASC NULLS FIRST, usage_type ASC, username ASC NULLS FIRST,
+                               initiation_time ASC NULLS FIRST, tokens_used ASC NULLS FIRST,
+                               user_groups ASC NULLS FIRST) AS rn
+  FROM ledger)
+SELECT fqdn, usage_type, initiation_time, start_time, end_time, tokens_charged, tokens_used,
+       tokens_charged - tokens_used AS tokens_wasted, username, initiated_by,
+       CASE WHEN modified IS NULL THEN '' ELSE 'Yes' END AS modified, manufacturer, model, first_name, last_name,
+       company_name, email, user_groups, user_roles, device_roles, distributor, handset_id,
+       charging_or_reservation_id, location, os, os_version
+FROM ranked WHERE rn <= 10000

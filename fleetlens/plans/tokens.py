@@ -174,6 +174,25 @@ def token_credits(t: FleetTables, start, end, email_like: str = "%",
         F.lit(None).cast("string").alias("modified")).distinct()
 
 
+def ledger_user_dimension(t: FleetTables) -> DataFrame:
+    """User details for the ledger keyed by ``(fqdn, username)``: names, e-mail, groups, wrapped roles."""
+    users = t.fleet_users.select("fqdn", F.col("name").alias("username"), F.col("id").alias("user_id"),
+                                 "first_name", "last_name", "company_name", "email")
+    groups = DIM.user_group_lists(t.fleet_users, t.memberships, t.group_defs).select("fqdn", "user_id", "user_groups")
+    roles = DIM.wrapped_roles_by_owner(t.memberships, t.roles, DIM.USER_ROLE, "user_id") \
+        .withColumnRenamed("roles", "user_roles")
+    return users.join(groups, ["fqdn", "user_id"], "left").join(roles, ["fqdn", "user_id"], "left")
+
+
+def ledger_device_dimension(t: FleetTables) -> DataFrame:
+    """Device details for the ledger keyed by ``(fqdn, handset_id)`` with wrapped roles."""
+    devices = t.handsets.select("fqdn", F.col("name").alias("handset_id"), F.col("id").alias("device_pk"),
+                                "manufacturer", "model", "distributor", "location", "os", "os_version")
+    roles = DIM.wrapped_roles_by_owner(t.memberships, t.roles, DIM.HANDSET_ROLE, "device_pk") \
+        .withColumnRenamed("roles", "device_roles")
+    return devices.join(roles, ["fqdn", "device_pk"], "left")
+
+
 def token_ledger(t: FleetTables, start, end, email_like: str = "%", limit: int | None = 10_000,
                  internal_domain: str = FL.INTERNAL_DOMAIN) -> DataFrame:
     """Sessions, reservations and credits with user and device details, newest first.
@@ -183,19 +202,10 @@ def token_ledger(t: FleetTables, start, end, email_like: str = "%", limit: int |
     usage = REL.append_all(token_sessions(t, start, end, email_like, internal_domain),
                            token_reservations(t, start, end, email_like, internal_domain))
     credits = token_credits(t, start, end, email_like, internal_domain)
-    users = t.fleet_users.select("fqdn", F.col("name").alias("username"), F.col("id").alias("user_id"),
-                                 "first_name", "last_name", "company_name", "email")
-    devices = t.handsets.select("fqdn", F.col("name").alias("handset_id"), F.col("id").alias("device_pk"),
-                                "manufacturer", "model", "distributor", "location", "os", "os_version")
-    groups = DIM.user_group_lists(t.fleet_users, t.memberships, t.group_defs).select("fqdn", "user_id", "user_groups")
-    user_roles = DIM.wrapped_roles_by_owner(t.memberships, t.roles, DIM.USER_ROLE, "user_id") \
-        .withColumnRenamed("roles", "user_roles")
-    device_roles = DIM.wrapped_roles_by_owner(t.memberships, t.roles, DIM.HANDSET_ROLE, "device_pk") \
-        .withColumnRenamed("roles", "device_roles")
-    enriched = (usage.join(users, ["fqdn", "username"], "left").join(devices, ["fqdn", "handset_id"], "left")
-                .join(groups, ["fqdn", "user_id"], "left").join(user_roles, ["fqdn", "user_id"], "left")
-                .join(device_roles, ["fqdn", "device_pk"], "left"))
-    credit_rows = credits.join(users, ["fqdn", "username"], "inner")
+    users = ledger_user_dimension(t)
+    enriched = usage.join(users, ["fqdn", "username"], "left") \
+        .join(ledger_device_dimension(t), ["fqdn", "handset_id"], "left")
+    credit_rows = credits.join(users.drop("user_groups", "user_roles"), ["fqdn", "username"], "inner")
     for name in ("manufacturer", "model", "distributor", "location", "os", "os_version",
                  "user_groups", "user_roles", "device_roles"):
         credit_rows = credit_rows.withColumn(name, F.lit(None).cast("string"))
@@ -204,6 +214,7 @@ def token_ledger(t: FleetTables, start, end, email_like: str = "%", limit: int |
         .withColumn("tokens_wasted", C.tokens_wasted("tokens_charged", "tokens_used")) \
         .withColumn("modified", C.modified_label("modified"))
     if limit is not None:
+        ledger = materialize(ledger)
         order = [F.col("start_time").desc(), F.col("handset_id").asc_nulls_last(),
                  F.col("charging_or_reservation_id").asc_nulls_first(), F.col("usage_type").asc(),
                  F.col("username").asc_nulls_first(), F.col("initiation_time").asc_nulls_first(),
