@@ -291,7 +291,8 @@ def export_backfill_replay(t: FleetTables, first_run, last_run, state_dir: str,
     last = _as_date(last_run)
     replay_path = f"{state_dir.rstrip('/')}/replay"
     active = U.active_tenants(t.tenants)
-    starts = active.groupBy("fqdn").agg(F.min("last_sync").alias("day"))
+    starts = active.groupBy("fqdn").agg(
+        F.min(F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC))).alias("day"))
     prior = None
     if fs.committed(spark, replay_path):
         prior = spark.read.parquet(replay_path)
