@@ -40,8 +40,7 @@ def _text(v):
 
 def test_lines_parse_back_to_the_feed_values(tables):
     feed = U.fleet_usage_export(tables, END)
-    rows = feed.select(*U.FEED_COLUMNS, E.csv_lines(feed).select("line").columns[0] and
-                       E.CSV.csv_line(U.FEED_COLUMNS).alias("line")).collect()
+    rows = feed.select(*U.FEED_COLUMNS, E.CSV.csv_line(U.FEED_COLUMNS).alias("line")).collect()
     assert rows
     for r in rows:
         assert r.line.endswith("\n")
