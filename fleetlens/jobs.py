@@ -1,7 +1,9 @@
 """Ready-to-run jobs: each takes a session and a folder of landed tables.
 
-Every job loads the tables it needs from ``root`` (``<root>/<table>.parquet``)
-with their documented schemas and returns a lazy DataFrame.  Jobs that write
+Every job pins the session settings the plans rely on (UTC session time zone,
+adaptive execution), loads the tables it needs from ``root``
+(``<root>/<table>.parquet``) with their documented schemas and returns a lazy
+DataFrame.  Jobs that write
 files (chunks, manifests, cursor versions, streaming state) put them in a new
 folder under the session's ``spark.checkpoint.dir``.  Parameters are the
 standard ones of each report; the functions in ``fleetlens.plans`` take them
@@ -23,7 +25,7 @@ from fleetlens.plans import reservations as RS
 from fleetlens.plans import sessions as S
 from fleetlens.plans import tokens as TK
 from fleetlens.plans import usage as U
-from fleetlens.session import work_dir
+from fleetlens.session import apply_settings, work_dir
 from fleetlens.sources.tables import load_tables
 from fleetlens.streaming import jobs as ST
 
@@ -39,6 +41,7 @@ REPLAY_LAST = _dt.date(2024, 6, 30)
 
 
 def _t(spark: SparkSession, root: str):
+    apply_settings(spark)
     return load_tables(spark, root)
 
 
@@ -221,6 +224,7 @@ def idle_reserved_hours_monthly(spark: SparkSession, root: str) -> DataFrame:
 # Audits ---------------------------------------------------------------------
 
 def load_fleet_tables(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
     return A.load_fleet_tables(spark, root)
 
 
@@ -313,21 +317,25 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_hourly_used_hours(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
     checkpoint, out = _stream_dirs(spark, "hourly")
     return ST.hourly_used_hours(spark, f"{root}/session_events.parquet", checkpoint, out)
 
 
 def stream_charge_totals(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
     checkpoint, out = _stream_dirs(spark, "charges")
     return ST.charge_totals(spark, f"{root}/billing_events.parquet", checkpoint, out)
 
 
 def stream_dedup_session_events(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
     checkpoint, out = _stream_dirs(spark, "dedup")
     return ST.dedup_session_events(spark, f"{root}/session_events.parquet", checkpoint, out)
 
 
 def stream_reservation_state(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
     checkpoint, out = _stream_dirs(spark, "reservation-state")
     return ST.reservation_state(spark, f"{root}/reservation_events.parquet", checkpoint, out)
 

@@ -1,6 +1,6 @@
 -- Used sessions and hours per tenant and UTC hour.
-SELECT fqdn, time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMPTZ '2000-01-01 00:00:00+00') AS window_start,
-       time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMPTZ '2000-01-01 00:00:00+00') + INTERVAL 1 HOUR AS window_end,
+SELECT fqdn, to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start,
+       to_timestamp(floor(epoch(event_time) / 3600) * 3600 + 3600) AS window_end,
        CAST(count(*) AS BIGINT) AS sessions, CAST(sum(duration_in_millis) AS DOUBLE) / 3600000 AS hours
 FROM session_events
 WHERE event_type = 'HS_CLOSE' AND status IS NOT NULL AND status <> 'Error' AND duration_in_millis > 0
