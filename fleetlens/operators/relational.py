@@ -48,13 +48,30 @@ def newest_per_group(df: DataFrame, group: Sequence[str], time_col: str, order:
     final ranking, so its input is ``k`` plus one bucket per group, however
     large the group.  The result is exact.
     """
-    counts = df.groupBy(*group, bucket_of(time_col, bucket_us).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group).orderBy(F.col("_b").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cutoff = counts.withColumn("_cum", F.sum("_n").over(w)) \
-        .filter(F.col("_cum") >= k).groupBy(*group).agg(F.max("_b").alias("_cut"))
-    kept = df.withColumn("_b", bucket_of(time_col, bucket_us)).join(cutoff, list(group), "left") \
-        .filter(F.col("_cut").isNull() | (F.col("_b") >= F.col("_cut"))).drop("_b", "_cut")
+    return _first_k_by_time(df, group, time_col, order, k, bucket_us, rank_col, newest=True)
+
+
+def oldest_per_group(df: DataFrame, group: Sequence[str], time_col: str, order: Sequence[Column],
+                     k: int, bucket_us: int = HOUR_US, rank_col: str = "_rank") -> DataFrame:
+    """The ``k`` oldest rows per group, rows without a time last; ``order`` starts with time ascending, NULLs last.
+
+    Cut like ``newest_per_group`` from the oldest bucket on; rows without a
+    time are kept only for groups with fewer than ``k`` timed rows.
+    """
+    return _first_k_by_time(df, group, time_col, order, k, bucket_us, rank_col, newest=False)
+
+
+def _first_k_by_time(df, group, time_col, order, k, bucket_us, rank_col, newest):
+    b = bucket_of(time_col, bucket_us)
+    counts = df.filter(F.col(time_col).isNotNull()).groupBy(*group, b.alias("_b")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    direction = F.col("_b").desc() if newest else F.col("_b").asc()
+    w = Window.partitionBy(*group).orderBy(direction).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counts.withColumn("_cum", F.sum("_n").over(w)).filter(F.col("_cum") >= k).groupBy(*group)
+    cutoff = reached.agg((F.max("_b") if newest else F.min("_b")).alias("_cut"))
+    inside = (F.col("_b") >= F.col("_cut")) if newest else (F.col("_b") <= F.col("_cut"))
+    kept = df.withColumn("_b", b).join(cutoff, list(group), "left") \
+        .filter(F.col("_cut").isNull() | (F.col("_b").isNotNull() & inside)).drop("_b", "_cut")
     return ranked(kept, group, order, k, rank_col)
 
 

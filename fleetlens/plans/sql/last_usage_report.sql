@@ -1,0 +1,18 @@
+-- Last device open in 2024-H1 per customer user and group, oldest first, never-active users last.
+WITH rows AS (
+  SELECT u.fqdn, (SELECT max(s.event_time) FROM session_events s
+                  WHERE s.fqdn = u.fqdn AND s.username = u.name AND s.event_type = 'HS_OPEN' AND s.status <> 'Error'
+                    AND s.event_time >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                    AND s.event_time < TIMESTAMPTZ '2024-07-01 00:00:00+00') AS last_usage,
+         u.name AS username, g.label AS user_groups, u.first_name, u.last_name, u.company_name, u.email, u.id AS uid
+  FROM fleet_users u
+  LEFT JOIN (SELECT m.fqdn, m.owner_id, gd.label FROM memberships m
+             JOIN group_defs gd ON gd.fqdn = m.fqdn AND gd.id = m.target_id WHERE m.kind = 'user_group') g
+    ON g.fqdn = u.fqdn AND g.owner_id = u.id
+  WHERE u.email IS NOT NULL AND lower(u.email) NOT LIKE '%@fleetops.example' AND u.email LIKE '%'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY fqdn ORDER BY last_usage ASC NULLS LAST, username ASC, uid ASC,
+                               user_groups ASC NULLS FIRST) AS rn
+  FROM rows)
+SELECT fqdn, last_usage, username, user_groups, first_name, last_name, company_name, email
+FROM ranked WHERE rn <= 10000

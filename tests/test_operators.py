@@ -120,3 +120,16 @@ def test_latest_version_keeps_the_highest_id_per_key(spark):
     df = spark.createDataFrame(rows, "key string, id long, v string")
     got = {r.key: (r.id, r.v) for r in TMP.latest_version(df, ["key"], "id").collect()}
     assert got == {"a": (3, "y"), None: (5, "n1")}
+
+
+def test_oldest_per_group_puts_untimed_rows_last(spark):
+    rng = random.Random(13)
+    rows = [(rng.choice(("x", "y")), None if rng.random() < 0.3 else _t(rng.randrange(0, 3000)), i)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t timestamp, id long")
+    for k in (10, 150, 400):
+        got = REL.oldest_per_group(df, ["g"], "t", [F.col("t").asc_nulls_last(), F.col("id")], k, BUCKET_US).collect()
+        for g in ("x", "y"):
+            mine = [r for r in rows if r[0] == g]
+            want = sorted(mine, key=lambda r: (r[1] is None, r[1] or T0, r[2]))[:k]
+            assert sorted(r.id for r in got if r.g == g) == sorted(r[2] for r in want)
