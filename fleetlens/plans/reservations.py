@@ -10,14 +10,16 @@ re-applying a batch harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
 from fleetlens.operators import temporal as TMP
 from fleetlens.plans import usage as U
-from fleetlens.sources.tables import FleetTables
+from fleetlens.session import materialize
+from fleetlens.sources import fs
+from fleetlens.sources.tables import SCHEMAS, FleetTables
 
 STATE_COLUMNS = ("fqdn", "reservation_id", "last_id", "event_type", "status", "event_time", "handset_id",
                  "username", "reserved_to", "start_time", "end_time", "live")
@@ -111,3 +113,44 @@ def idle_reserved_hours_monthly(t: FleetTables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reservations"), F.sum(booked).alias("reserved_hours"),
                  F.coalesce(F.sum(F.when(F.col("duration_hours") > 0, F.col("duration_hours"))), F.lit(0.0))
                  .alias("idle_hours")))
+
+
+class ReservationStateTable:
+    """Current-reservation table partitioned by tenant and a hash bucket of the reservation id.
+
+    A batch of log rows is merged into the partitions it touches only (higher
+    id wins) and those partitions are overwritten; the rest of the table is
+    not rewritten.  Merging is idempotent and order-independent, so a batch
+    replayed after a failure leaves the table as if it had run once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("reservation_id"), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        if not any(n.startswith("fqdn=") for n in fs.child_names(self.spark, self.path)):
+            return None
+        return self.spark.read.parquet(self.path)
+
+    def merge(self, batch: DataFrame) -> None:
+        incoming = current_state(batch).withColumn("_bucket", self._bucket())
+        current = self.read()
+        if current is not None:
+            touched = incoming.select("fqdn", "_bucket").distinct()
+            current = current.join(touched, ["fqdn", "_bucket"], "left_semi").drop("_bucket")
+        merged = merge_state(current, batch).withColumn("_bucket", self._bucket())
+        merged = materialize(merged)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("fqdn", "_bucket").parquet(self.path))
+
+    def current(self) -> DataFrame:
+        table = self.read()
+        if table is None:
+            schema = current_state(self.spark.createDataFrame([], SCHEMAS["reservation_events"])).schema
+            return self.spark.createDataFrame([], schema)
+        return table.select(*STATE_COLUMNS)

@@ -8,8 +8,9 @@ replayed after a failure replaces its own output instead of adding to it:
 * updated aggregates go to a *batch log*: every micro-batch's changed rows are
   written to their own ``batch=<id>`` folder (overwritten on replay), and the
   current table is, per key, the row of the latest batch;
-* the reservation state table is rewritten as a new version per micro-batch
-  by merging the batch into the previous version (higher id wins).
+* the reservation state table is partitioned by tenant and reservation hash
+  bucket; each micro-batch is merged into the partitions it touches (higher id
+  wins) and only those are overwritten.
 
 ``available_now`` processes everything present and stops, so the same job
 serves scheduled catch-up runs and continuous operation.
@@ -128,49 +129,13 @@ def dedup_session_events(spark: SparkSession, source: str, checkpoint: str, out:
     return spark.read.schema(SCHEMAS["session_events"]).parquet(out)
 
 
-class ReservationStateTable:
-    """Current-reservation table kept as versions under ``path/version=<n>``.
-
-    Version ``n`` is the merge of batch ``n`` into the latest earlier
-    version; writing version ``n`` again (a replayed batch) gives the same
-    table, and older versions stay readable.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        names = fs.child_names(self.spark, self.path)
-        done = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")
-                and fs.committed(self.spark, f"{self.path}/{n}")]
-        return sorted(done)
-
-    def read(self, below: int | None = None) -> DataFrame | None:
-        versions = [v for v in self.versions() if below is None or v < below]
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/version={versions[-1]}")
-
-    def merge(self, batch: DataFrame, version: int) -> None:
-        merged = RS.merge_state(self.read(below=version), batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
-
-    def current(self) -> DataFrame:
-        table = self.read()
-        if table is None:
-            schema = RS.current_state(self.spark.createDataFrame([], SCHEMAS["reservation_events"])).schema
-            return self.spark.createDataFrame([], schema)
-        return table
-
-
 def reservation_state(spark: SparkSession, source: str, checkpoint: str, state_path: str,
                       files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Keep the current-reservation table up to date from the reservation log stream."""
-    table = ReservationStateTable(spark, state_path)
+    table = RS.ReservationStateTable(spark, state_path)
     log = read_log_stream(spark, source, "reservation_events", files_per_trigger)
     _run(log.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id)), available_now)
+         .foreachBatch(lambda batch, batch_id: table.merge(batch)), available_now)
     return table.current()
 
 
