@@ -5,9 +5,9 @@ progress in a checkpoint folder and writes results so that a micro-batch
 replayed after a failure replaces its own output instead of adding to it:
 
 * append-only results go to Spark's file sink, which commits each batch once;
-* updated aggregates go to a *batch log*: every micro-batch's changed rows are
-  written to their own ``batch=<id>`` folder (overwritten on replay), and the
-  current table is, per key, the row of the latest batch;
+* updated aggregates are upserted by key into a partitioned result table: each
+  micro-batch overwrites only the partitions it touches, and a replayed batch
+  writes the same rows again;
 * the reservation state table is partitioned by tenant and reservation hash
   bucket; each micro-batch is merged into the partitions it touches (higher id
   wins) and only those are overwritten.
@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import filters as FL
 from fleetlens.plans import reservations as RS
+from fleetlens.session import materialize
 from fleetlens.sources import fs
 from fleetlens.sources.tables import SCHEMAS
 
@@ -51,25 +52,51 @@ def _run(writer, available_now: bool):
     return query
 
 
-def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``, replacing a replay."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
-    return write
-
-
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
-    """The current table of a batch log: per key, the row written by the latest batch.
+class UpsertTable:
+    """A keyed result table that micro-batches upsert into, partition by partition.
 
-    The ``batch=<id>`` folders are read as a partitioned table, so the batch
-    id comes from partition discovery.
+    Each batch's rows replace the stored rows with the same key.  Only the
+    partitions the batch touches are read and overwritten, so the table does
+    not grow with the number of batches and a replayed batch (same rows)
+    leaves it unchanged.
     """
-    if not any(n.startswith("batch=") for n in fs.child_names(spark, path)):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    columns = spark.createDataFrame([], schema).columns
-    return log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*columns)
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.partition_by = list(partition_by)
+
+    def read(self) -> DataFrame | None:
+        marker = f"{self.partition_by[0]}="
+        if not any(n.startswith(marker) for n in fs.child_names(self.spark, self.path)):
+            return None
+        return self.spark.read.parquet(self.path)
+
+    def upsert(self, rows: DataFrame) -> None:
+        current = self.read()
+        merged = rows
+        if current is not None:
+            touched = rows.select(*self.partition_by).distinct()
+            kept = current.join(touched, self.partition_by, "left_semi") \
+                .join(rows.select(*self.keys), self.keys, "left_anti")
+            merged = kept.unionByName(rows.select(*kept.columns))
+        merged = materialize(merged)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(self.path))
+
+    def current(self, columns: Sequence[str], schema) -> DataFrame:
+        table = self.read()
+        if table is None:
+            return self.spark.createDataFrame([], schema)
+        return table.select(*columns)
+
+
+def upsert_writer(table: UpsertTable) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function upserting each micro-batch into ``table``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch)
+    return write
 
 
 def hourly_used_hours(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -80,18 +107,21 @@ def hourly_used_hours(spark: SparkSession, source: str, checkpoint: str, out: st
     Tumbling one-hour event-time windows with a watermark of ``lateness``:
     rows later than that are dropped by design, and a window's state is
     released once the watermark passes its end, so state stays bounded.
-    Updated windows are emitted every micro-batch into a batch log.
+    Updated windows are upserted every micro-batch into a table partitioned
+    by tenant and day.
     """
     events = read_log_stream(spark, source, "session_events", files_per_trigger)
     used = FL.used_closes(events).withWatermark("event_time", lateness)
     agg = used.groupBy("fqdn", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("duration_in_millis").alias("_ms"))
     rows = agg.select("fqdn", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "sessions", (F.col("_ms").cast("double") / 3_600_000).alias("hours"))
+                      "sessions", (F.col("_ms").cast("double") / 3_600_000).alias("hours"),
+                      F.to_date(F.col("w.start")).alias("day"))
+    table = UpsertTable(spark, out, ["fqdn", "window_start"], ["fqdn", "day"])
     _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(batch_log_writer(out)), available_now)
+         .foreachBatch(upsert_writer(table)), available_now)
     schema = "fqdn string, window_start timestamp, window_end timestamp, sessions long, hours double"
-    return latest_per_key(spark, out, ["fqdn", "window_start"], schema)
+    return table.current(["fqdn", "window_start", "window_end", "sessions", "hours"], schema)
 
 
 def charge_totals(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -104,12 +134,15 @@ def charge_totals(spark: SparkSession, source: str, checkpoint: str, out: str,
         F.count(F.lit(1)).alias("segments"), F.sum("num_of_tokens").alias("tokens"),
         F.min("start_time").alias("first_start"), F.max("end_time").alias("last_end"), first)
     rows = agg.select("fqdn", "charging_id", "segments", "tokens", "first_start", "last_end",
-                      F.col("_first.username").alias("username"), F.col("_first.handsets").alias("handsets"))
+                      F.col("_first.username").alias("username"), F.col("_first.handsets").alias("handsets"),
+                      F.pmod(F.xxhash64("charging_id"), F.lit(16)).cast("int").alias("bucket"))
+    table = UpsertTable(spark, out, ["fqdn", "charging_id"], ["fqdn", "bucket"])
     _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(batch_log_writer(out)), available_now)
+         .foreachBatch(upsert_writer(table)), available_now)
     schema = ("fqdn string, charging_id string, segments long, tokens long, first_start timestamp, "
               "last_end timestamp, username string, handsets string")
-    return latest_per_key(spark, out, ["fqdn", "charging_id"], schema)
+    columns = ["fqdn", "charging_id", "segments", "tokens", "first_start", "last_end", "username", "handsets"]
+    return table.current(columns, schema)
 
 
 def dedup_session_events(spark: SparkSession, source: str, checkpoint: str, out: str,
