@@ -36,8 +36,8 @@ SITE_AVG_ROW_BYTES = 725
 TRIAL_MAX_BYTES = 1_000_000
 HEADER = CSV.header_line(U.FEED_COLUMNS)
 HEADER_BYTES = len(HEADER.encode("utf-8"))
-# Rows of one tenant are spread over this many hash buckets for running sums.
-SPREAD_BUCKETS = 256
+# Running sums over one tenant's lines are split into hash buckets of about this many lines.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def csv_lines(feed: DataFrame) -> DataFrame:
@@ -50,13 +50,20 @@ def export_csv_lines(t: FleetTables, end) -> DataFrame:
     return csv_lines(U.fleet_usage_export(t, end))
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """A deterministic bucket per line, so running sums split a tenant into many tasks."""
-    return df.withColumn("_hb", F.pmod(F.xxhash64("line"), F.lit(SPREAD_BUCKETS)))
+def _spread(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """A deterministic hash bucket per line, so running sums split a tenant into many tasks.
+
+    Each tenant gets about one bucket per ``rows_per_bucket`` lines, so the
+    rows sorted in one task stay bounded however large the tenant.
+    """
+    sizes = df.groupBy("fqdn").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("long").alias("_nb"))
+    return df.join(sizes, "fqdn", "inner") \
+        .withColumn("_hb", F.pmod(F.xxhash64("line"), F.col("_nb"))).drop("_nb")
 
 
 def chunk_by_bytes(lines: DataFrame, max_bytes: int = HOSTED_MAX_BYTES,
-                   header_bytes: int = HEADER_BYTES) -> DataFrame:
+                   header_bytes: int = HEADER_BYTES, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Number every tenant's lines into chunks whose files, header included, fit ``max_bytes``.
 
     Lines are laid end to end in a fixed order; with ``L`` the longest line
@@ -73,7 +80,8 @@ def chunk_by_bytes(lines: DataFrame, max_bytes: int = HOSTED_MAX_BYTES,
     with_w = lines.join(longest, "fqdn", "inner").withColumn(
         "_w", F.when(width >= 1, width).otherwise(
             F.raise_error(F.concat(F.lit("a line does not fit in one chunk for "), F.col("fqdn")))))
-    ends = IV.bucketed_running_sum(_spread(with_w), ["fqdn"], "_hb", [F.col("line")], "line_bytes", "_end")
+    ends = IV.bucketed_running_sum(_spread(with_w, rows_per_bucket), ["fqdn"], "_hb", [F.col("line")],
+                                   "line_bytes", "_end")
     raw = ends.withColumn("_raw", F.floor((F.col("_end") - 1) / F.col("_w")))
     dense = raw.select("fqdn", "_raw").distinct() \
         .withColumn("chunk", (F.dense_rank().over(_by_tenant("_raw")) - 1).cast("long"))
@@ -85,11 +93,11 @@ def _by_tenant(order: str) -> Window:
 
 
 def chunk_by_rows(lines: DataFrame, max_bytes: int = SITE_MAX_BYTES,
-                  avg_row_bytes: int = SITE_AVG_ROW_BYTES) -> DataFrame:
+                  avg_row_bytes: int = SITE_AVG_ROW_BYTES, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Chunks of a fixed row count estimated from a mean row size (no byte bound)."""
     rows_per_chunk = max_bytes // avg_row_bytes
     lines = materialize(lines.select("fqdn", "line", "line_bytes"))
-    numbered = IV.bucketed_running_sum(_spread(lines.withColumn("_one", F.lit(1))), ["fqdn"], "_hb",
+    numbered = IV.bucketed_running_sum(_spread(lines.withColumn("_one", F.lit(1)), rows_per_bucket), ["fqdn"], "_hb",
                                        [F.col("line")], "_one", "_pos", inclusive=False)
     return numbered.withColumn("chunk", F.floor(F.col("_pos") / F.lit(rows_per_chunk)).cast("long")) \
         .drop("_one", "_pos", "_hb")

@@ -72,9 +72,10 @@ def _check_byte_chunks(chunked, max_bytes):
     return pdf
 
 
-def test_chunk_by_bytes_keeps_every_row_and_the_bound(lines):
+@pytest.mark.parametrize("rows_per_bucket", [E.ROWS_PER_BUCKET, 13])
+def test_chunk_by_bytes_keeps_every_row_and_the_bound(lines, rows_per_bucket):
     for max_bytes in (E.HOSTED_MAX_BYTES, 6_000, 2_500):
-        pdf = _check_byte_chunks(E.chunk_by_bytes(lines, max_bytes), max_bytes)
+        pdf = _check_byte_chunks(E.chunk_by_bytes(lines, max_bytes, rows_per_bucket=rows_per_bucket), max_bytes)
         assert len(pdf) == lines.count()
         assert sorted(pdf["line_bytes"]) == sorted(r.line_bytes for r in lines.select("line_bytes").collect())
 
@@ -85,9 +86,11 @@ def test_chunk_by_bytes_fails_when_a_line_cannot_fit(lines):
         E.chunk_by_bytes(lines, E.HEADER_BYTES + longest - 1).collect()
 
 
-def test_chunk_by_rows_counts(lines):
+@pytest.mark.parametrize("rows_per_bucket", [E.ROWS_PER_BUCKET, 13])
+def test_chunk_by_rows_counts(lines, rows_per_bucket):
     rows_per_chunk = 7
-    pdf = E.chunk_by_rows(lines, max_bytes=725 * rows_per_chunk, avg_row_bytes=725).toPandas()
+    pdf = E.chunk_by_rows(lines, max_bytes=725 * rows_per_chunk, avg_row_bytes=725,
+                          rows_per_bucket=rows_per_bucket).toPandas()
     for fqdn, g in pdf.groupby("fqdn"):
         sizes = g.groupby("chunk").size().sort_index()
         assert list(sizes.index) == list(range(math.ceil(len(g) / rows_per_chunk)))
