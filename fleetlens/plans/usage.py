@@ -12,7 +12,7 @@ Two row kinds are combined with a distinct union:
   close on that device, by any user, inside the booking (closed interval),
   where positive.
 
-The quirks of the original feed are kept on purpose: the session user is
+These behaviours are deliberate and kept stable for consumers: the session user is
 lower-cased before roles and groups are looked up by the stored name (so
 mixed-case users only get an organisation), the booker keeps its stored case
 (so mixed-case bookers get roles and groups but no organisation), sessions
