@@ -24,6 +24,8 @@ def ts_lit(value) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp")
     if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     if isinstance(value, _dt.date):
         return F.lit(value.isoformat()).cast("timestamp")

@@ -115,7 +115,8 @@ def write_chunks(chunked: DataFrame, path: str, header: str = HEADER) -> None:
 
     Each chunk is routed to one task, where its header sorts ahead of its
     lines; the text writer then emits the exact bytes counted by the
-    manifest.  Overwrites ``path``, so a rerun replaces its own files.
+    manifest.  Replaces everything under ``path``, so a rerun never leaves a
+    chunk of an earlier attempt behind.
     """
     body = chunked.select(F.col("fqdn").alias("tenant"), "chunk",
                           F.expr("substring(line, 1, length(line) - 1)").alias("value"),
@@ -124,7 +125,8 @@ def write_chunks(chunked: DataFrame, path: str, header: str = HEADER) -> None:
         .select("tenant", "chunk", F.lit(header[:-1]).alias("value"), F.lit(0).alias("_o"))
     (body.unionByName(heads).repartition("tenant", "chunk")
      .sortWithinPartitions("tenant", "chunk", "_o").drop("_o")
-     .write.mode("overwrite").option("lineSep", "\n").partitionBy("tenant", "chunk").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("lineSep", "\n")
+     .partitionBy("tenant", "chunk").text(path))
 
 
 def delivery_status(receipts: DataFrame) -> DataFrame:
@@ -328,7 +330,8 @@ def export_backfill_replay(t: FleetTables, first_run, last_run, state_dir: str,
                                    nul.cast("long").alias("longest"), "chunk")))
     runs = inputs.groupBy("fqdn").applyInPandas(_replay_tenant(first, last, max_bytes, HEADER_BYTES),
                                                 REPLAY_SCHEMA)
-    runs.write.mode("overwrite").partitionBy("run_date").parquet(replay_path)
+    (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(replay_path))
     return spark.read.parquet(replay_path).select(*REPLAY_SCHEMA.fieldNames())
 
 

@@ -22,7 +22,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+# Settings that only take effect when the session starts.  Checkpoint files of
+# DataFrames that are no longer referenced are removed by Spark itself.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "fleetlens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**STARTUP_SETTINGS, **SESSION_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

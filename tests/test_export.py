@@ -200,3 +200,13 @@ def test_backfill_replay_resumes_where_it_stopped(spark, sf0001, scratch):
         final[fqdn] = new
     for fqdn, cursor in final.items():
         assert cursor == last.get(fqdn, starts[fqdn] or U.DEFAULT_FIRST_SYNC)
+
+
+def test_rewriting_chunks_leaves_no_chunk_of_an_earlier_attempt(spark, lines, scratch):
+    path = f"{scratch}/chunks"
+    E.write_chunks(E.chunk_by_bytes(lines, 3_000), path)
+    many = glob.glob(f"{path}/tenant=*/chunk=*")
+    E.write_chunks(E.chunk_by_bytes(lines, E.HOSTED_MAX_BYTES), path)
+    few = glob.glob(f"{path}/tenant=*/chunk=*")
+    assert len(few) < len(many)
+    assert all(p.endswith("chunk=0") for p in few)
