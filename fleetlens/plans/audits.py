@@ -118,29 +118,32 @@ def late_arrival_audit(session_events: DataFrame, arrival_order: str | None = No
                        segment_rows: int = 1_000_000) -> DataFrame:
     """Session log rows that landed after a later day had already landed.
 
-    The log is stored in arrival order.  A daily export sends a day once
-    rows of a later day have arrived, so a row is missed by the incremental
-    export when, at the moment it landed, the latest event time already
-    landed for its tenant (the *high-water mark*) was on a later UTC day.
-
-    The running maximum over arrival order is computed in contiguous segments
-    of the arrival sequence: each segment is scanned on its own and adds the
-    maximum of all earlier segments, so no tenant is scanned in one task.
-    ``arrival_order`` names a column holding the landing sequence, cut into
-    segments of ``segment_rows``; without one, the file order is used and
-    each input split is a segment.
+    A daily export sends a day once rows of a later day have arrived, so a
+    row is missed by the incremental export when, at the moment it landed,
+    the latest event time already landed for its tenant (the *high-water
+    mark*) was on a later UTC day.
+
+    Arrival order is ``arrival_order`` when given; otherwise it is the order
+    the rows were landed in: files by modification time and path, rows by
+    their position in the file.  The running maximum over that order is
+    computed in segments of ``segment_rows``: each segment is scanned on its
+    own and adds the maximum of all earlier segments, so no tenant is scanned
+    in one task.
     """
     if arrival_order:
-        rows = session_events.withColumn("_seq", F.col(arrival_order))
-        rows = rows.withColumn("_seg", F.floor(F.col("_seq") / F.lit(segment_rows)))
+        rows = session_events.withColumn("_f0", F.lit(0)).withColumn("_f1", F.lit("")) \
+            .withColumn("_pos", F.col(arrival_order))
     else:
-        rows = session_events.withColumn("_seq", F.monotonically_increasing_id())
-        rows = rows.withColumn("_seg", F.shiftright(F.col("_seq"), 33))
-    seg_max = rows.groupBy("fqdn", "_seg").agg(F.max("event_time").alias("_segmax"))
-    wp = Window.partitionBy("fqdn").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+        rows = session_events.select("*", F.col("_metadata.file_modification_time").alias("_f0"),
+                                     F.col("_metadata.file_path").alias("_f1"),
+                                     F.col("_metadata.row_index").alias("_pos"))
+    rows = rows.withColumn("_seg", F.floor(F.col("_pos") / F.lit(segment_rows)))
+    segment = ["_f0", "_f1", "_seg"]
+    seg_max = rows.groupBy("fqdn", *segment).agg(F.max("event_time").alias("_segmax"))
+    wp = Window.partitionBy("fqdn").orderBy(*segment).rowsBetween(Window.unboundedPreceding, -1)
     carried = seg_max.withColumn("_before", F.max("_segmax").over(wp)).drop("_segmax")
-    wr = Window.partitionBy("fqdn", "_seg").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.join(carried, ["fqdn", "_seg"], "inner") \
+    wr = Window.partitionBy("fqdn", *segment).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.join(carried, ["fqdn", *segment], "inner") \
         .withColumn("landed_after", F.greatest(F.col("_before"), F.max("event_time").over(wr)))
     late = marked.filter(F.to_date("landed_after") > F.to_date("event_time"))
     return late.select("fqdn", "event_time", "event_type", "status", "username", "handset_id",

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from fleetlens.plans import audits as A
 from fleetlens.plans import export as E
 from tests.builders import land, ts
 
 
-def test_rows_landing_after_a_later_day_are_late(spark, scratch):
+@pytest.mark.parametrize("segment_rows", [1_000_000, 2])
+def test_rows_landing_after_a_later_day_are_late(spark, scratch, segment_rows):
     # Made-up log in arrival order: the third row belongs to a day already passed.
     rows = [("t.example", ts("2024-03-01 10:00"), "HS_OPEN", "Success", "u", "D", None, None, "C"),
             ("t.example", ts("2024-03-02 09:00"), "HS_OPEN", "Success", "u", "D", None, None, "C"),
@@ -18,7 +21,7 @@ def test_rows_landing_after_a_later_day_are_late(spark, scratch):
             ("t.example", ts("2024-03-02 10:00"), "HS_CLOSE", "Success", "u", "D", 5, None, "C"),
             ("u.example", ts("2024-03-01 08:00"), "HS_OPEN", "Success", "v", "E", None, None, "C")]
     t = land(spark, scratch, session_events=rows)
-    late = A.late_arrival_audit(t.session_events).collect()
+    late = A.late_arrival_audit(t.session_events, segment_rows=segment_rows).collect()
     assert [(r.fqdn, r.event_time, r.landed_after, r.days_late) for r in late] == \
         [("t.example", dt.datetime(2024, 3, 1, 23, 0), dt.datetime(2024, 3, 2, 9, 0), 1)]
 
