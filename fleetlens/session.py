@@ -24,10 +24,12 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
-# Settings that only take effect when the session starts.  Checkpoint files of
-# DataFrames that are no longer referenced are removed by Spark itself.
+# Settings that only take effect when the session starts: checkpoint files of
+# DataFrames that are no longer referenced are removed by Spark itself, and no
+# web UI is served unless asked for through ``extra``.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
 }
 
 
