@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Joins of the close log with the few reserved devices and hours get a
+    # runtime Bloom filter from the small side, so non-matching closes are
+    # dropped before the shuffle once the log is large.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 # Settings that only take effect when the session starts: checkpoint files of
