@@ -116,7 +116,7 @@ def idle_reserved_hours_monthly(t: FleetTables) -> DataFrame:
 
 
 class ReservationStateTable:
-    """Current-reservation table partitioned by tenant and a hash bucket of the reservation id.
+    """Current-reservation table partitioned into hash buckets of (tenant, reservation id).
 
     A batch of log rows is merged into the partitions it touches only (higher
     id wins) and those partitions are overwritten; the rest of the table is
@@ -130,10 +130,10 @@ class ReservationStateTable:
         self.buckets = buckets
 
     def _bucket(self):
-        return F.pmod(F.xxhash64("reservation_id"), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64("fqdn", "reservation_id"), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame | None:
-        if not any(n.startswith("fqdn=") for n in fs.child_names(self.spark, self.path)):
+        if not any(n.startswith("_bucket=") for n in fs.child_names(self.spark, self.path)):
             return None
         return self.spark.read.parquet(self.path)
 
@@ -141,12 +141,12 @@ class ReservationStateTable:
         incoming = current_state(batch).withColumn("_bucket", self._bucket())
         current = self.read()
         if current is not None:
-            touched = incoming.select("fqdn", "_bucket").distinct()
-            current = current.join(touched, ["fqdn", "_bucket"], "left_semi").drop("_bucket")
+            touched = incoming.select("_bucket").distinct()
+            current = current.join(touched, ["_bucket"], "left_semi").drop("_bucket")
         merged = merge_state(current, batch).withColumn("_bucket", self._bucket())
         merged = materialize(merged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("fqdn", "_bucket").parquet(self.path))
+         .partitionBy("_bucket").parquet(self.path))
 
     def current(self) -> DataFrame:
         table = self.read()

@@ -108,7 +108,7 @@ def hourly_used_hours(spark: SparkSession, source: str, checkpoint: str, out: st
     rows later than that are dropped by design, and a window's state is
     released once the watermark passes its end, so state stays bounded.
     Updated windows are upserted every micro-batch into a table partitioned
-    by tenant and day.
+    by month, so a batch rewrites the few months it touches.
     """
     events = read_log_stream(spark, source, "session_events", files_per_trigger)
     used = FL.used_closes(events).withWatermark("event_time", lateness)
@@ -116,8 +116,8 @@ def hourly_used_hours(spark: SparkSession, source: str, checkpoint: str, out: st
         F.count(F.lit(1)).alias("sessions"), F.sum("duration_in_millis").alias("_ms"))
     rows = agg.select("fqdn", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "sessions", (F.col("_ms").cast("double") / 3_600_000).alias("hours"),
-                      F.to_date(F.col("w.start")).alias("day"))
-    table = UpsertTable(spark, out, ["fqdn", "window_start"], ["fqdn", "day"])
+                      F.date_format(F.col("w.start"), "yyyy-MM").alias("month"))
+    table = UpsertTable(spark, out, ["fqdn", "window_start"], ["month"])
     _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(upsert_writer(table)), available_now)
     schema = "fqdn string, window_start timestamp, window_end timestamp, sessions long, hours double"
@@ -135,8 +135,8 @@ def charge_totals(spark: SparkSession, source: str, checkpoint: str, out: str,
         F.min("start_time").alias("first_start"), F.max("end_time").alias("last_end"), first)
     rows = agg.select("fqdn", "charging_id", "segments", "tokens", "first_start", "last_end",
                       F.col("_first.username").alias("username"), F.col("_first.handsets").alias("handsets"),
-                      F.pmod(F.xxhash64("charging_id"), F.lit(16)).cast("int").alias("bucket"))
-    table = UpsertTable(spark, out, ["fqdn", "charging_id"], ["fqdn", "bucket"])
+                      F.pmod(F.xxhash64("fqdn", "charging_id"), F.lit(16)).cast("int").alias("bucket"))
+    table = UpsertTable(spark, out, ["fqdn", "charging_id"], ["bucket"])
     _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(upsert_writer(table)), available_now)
     schema = ("fqdn string, charging_id string, segments long, tokens long, first_start timestamp, "
