@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.exact import exact_duplicates
 from fleetlens.llm.frames import table
+from fleetlens.llm.language import fit_languages, identify_languages
+from fleetlens.llm.mixing import mix_sources
+from fleetlens.llm.neighbours import nearest
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.token_files import read_token_files, write_token_files
+from fleetlens.llm.toxicity import fit_toxicity, score_toxicity
 from fleetlens.session import work_dir
 
 
@@ -36,3 +40,35 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out(folds: int, fold: int) -> F.Column:
+    """Whether a document belongs to the part that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = table(spark, folder, "documents")
+    prototypes = fit_languages(docs.where(~_held_out(4, 2)))
+    return identify_languages(docs, prototypes).select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document in a mixture that favours small sources."""
+    return mix_sources(table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents")
+    model = fit_toxicity(docs, table(spark, folder, "labels").where(~_held_out(5, 0)))
+    return score_toxicity(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched exactly."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))
