@@ -11,8 +11,10 @@ from fleetlens.llm.exact import exact_duplicates
 from fleetlens.llm.frames import table
 from fleetlens.llm.language import fit_languages, identify_languages
 from fleetlens.llm.mixing import mix_sources
+from fleetlens.llm.near import near_duplicates
 from fleetlens.llm.neighbours import nearest
 from fleetlens.llm.packing import pack_documents
+from fleetlens.llm.spans import without_repeats
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.toxicity import fit_toxicity, score_toxicity
 from fleetlens.session import work_dir
@@ -72,3 +74,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, searched exactly."""
     vectors = table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text of 20 words or more, and a checksum of the rest."""
+    return without_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates(table(spark, folder, "documents"))
