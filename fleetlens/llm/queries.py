@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.exact import exact_duplicates
 from fleetlens.llm.frames import table
+from fleetlens.llm.html import fit_labeller, main_text
 from fleetlens.llm.language import fit_languages, identify_languages
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.near import near_duplicates
@@ -85,3 +86,10 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def article_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = table(spark, folder, "pages").withColumn("key", F.struct("page_id", "url"))
+    return main_text(pages, fit_labeller(), id_col="key").select(
+        "key.page_id", "key.url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -37,10 +37,9 @@ def changed(text, places, seed):
     return " ".join(words)
 
 
-def share(a, b):
-    """Common five-word runs over all runs, for texts whose runs stand in one order."""
-    a, b = ({tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in (a, b))
-    return len(a & b) / len(a | b)
+def runs(text):
+    words = text.split()
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
 
 def test_alignment_counts_runs_in_order():
@@ -68,7 +67,10 @@ def test_classes_equal_a_full_comparison(spark):
     common = prose(999, 150)
     texts += [changed(common, [rng.randrange(150)], i) for i in range(60)]
     texts += [common + " " + prose(2000 + i, 140) for i in range(60)]
-    links = [(i, j) for i in range(len(texts)) for j in range(i) if share(texts[i], texts[j]) >= 0.8]
+    # Common five-word runs over all runs; the runs of these texts stand in one order.
+    sets = [runs(text) for text in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i)
+             if (both := len(sets[i] & sets[j])) and both / (len(sets[i]) + len(sets[j]) - both) >= 0.8]
     want = {i: i for i in range(len(texts))} | roots(links)
     rows = near_duplicates(documents(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in rows} == want
