@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
-from fleetlens.llm.frames import without_ids
+from fleetlens.llm.frames import sized, without_ids
 from fleetlens.llm.words import GOLDEN, mixed, range_hashes, sequence_hashes, slices, words
 from fleetlens.session import materialize
 
@@ -110,19 +110,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, least: float) -> Da
                         for x, y in zip(_by_text(part.column("left")), _by_text(part.column("right")), strict=True)]
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    needed = sized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    texts = texts.join(needed, "id", "left_semi").dropDuplicates(["id"])
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
 
+def _leader() -> F.Column:
+    return F.max(F.struct("fame", (-F.col("id")).alias("turn"), "id", "runs"))
+
+
 def _candidates(buckets: DataFrame, least: float) -> DataFrame:
-    """Pairs of texts in one bucket (columns key, id, runs): all pairs of a few, else each with the bucket's leader.
+    """Pairs of texts in one bucket (columns key, id, runs, fame): all pairs of a few, else each with the leader.
 
-    The leader is drawn anew for every key, so a text meets different leaders
-    in its buckets.
+    The leader is the text whose sketches are shared most widely.  In a group
+    of copies with changes of their own, that is the one closest to all others.
     """
-    turn = F.struct(F.xxhash64("key", "id").alias("turn"), "id", "runs")
-    groups = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min(turn).alias("leader")).where("n > 1")
+    groups = buckets.groupBy("key").agg(F.count("*").alias("n"), _leader().alias("leader")).where("n > 1")
     members = buckets.join(groups, "key")
     few = (members.where(F.col("n") <= FEW).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("id", "runs"))).alias("all"))
            .select("all", F.explode("all").alias("x")).select("x", F.explode("all").alias("y")).where("x.id < y.id"))
@@ -153,23 +158,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = materialize(heads)
     same = found.where("runs > 0").join(heads.select("words", "words2", "runs", F.col("id").alias("head")),
                                         ["words", "words2", "runs"]).select("id", "head")
-    keyed = heads.select("id", "runs", F.posexplode("sketches").alias("at", "sketch"))
-    buckets = keyed.select(F.xxhash64("at", "sketch").alias("key"), "id", "runs")
+    keyed = heads.select("id", "runs", F.posexplode("sketches").alias("at", "sketch")).select(
+        F.xxhash64("at", "sketch").alias("key"), "id", "runs")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    fame = keyed.join(shared, "key").groupBy("id").agg(F.sum("n").alias("fame"))
+    buckets = materialize(keyed.join(shared.select("key"), "key", "left_semi").join(fame, "id"))
     pairs = materialize(_candidates(buckets, least))
     links = materialize(_verified(pairs, known, size, least))
     classes = materialize(components(links))
 
-    # In a large bucket, texts unlike its leader may still be like each other: those that share a second sketch meet there.
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(
-        F.xxhash64("key", "id").alias("turn"), "id")).alias("leader")).where(F.col("n") > FEW)
+    # In a large bucket, texts unlike its leader may still be like each other: those that share a further sketch meet.
     root = F.coalesce("root", "id")
-    rooted = heads.select("id", "runs", "sketches").join(classes, "id", "left").select("id", "runs", "sketches", root.alias("root"))
-    leaders = sizes.select("key", F.col("leader.id").alias("id")).join(classes, "id", "left").select(
-        "key", root.alias("leader_root"))
-    left = (rooted.select("id", "runs", "root", "sketches", F.posexplode("sketches").alias("at", "sketch"))
-            .withColumn("key", F.xxhash64("at", "sketch")).join(leaders, "key").where("root <> leader_root"))
-    finer = left.select("key", "id", "runs", "at", F.posexplode("sketches").alias("at2", "sketch2")).where(
-        "at <> at2").select(F.xxhash64("key", "at2", "sketch2").alias("key"), "id", "runs").distinct()
+    leaders = (buckets.groupBy("key").agg(F.count("*").alias("n"), _leader().alias("leader")).where(F.col("n") > FEW)
+               .select("key", F.col("leader.id").alias("id")).join(classes, "id", "left")
+               .select("key", root.alias("leader_root")))
+    left = (buckets.join(leaders, "key").join(classes, "id", "left").where(root != F.col("leader_root"))
+            .select("key", "id", "runs", "fame"))
+    further = heads.join(left.select("id").distinct(), "id", "left_semi").select(
+        "id", F.transform("sketches", lambda x, i: F.xxhash64(i, x)).alias("keys"))
+    place = F.array_position("keys", F.col("key")).cast("int") - 1
+    finer = left.join(further, "id").select(
+        "id", "runs", "fame", F.explode(F.transform(F.array(F.lit(1), F.lit(2), F.lit(3)), lambda d: F.xxhash64(
+            "key", F.get("keys", (place + d) % count)))).alias("key"))
     more = materialize(_candidates(finer, least).join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         links = materialize(links.union(_verified(more, known, size, least)))
