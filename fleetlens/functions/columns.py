@@ -85,11 +85,6 @@ def elapsed_us(a, b) -> Column:
     return F.unix_micros(col(b)) - F.unix_micros(col(a))
 
 
-def elapsed_ms(a, b) -> Column:
-    """Milliseconds from ``a`` to ``b`` with the fractional part kept."""
-    return elapsed_us(a, b).cast("double") / US_PER_MS
-
-
 def to_hours(ms) -> Column:
     return col(ms).cast("double") / MS_PER_HOUR
 
@@ -136,15 +131,14 @@ def epoch_millis(c) -> Column:
 
 
 def ack_result(body) -> Column:
-    """True only when ``body`` is a JSON object whose top-level ``result`` is boolean true.
+    """True only when ``body`` is one JSON object whose top-level ``result`` is boolean true.
 
-    Malformed, truncated or non-object bodies, a string ``"true"`` and a
-    nested ``true`` all give false.
+    The body is parsed inside an array and inside an object: text that is not
+    one JSON value breaks at least one of the two.
     """
-    parsed = F.from_json(col(body), "result BOOLEAN", {"mode": "PERMISSIVE"})
-    is_object = F.ltrim(col(body)).startswith("{")
-    return F.coalesce(is_object & parsed["result"], F.lit(False))
-
-
-def month_start(c) -> Column:
-    return F.date_trunc("month", col(c))
+    items = F.try_parse_json(F.concat(F.lit("["), col(body), F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"b":'), col(body), F.lit("}")))
+    result = F.try_variant_get(field, "$.b.result", "variant")
+    single = items.isNotNull() & F.try_variant_get(items, "$[1]", "variant").isNull()
+    return F.coalesce(single & (F.schema_of_variant(result) == "BOOLEAN")
+                      & F.try_variant_get(result, "$", "boolean"), F.lit(False))

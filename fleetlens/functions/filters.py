@@ -1,6 +1,6 @@
 """Row filters shared by the jobs.
 
-Status rules differ on purpose between jobs: usage feeds keep anything that is
+Status rules differ on purpose between jobs: activity feeds keep anything that is
 not ``Error`` (a NULL status drops, as a comparison with NULL is not true),
 token jobs require ``Success``, and the monthly reports do not test status.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import col, ts_lit
 
-# Domain of the operator's own staff; their activity is not customer usage.
+# Domain of the operator's own staff; their activity is not customer activity.
 INTERNAL_DOMAIN = "fleetops.example"
 # Domain of a former partner, also left out of the monthly reports.
 FORMER_PARTNER_DOMAIN = "oldco.example"
@@ -21,15 +21,15 @@ OPERATOR_COMPANY = "Fleetops Inc"
 # Roles every tenant has built in; per-role reports leave them out.
 BUILTIN_ROLES = ("Automation", "Advanced_Automation", "Handset_Administrator", "QTP",
                  "Reservation_Administrator", "User_Administrator")
-# Viewer roles allowed to see usage reports.
-REPORT_VIEWER_ROLES = ("ADMINISTRATOR", "USAGE_REPORT", "INTERNAL")
-# Billing triggers that count as device usage.
+# Viewer roles allowed to see activity reports.
+REPORT_VIEWER_ROLES = ("ADMINISTRATOR", "ACTIVITY_REPORT", "INTERNAL")
+# Billing triggers that count as device activity.
 BILLABLE_TRIGGERS = ("INTERACTIVE", "ALLOCATION_CONTINUE", "SCRIPT")
 
 
 def not_error(status="status") -> Column:
     """``status <> 'Error'``; NULL status is not kept."""
-    return F.coalesce(col(status) != F.lit("Error"), F.lit(False))
+    return col(status) != F.lit("Error")
 
 
 def is_success(status="status") -> Column:
@@ -42,19 +42,6 @@ def used_closes(events: DataFrame) -> DataFrame:
                          & (F.col("duration_in_millis") > 0))
 
 
-def valid_sessions(events: DataFrame, event_type: str = "HS_CLOSE", status: str = "not_error",
-                   positive: bool = False) -> DataFrame:
-    """Opens or closes by status rule (``not_error``, ``success`` or ``any``)."""
-    cond = F.col("event_type") == event_type
-    if status == "not_error":
-        cond = cond & not_error()
-    elif status == "success":
-        cond = cond & is_success()
-    if positive:
-        cond = cond & (F.col("duration_in_millis") > 0)
-    return events.filter(cond)
-
-
 def in_window(c, start, end, closed: bool = False) -> Column:
     """``start <= c < end``, or ``start <= c <= end`` when ``closed``."""
     c = col(c)
@@ -81,8 +68,8 @@ def customer_email(email="email", pattern: str = "%", internal_domain: str = INT
     return F.coalesce(cond, F.lit(False))
 
 
-def classify_usage(username="username", domain: str = INTERNAL_DOMAIN,
-                   label: str = "Internal") -> Column:
+def classify_activity(username="username", domain: str = INTERNAL_DOMAIN,
+                   label: str = "Fleetops") -> Column:
     """``label`` for the operator's staff (by case-folded user name), else ``Customer``."""
     return F.when(F.coalesce(ends_with_domain(username, domain), F.lit(False)), F.lit(label)) \
         .otherwise(F.lit("Customer"))
@@ -111,10 +98,3 @@ def viewer_allowed(viewer_roles, allowed=REPORT_VIEWER_ROLES) -> bool:
 def gate_by_role(df: DataFrame, viewer_roles, allowed=REPORT_VIEWER_ROLES) -> DataFrame:
     """All rows for permitted viewers, none otherwise; a display rule, not access control."""
     return df if viewer_allowed(viewer_roles, allowed) else df.limit(0)
-
-
-def successful(df: DataFrame, *event_types: str) -> DataFrame:
-    cond = is_success()
-    if event_types:
-        cond = cond & F.col("event_type").isin(*event_types)
-    return df.filter(cond)

@@ -24,7 +24,7 @@ from fleetlens.plans import reports as R
 from fleetlens.plans import reservations as RS
 from fleetlens.plans import sessions as S
 from fleetlens.plans import tokens as TK
-from fleetlens.plans import usage as U
+from fleetlens.plans import activity as U
 from fleetlens.session import apply_settings, work_dir
 from fleetlens.sources.tables import load_tables
 from fleetlens.streaming import jobs as ST
@@ -45,11 +45,11 @@ def _t(spark: SparkSession, root: str):
     return load_tables(spark, root)
 
 
-# Usage feed -----------------------------------------------------------------
+# Activity feed -----------------------------------------------------------------
 
-def fleet_usage_export(spark: SparkSession, root: str) -> DataFrame:
-    """The 19-column usage feed of every active tenant from its cursor to the export end."""
-    return U.fleet_usage_export(_t(spark, root), EXPORT_END)
+def fleet_activity_export(spark: SparkSession, root: str) -> DataFrame:
+    """The 19-column activity feed of every active tenant from its cursor to the export end."""
+    return U.fleet_activity_export(_t(spark, root), EXPORT_END)
 
 
 def _fleet_scope(t):
@@ -81,23 +81,23 @@ def session_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def viewer_gated_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.viewer_gated_report(_t(spark, root), ("USAGE_REPORT",), REPORT_START, REPORT_END)
+    return R.viewer_gated_report(_t(spark, root), ("ACTIVITY_REPORT",), REPORT_START, REPORT_END)
 
 
-def last_usage_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.last_usage_report(_t(spark, root), REPORT_START, REPORT_END)
+def last_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.last_activity_report(_t(spark, root), REPORT_START, REPORT_END)
 
 
 def inactive_users(spark: SparkSession, root: str) -> DataFrame:
     return R.inactive_users(_t(spark, root), REFERENCE_NOW, 30)
 
 
-def monthly_usage(spark: SparkSession, root: str) -> DataFrame:
-    return R.monthly_usage(_t(spark, root), REPORT_START, REPORT_END)
+def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_activity(_t(spark, root), REPORT_START, REPORT_END)
 
 
-def monthly_usage_by_role(spark: SparkSession, root: str) -> DataFrame:
-    return R.monthly_usage_by_role(_t(spark, root), REPORT_START, REPORT_END)
+def monthly_activity_by_role(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_activity_by_role(_t(spark, root), REPORT_START, REPORT_END)
 
 
 # Dimensions -----------------------------------------------------------------

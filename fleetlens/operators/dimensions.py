@@ -62,7 +62,7 @@ def device_role_lists(handsets: DataFrame, memberships: DataFrame, roles: DataFr
 
 
 def device_roles_by_name(handsets: DataFrame, memberships: DataFrame, roles: DataFrame) -> DataFrame:
-    """Comma-joined role names per device *name*, for the usage feed."""
+    """Comma-joined role names per device *name*, for the activity feed."""
     h = handsets.select("fqdn", F.col("id").alias("owner_id"), F.col("name").alias("device_id"))
     return (linked_role_names(memberships, roles, HANDSET_ROLE)
             .join(h, ["fqdn", "owner_id"], "inner")
@@ -80,10 +80,10 @@ def wrapped_roles_by_owner(memberships: DataFrame, roles: DataFrame, kind: str,
 
 def user_group_rows(users: DataFrame, memberships: DataFrame, groups: DataFrame,
                     by: str = "name") -> DataFrame:
-    """One row per user-group link: ``(fqdn, <by>, group_name)``; the label may be NULL."""
+    """One row per user and group: ``(fqdn, <by>, group_name)``; a link stored twice counts once, the label may be NULL."""
     g = groups.select("fqdn", F.col("id").alias("target_id"), F.col("label").alias("group_name"))
     u = users.select("fqdn", F.col("id").alias("owner_id"), F.col(by))
-    return links(memberships, USER_GROUP).join(g, ["fqdn", "target_id"], "inner") \
+    return links(memberships, USER_GROUP).distinct().join(g, ["fqdn", "target_id"], "inner") \
         .join(u, ["fqdn", "owner_id"], "inner").select("fqdn", by, "group_name")
 
 

@@ -1,4 +1,4 @@
-"""Usage feed: used device sessions plus idle reserved time, for many tenants.
+"""Activity feed: used device sessions plus idle reserved time, for many tenants.
 
 The feed has 19 columns in a fixed order (``FEED_COLUMNS``).  One plan serves
 any number of tenants: a small *scope* DataFrame ``(fqdn, tz, window_start,
@@ -32,10 +32,11 @@ from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
 from fleetlens.operators import dimensions as DIM
 from fleetlens.operators import temporal as TMP
+from fleetlens.session import materialize
 from fleetlens.sources.tables import FleetTables
 
 FEED_COLUMNS = (
-    "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", "location",
+    "fqdn", "entry_type", "event_time", "hour_of_day", "day", "duration_hours", "location",
     "device_id", "manufacturer", "model", "os", "os_version", "os_and_version",
     "os_major_version", "device_roles", "organization", "group_name", "username", "user_roles",
 )
@@ -113,9 +114,9 @@ def enrich(rows: DataFrame, t: FleetTables) -> DataFrame:
 
 
 def feed_select(df: DataFrame, *extra: str) -> DataFrame:
-    location = F.when(F.col("usage_type") == "Unused", F.lit("N/A")).otherwise(F.col("location"))
+    location = F.when(F.col("entry_type") == "Unused", F.lit("N/A")).otherwise(F.col("location"))
     return df.select(*extra,
-        "fqdn", "usage_type", "event_time", "hour_of_day", "day", "duration_hours", location.alias("location"),
+        "fqdn", "entry_type", "event_time", "hour_of_day", "day", "duration_hours", location.alias("location"),
         "device_id", "manufacturer", "model", "os", "os_version",
         C.os_and_version("os", "os_version").alias("os_and_version"),
         C.os_major_version("os", "os_version").alias("os_major_version"),
@@ -123,7 +124,7 @@ def feed_select(df: DataFrame, *extra: str) -> DataFrame:
 
 
 def used_sessions(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
-                  internal_label: str = "Internal") -> DataFrame:
+                  internal_label: str = "Fleetops") -> DataFrame:
     """Used sessions of every tenant in ``scope`` within its window, enriched."""
     rows = _used_rows(t, with_listing(scope), internal_domain, internal_label, _scope_bounds(scope))
     return feed_select(enrich(rows, t))
@@ -136,7 +137,7 @@ def _used_rows(t: FleetTables, scope: DataFrame, internal_domain: str, internal_
 
 
 def used_rows(session_events: DataFrame, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
-              internal_label: str = "Internal") -> DataFrame:
+              internal_label: str = "Fleetops") -> DataFrame:
     """Feed rows of used closes inside each scope row's window, before enrichment."""
     events = FL.used_closes(session_events)
     rounded = C.round_to_second("event_time")
@@ -145,7 +146,7 @@ def used_rows(session_events: DataFrame, scope: DataFrame, internal_domain: str
             .filter((F.col("_rounded") >= F.col("window_start")) & (F.col("_rounded") < F.col("window_end")))
             .withColumn("_local", C.to_local("_rounded", F.col("tz")))
             .select("fqdn", "_listing",
-                    FL.classify_usage("username", internal_domain, internal_label).alias("usage_type"),
+                    FL.classify_activity("username", internal_domain, internal_label).alias("entry_type"),
                     F.col("_rounded").alias("event_time"),
                     C.hour_of_day("_local").alias("hour_of_day"),
                     C.day_name("_local").alias("day"),
@@ -169,7 +170,10 @@ def reservation_idle_hours(t: FleetTables, bucket_us: int = TMP.HOUR_US) -> Data
 
 
 def _idle_hours(t: FleetTables, live: DataFrame, bucket_us: int) -> DataFrame:
-    closes = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.not_error()) \
+    live = materialize(live)
+    first, last = live.agg(F.min("start_time"), F.max("end_time")).first()
+    closes = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.not_error()
+                                     & F.col("event_time").between(F.lit(first), F.lit(last))) \
         .select("fqdn", "handset_id", "event_time", "duration_in_millis")
     with_used = TMP.interval_sum(live, closes, ["fqdn", "id"], ["fqdn", "handset_id"],
                                  "start_time", "end_time", "event_time", "duration_in_millis",
@@ -191,7 +195,7 @@ def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> Da
         .filter((F.col("_rounded") >= F.col("window_start")) & (F.col("_rounded") < F.col("window_end")))
     idle = _idle_hours(t, live, bucket_us).filter(F.col("duration_hours") > 0)
     rows = (idle.withColumn("_local", C.to_local("end_time", F.col("tz")))
-            .select("fqdn", "_listing", F.lit("Unused").alias("usage_type"),
+            .select("fqdn", "_listing", F.lit("Unused").alias("entry_type"),
                     F.col("_rounded").alias("event_time"),
                     C.hour_of_day("_local").alias("hour_of_day"),
                     C.day_name("_local").alias("day"),
@@ -201,8 +205,8 @@ def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> Da
     return rows
 
 
-def usage_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
-               internal_label: str = "Internal", bucket_us: int = TMP.HOUR_US) -> DataFrame:
+def activity_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
+               internal_label: str = "Fleetops", bucket_us: int = TMP.HOUR_US) -> DataFrame:
     """Used sessions and unused reservations as one 19-column feed, distinct per scope row.
 
     Each scope row (a registry listing of a tenant) is exported on its own
@@ -217,10 +221,10 @@ def usage_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTER
     return feed_select(enrich(rows, t), "_listing").distinct().drop("_listing")
 
 
-def usage_export(t: FleetTables, spark: SparkSession, fqdn: str, tz: str, start, end,
+def activity_export(t: FleetTables, spark: SparkSession, fqdn: str, tz: str, start, end,
                  **kwargs) -> DataFrame:
     """The feed of one tenant for ``[start, end)`` with local hours in ``tz``."""
-    return usage_feed(t, tenant_scope(spark, fqdn, tz, start, end), **kwargs)
+    return activity_feed(t, tenant_scope(spark, fqdn, tz, start, end), **kwargs)
 
 
 def active_tenants(tenants: DataFrame, exclude_owner: str = FL.OPERATOR_COMPANY) -> DataFrame:
@@ -257,10 +261,10 @@ def fleet_scope(t: FleetTables, end, default_start=DEFAULT_FIRST_SYNC) -> DataFr
     return windows_to_scope(listings)
 
 
-def fleet_usage_export(t: FleetTables, end, default_start=DEFAULT_FIRST_SYNC, **kwargs) -> DataFrame:
+def fleet_activity_export(t: FleetTables, end, default_start=DEFAULT_FIRST_SYNC, **kwargs) -> DataFrame:
     """The feed for every active tenant, each in its own zone and from its own cursor.
 
     Every registry listing is one export; a cloud listed twice with another
     zone or cursor is exported once per listing.
     """
-    return usage_feed(t, fleet_scope(t, end, default_start), **kwargs)
+    return activity_feed(t, fleet_scope(t, end, default_start), **kwargs)

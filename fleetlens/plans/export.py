@@ -1,4 +1,4 @@
-"""Incremental, size-bounded CSV export of the usage feed for many tenants.
+"""Incremental, size-bounded CSV export of the activity feed for many tenants.
 
 A run exports, per active tenant, the feed rows of ``[cursor, end)`` as CSV
 chunks that each stay under an upload byte limit with their own header line.
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions import columns as C
 from fleetlens.operators import intervals as IV
-from fleetlens.plans import usage as U
+from fleetlens.plans import activity as U
 from fleetlens.sources import csv as CSV
 from fleetlens.sources import fs
 from fleetlens.session import materialize, work_dir
@@ -47,7 +47,7 @@ def csv_lines(feed: DataFrame) -> DataFrame:
 
 
 def export_csv_lines(t: FleetTables, end) -> DataFrame:
-    return csv_lines(U.fleet_usage_export(t, end))
+    return csv_lines(U.fleet_activity_export(t, end))
 
 
 def _spread(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -188,13 +188,13 @@ def incremental_export_run(t: FleetTables, end, out_dir: str, max_bytes: int = H
     active = U.active_tenants(t.tenants)
     if cursors is not None:
         active = active.drop("last_sync").join(cursors.select("fqdn", "last_sync"), "fqdn", "left")
-    windows = (active.select("fqdn", "tz", F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC))
-                             .alias("window_start"))
-               .groupBy("fqdn").agg(F.min("window_start").alias("window_start"), F.min("tz").alias("tz"))
-               .withColumn("window_end", end_date)
-               .filter(F.col("window_start") < F.col("window_end")))
+    # Each registry listing is exported on its own, as in the feed; a tenant's rows are then added up.
+    listings = active.select("fqdn", "tz", F.xxhash64("fqdn", "ip", "tz", "last_sync").alias("_listing"),
+                             F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC)).alias("window_start"),
+                             end_date.alias("window_end")).filter(F.col("window_start") < F.col("window_end"))
+    windows = listings.groupBy("fqdn").agg(F.min("window_start").alias("window_start"))
     run = f"{out_dir.rstrip('/')}/run={_iso(end)}"
-    feed = U.usage_feed(t, U.windows_to_scope(windows))
+    feed = U.activity_feed(t, U.windows_to_scope(listings))
     chunked = chunk_by_bytes(csv_lines(feed), max_bytes)
     chunk_path = f"{run}/chunks"
     chunked.write.mode("overwrite").parquet(f"{run}/assigned")
@@ -228,16 +228,17 @@ def _iso(value) -> str:
 
 
 def daily_export_summary(t: FleetTables, end, tenants: DataFrame | None = None) -> DataFrame:
-    """Per tenant and UTC day of the feed: rows, bytes and longest CSV line, over all history.
+    """Per tenant and UTC day of the feed: rows, bytes and longest CSV line, from its earliest cursor.
 
     A run's window is a whole number of days and feed rows of different days
     are never equal, so any window's rows, bytes and longest line follow from
     these daily figures.
     """
     active = tenants if tenants is not None else U.active_tenants(t.tenants)
-    scope = active.groupBy("fqdn").agg(F.min("tz").alias("tz")).select(
-        "fqdn", "tz", C.ts_lit(U.DEFAULT_FIRST_SYNC).alias("window_start"), C.ts_lit(end).alias("window_end"))
-    feed = U.usage_feed(t, scope)
+    start = F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC))
+    scope = active.groupBy("fqdn").agg(F.min("tz").alias("tz"), F.min(start).alias("window_start")).select(
+        "fqdn", "tz", F.col("window_start").cast("timestamp").alias("window_start"), C.ts_lit(end).alias("window_end"))
+    feed = U.activity_feed(t, scope)
     lines = feed.select("fqdn", F.to_date("event_time").alias("day"), CSV.csv_line(U.FEED_COLUMNS).alias("line")) \
         .withColumn("line_bytes", F.octet_length("line").cast("long"))
     return lines.groupBy("fqdn", "day").agg(F.count(F.lit(1)).alias("rows"), F.sum("line_bytes").alias("bytes"),
@@ -425,7 +426,7 @@ def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,
     most = totals.agg(F.max(F.lit(2) * F.ceil(F.col("_bytes") / F.lit(m)) + 1)).first()[0] or 1
     rounds = max(1, int(most).bit_length())
 
-    jump = nxt.join(totals.select("fqdn", "_n"), "fqdn").withColumn("_jump", F.least("_jump", "_n")).drop("_n")
+    jump = nxt.join(totals.select("fqdn", "_n"), "fqdn").filter(F.col("_jump") < F.col("_n")).drop("_n")  # later starts only
     starts = rows.filter(F.col("_pos") == 0).select("fqdn", "_pos")
     for k in range(rounds):
         jump.write.mode("overwrite").parquet(f"{work}/jump{k}")
@@ -438,8 +439,8 @@ def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,
         if k + 1 < rounds:
             second = jump.select(F.col("fqdn").alias("_f"), F.col("_pos").alias("_mid"),
                                  F.col("_jump").alias("_far"))
-            jump = jump.join(second, (F.col("fqdn") == F.col("_f")) & (F.col("_jump") == F.col("_mid")), "left") \
-                .select("fqdn", "_pos", F.coalesce("_far", "_jump").alias("_jump"))
+            jump = jump.join(second, (F.col("fqdn") == F.col("_f")) & (F.col("_jump") == F.col("_mid")), "inner") \
+                .select("fqdn", "_pos", F.col("_far").alias("_jump"))
 
     flagged = rows.join(starts.withColumn("_s", F.lit(1)), ["fqdn", "_pos"], "left") \
         .withColumn("_s", F.coalesce("_s", F.lit(0))).withColumn("_pb", F.floor(F.col("_pos") / F.lit(65_536)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
 from fleetlens.operators import temporal as TMP
-from fleetlens.plans import usage as U
+from fleetlens.plans import activity as U
 from fleetlens.session import materialize
 from fleetlens.sources import fs
 from fleetlens.sources.tables import SCHEMAS, FleetTables

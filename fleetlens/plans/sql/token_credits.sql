@@ -1,5 +1,5 @@
 -- Successful token orders of customer users as negative charges.
-SELECT DISTINCT c.fqdn, 'Credit' AS usage_type, c.event_time AS initiation_time, c.event_time AS start_time,
+SELECT DISTINCT c.fqdn, 'Credit' AS entry_type, c.event_time AS initiation_time, c.event_time AS start_time,
        c.event_time AS end_time, -c.num_of_tokens AS tokens_charged, CAST(0 AS BIGINT) AS tokens_used, c.username,
        CAST(NULL AS VARCHAR) AS initiated_by, CAST(NULL AS VARCHAR) AS handset_id,
        c.token_order_id AS charging_or_reservation_id, CAST(NULL AS VARCHAR) AS modified

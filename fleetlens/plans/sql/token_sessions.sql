@@ -1,5 +1,5 @@
 -- Billable segments ending in [2024-01-01, 2025-01-01) collapsed per user, device and charge.
-SELECT b.fqdn, 'Session' AS usage_type, min(b.start_time) AS initiation_time, min(b.start_time) AS start_time,
+SELECT b.fqdn, 'Session' AS entry_type, min(b.start_time) AS initiation_time, min(b.start_time) AS start_time,
        max(b.end_time) AS end_time, CAST(sum(b.num_of_tokens) AS BIGINT) AS tokens_charged,
        CAST(sum(b.num_of_tokens) AS BIGINT) AS tokens_used, b.username, b.username AS initiated_by,
        b.handsets AS handset_id, b.charging_id AS charging_or_reservation_id, CAST(NULL AS VARCHAR) AS modified

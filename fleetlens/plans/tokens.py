@@ -33,12 +33,12 @@ from fleetlens.operators import temporal as TMP
 from fleetlens.session import materialize
 from fleetlens.sources.tables import FleetTables
 
-LEDGER_BASE = ("fqdn", "usage_type", "initiation_time", "start_time", "end_time", "tokens_charged",
+LEDGER_BASE = ("fqdn", "entry_type", "initiation_time", "start_time", "end_time", "tokens_charged",
                "tokens_used", "username", "initiated_by", "handset_id", "charging_or_reservation_id",
                "modified")
 
 LEDGER_COLUMNS = (
-    "fqdn", "usage_type", "initiation_time", "start_time", "end_time", "tokens_charged", "tokens_used",
+    "fqdn", "entry_type", "initiation_time", "start_time", "end_time", "tokens_charged", "tokens_used",
     "tokens_wasted", "username", "initiated_by", "modified", "manufacturer", "model", "first_name",
     "last_name", "company_name", "email", "user_groups", "user_roles", "device_roles", "distributor",
     "handset_id", "charging_or_reservation_id", "location", "os", "os_version",
@@ -60,7 +60,7 @@ def token_sessions(t: FleetTables, start, end, email_like: str = "%",
         F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
         F.sum("num_of_tokens").alias("tokens_charged"))
     return charges.select(
-        "fqdn", F.lit("Session").alias("usage_type"), F.col("start_time").alias("initiation_time"),
+        "fqdn", F.lit("Session").alias("entry_type"), F.col("start_time").alias("initiation_time"),
         "start_time", "end_time", "tokens_charged", F.col("tokens_charged").alias("tokens_used"),
         "username", F.col("username").alias("initiated_by"), F.col("handsets").alias("handset_id"),
         F.col("charging_id").alias("charging_or_reservation_id"),
@@ -72,7 +72,7 @@ def finished_reservations(t: FleetTables, start, end, email_like: str = "%",
     """Latest successful version of each reservation ending in ``[start, end)``,
     booked for a metered customer user.
 
-    Unlike the usage feed, failures are filtered out *before* the latest
+    Unlike the activity feed, failures are filtered out *before* the latest
     version is picked, so a superseded row can be reported.
     """
     log = t.reservation_events.filter(FL.is_success() & F.col("reservation_id").isNotNull()
@@ -91,14 +91,9 @@ def _boundary_durations(rows: DataFrame, closes: DataFrame, at: str, out: str) -
     return rows.join(c, ["fqdn", "handset_id", "reserved_to", at], "left")
 
 
-def _us(ms: str):
-    """Milliseconds column as exact microseconds; NULL counts as 0."""
-    return F.coalesce(F.col(ms), F.lit(0)).cast("decimal(38,3)") * 1000
-
-
-def _gap(a: str, b: str):
-    """Microseconds from ``a`` to ``b``; 0 when either is NULL."""
-    return F.coalesce(C.elapsed_us(a, b), F.lit(0)).cast("decimal(38,3)")
+def _began(closed: str, length: str):
+    """When a session began, in microseconds, from its close and its length in milliseconds."""
+    return F.unix_micros(closed) - F.col(length) * 1000
 
 
 def token_reservations(t: FleetTables, start, end, email_like: str = "%",
@@ -123,8 +118,8 @@ def token_reservations(t: FleetTables, start, end, email_like: str = "%",
     inside = (F.col("event_time") >= F.col("start_time")) & (F.col("event_time") < F.col("end_time"))
     end_bucket = TMP.bucket_of("end_time", bucket_us)
     stats = pairs.groupBy("fqdn", "id").agg(
-        F.sum(F.when(inside, F.col("duration_in_millis"))).alias("durations"),
-        F.min(F.when(inside, F.col("event_time"))).alias("first_close"),
+        F.sum(F.when(inside, F.col("duration_in_millis"))).alias("closed_ms"),
+        F.min(F.when(inside, F.col("event_time"))).alias("first_end"),
         F.min(F.when((F.col("event_time") >= F.col("end_time")) & (F.col("_bucket") == end_bucket),
                      F.col("event_time"))).alias("_after_same"))
     res_ids = res.select("fqdn", "id", *keys[1:], "end_time").dropDuplicates(["fqdn", "id"]) \
@@ -132,25 +127,27 @@ def token_reservations(t: FleetTables, start, end, email_like: str = "%",
     later = TMP.next_event_after_bucket(res_ids, close_keys, keys, "_pb", "event_time", "_after_later",
                                         bucket_us).select("fqdn", "id", "_after_later")
     with_stats = (res.join(stats, ["fqdn", "id"], "left").join(later, ["fqdn", "id"], "left")
-                  .withColumn("close_after", F.coalesce("_after_same", "_after_later"))
+                  .withColumn("later_end", F.coalesce("_after_same", "_after_later"))
                   .drop("_after_same", "_after_later"))
-    with_d1 = _boundary_durations(with_stats, closes, "first_close", "d1")
-    with_d2 = _boundary_durations(with_d1, closes, "close_after", "d2")
+    with_first = _boundary_durations(with_stats, closes, "first_end", "first_ms")
+    with_later = _boundary_durations(with_first, closes, "later_end", "later_ms")
 
     adds = t.reservation_events.filter(FL.is_success() & (F.col("event_type") == "RESERVATION_ADD")) \
         .select("fqdn", "reservation_id", F.col("event_time").alias("initiation_time"))
     edited = t.reservation_events.filter(
         FL.is_success() & F.col("event_type").isin("RESERVATION_UPDATE", "RESERVATION_DELETE")) \
         .select("fqdn", "reservation_id").distinct().withColumn("modified", F.col("reservation_id"))
-    rows = with_d2.join(adds, ["fqdn", "reservation_id"], "left").join(edited, ["fqdn", "reservation_id"], "left")
-
-    zero = F.lit(0).cast("decimal(38,3)")
-    head = F.greatest(zero, _us("d1") - _gap("start_time", "first_close"))
-    tail = F.greatest(zero, _us("d2") - _gap("end_time", "close_after")
-                      - F.greatest(zero, _us("d2") - _gap("start_time", "close_after")))
-    used_us = _us("durations") - head + tail
+    rows = with_later.join(adds, ["fqdn", "reservation_id"], "left").join(edited, ["fqdn", "reservation_id"], "left")
+
+    # All session time that closed inside the booking, without what the first session used before it, and with
+    # what a session that closed later used inside it.
+    start_us, end_us = F.unix_micros("start_time"), F.unix_micros("end_time")
+    early = F.coalesce(F.greatest(F.lit(0), start_us - _began("first_end", "first_ms")), F.lit(0))
+    late = F.when(F.col("later_ms").isNotNull(), F.greatest(
+        F.lit(0), end_us - F.greatest(start_us, _began("later_end", "later_ms")))).otherwise(F.lit(0))
+    used_us = F.coalesce(F.col("closed_ms"), F.lit(0)) * 1000 - early + late
     return rows.select(
-        "fqdn", F.lit("Reservation").alias("usage_type"), "initiation_time", "start_time", "end_time",
+        "fqdn", F.lit("Reservation").alias("entry_type"), "initiation_time", "start_time", "end_time",
         C.tokens_for_us(C.elapsed_us("start_time", "end_time")).alias("tokens_charged"),
         C.tokens_for_us(used_us).alias("tokens_used"),
         F.col("reserved_to").alias("username"), "initiated_by", "handset_id",
@@ -165,7 +162,7 @@ def token_credits(t: FleetTables, start, end, email_like: str = "%",
                                     & FL.in_window("event_time", start, end)) \
         .join(users, ["fqdn", "username"], "left_semi")
     return orders.select(
-        "fqdn", F.lit("Credit").alias("usage_type"), F.col("event_time").alias("initiation_time"),
+        "fqdn", F.lit("Credit").alias("entry_type"), F.col("event_time").alias("initiation_time"),
         F.col("event_time").alias("start_time"), F.col("event_time").alias("end_time"),
         C.credit_amount("num_of_tokens").alias("tokens_charged"), F.lit(0).cast("long").alias("tokens_used"),
         "username", F.lit(None).cast("string").alias("initiated_by"),
@@ -193,34 +190,30 @@ def ledger_device_dimension(t: FleetTables) -> DataFrame:
     return devices.join(roles, ["fqdn", "device_pk"], "left")
 
 
-def token_ledger(t: FleetTables, start, end, email_like: str = "%", limit: int | None = 10_000,
+def token_ledger(t: FleetTables, start, end, email_like: str = "%", limit: int | None = None,
                  internal_domain: str = FL.INTERNAL_DOMAIN) -> DataFrame:
-    """Sessions, reservations and credits with user and device details, newest first.
+    """Sessions, reservations and credits with user and device details.
 
-    Capped per tenant at ``limit`` rows by start time descending, then device.
+    With ``limit``, only the newest rows of each tenant by start time, then
+    device; they are chosen before details are attached.
     """
-    usage = REL.append_all(token_sessions(t, start, end, email_like, internal_domain),
-                           token_reservations(t, start, end, email_like, internal_domain))
-    credits = token_credits(t, start, end, email_like, internal_domain)
-    users = ledger_user_dimension(t)
-    enriched = usage.join(users, ["fqdn", "username"], "left") \
-        .join(ledger_device_dimension(t), ["fqdn", "handset_id"], "left")
-    credit_rows = credits.join(users.drop("user_groups", "user_roles"), ["fqdn", "username"], "inner")
-    for name in ("manufacturer", "model", "distributor", "location", "os", "os_version",
-                 "user_groups", "user_roles", "device_roles"):
-        credit_rows = credit_rows.withColumn(name, F.lit(None).cast("string"))
-    cols = [c for c in LEDGER_COLUMNS if c != "tokens_wasted"]
-    ledger = REL.union_distinct(enriched.select(*cols), credit_rows.select(*cols)) \
-        .withColumn("tokens_wasted", C.tokens_wasted("tokens_charged", "tokens_used")) \
-        .withColumn("modified", C.modified_label("modified"))
+    rows = REL.append_all(token_sessions(t, start, end, email_like, internal_domain),
+                          token_reservations(t, start, end, email_like, internal_domain),
+                          token_credits(t, start, end, email_like, internal_domain))
     if limit is not None:
-        ledger = materialize(ledger)
         order = [F.col("start_time").desc(), F.col("handset_id").asc_nulls_last(),
-                 F.col("charging_or_reservation_id").asc_nulls_first(), F.col("usage_type").asc(),
+                 F.col("charging_or_reservation_id").asc_nulls_first(), F.col("entry_type").asc(),
                  F.col("username").asc_nulls_first(), F.col("initiation_time").asc_nulls_first(),
-                 F.col("tokens_used").asc_nulls_first(), F.col("user_groups").asc_nulls_first()]
-        ledger = REL.newest_per_group(ledger, ["fqdn"], "start_time", order, limit).drop("_rank")
-    return ledger.select(*LEDGER_COLUMNS)
+                 F.col("tokens_used").asc_nulls_first()]
+        rows = REL.newest_per_group(materialize(rows), ["fqdn"], "start_time", order, limit).drop("_rank")
+    # Token orders show who placed them, but no group or role.
+    credit = F.col("entry_type") == "Credit"
+    return (rows.join(ledger_user_dimension(t), ["fqdn", "username"], "left")
+            .join(ledger_device_dimension(t), ["fqdn", "handset_id"], "left")
+            .withColumns({c: F.when(~credit, F.col(c)) for c in ("user_groups", "user_roles")})
+            .withColumn("tokens_wasted", C.tokens_wasted("tokens_charged", "tokens_used"))
+            .withColumn("modified", C.modified_label("modified"))
+            .select(*LEDGER_COLUMNS).distinct())
 
 
 def _ledger_parts(t: FleetTables, start, end, email_like: str):
@@ -232,7 +225,7 @@ def token_balance_by_user(t: FleetTables, start, end, email_like: str = "%") ->
     """Tokens bought versus tokens charged for sessions and reservations, per user."""
     sessions, reservations, credits = _ledger_parts(t, start, end, email_like)
     rows = REL.append_all(sessions, reservations, credits)
-    kind = F.col("usage_type")
+    kind = F.col("entry_type")
     zero = F.lit(0).cast("long")
     agg = rows.groupBy("fqdn", "username").agg(
         F.coalesce(-F.sum(F.when(kind == "Credit", F.col("tokens_charged"))), zero).alias("bought"),

@@ -64,8 +64,8 @@ def apply_settings(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage.  Only when it is unset
-    (local runs and tests) a fresh folder is created and set on the session.
+    It must name storage that all executors share.  Only a session that runs
+    in one process may do without: it gets a fresh temporary folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -74,6 +74,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = current.get() if current.isDefined() else None
     if not value:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         value = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", value)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

@@ -175,7 +175,7 @@ def reservation_state(spark: SparkSession, source: str, checkpoint: str, state_p
 def used_sessions_stream(spark: SparkSession, source: str, tables, scope: DataFrame, checkpoint: str, out: str,
                          lateness: str = LATENESS, files_per_trigger: int | None = None,
                          available_now: bool = True) -> DataFrame:
-    """The used-session part of the usage feed as an append-only, restartable stream.
+    """The used-session part of the activity feed as an append-only, restartable stream.
 
     Closes are read from the session log stream, rows landed twice within
     ``lateness`` are dropped, and the rows are enriched by stream-static joins
@@ -183,7 +183,7 @@ def used_sessions_stream(spark: SparkSession, source: str, tables, scope: DataFr
     than ``lateness`` are dropped by the watermark and need a batch rerun of
     their window.  Reservations stay batch-only: later log rows revise them.
     """
-    from fleetlens.plans import usage as U
+    from fleetlens.plans import activity as U
 
     events = read_log_stream(spark, source, "session_events", files_per_trigger)
     clean = events.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(events.columns)

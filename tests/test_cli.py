@@ -11,7 +11,7 @@ from fleetlens.__main__ import job_names
 
 def test_every_job_is_listed():
     names = job_names()
-    assert "fleet_usage_export" in names and "stream_used_sessions" in names and len(names) >= 59
+    assert "fleet_activity_export" in names and "stream_used_sessions" in names and len(names) >= 59
 
 
 def test_cli_writes_a_job_result(spark, sf0001, scratch):

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import export as E
-from fleetlens.plans import usage as U
+from fleetlens.plans import activity as U
 from fleetlens.sources.tables import load_tables
 from tests.builders import land, ts
 
@@ -27,7 +27,7 @@ def tables(spark, sf0001):
 
 @pytest.fixture(scope="module")
 def lines(tables):
-    return E.csv_lines(U.fleet_usage_export(tables, END)).cache()
+    return E.csv_lines(U.fleet_activity_export(tables, END)).cache()
 
 
 def _text(v):
@@ -39,7 +39,7 @@ def _text(v):
 
 
 def test_lines_parse_back_to_the_feed_values(tables):
-    feed = U.fleet_usage_export(tables, END)
+    feed = U.fleet_activity_export(tables, END)
     rows = feed.select(*U.FEED_COLUMNS, E.CSV.csv_line(U.FEED_COLUMNS).alias("line")).collect()
     assert rows
     for r in rows:

@@ -6,9 +6,9 @@ import pytest
 
 from fleetlens import jobs
 
-JOBS = ["fleet_usage_export", "session_report", "token_ledger", "peak_concurrent_sessions",
+JOBS = ["fleet_activity_export", "session_report", "token_ledger", "peak_concurrent_sessions",
         "device_utilization_daily", "overlapping_sessions_audit", "double_booked_reservations",
-        "unreserved_sessions", "orphan_references_audit", "monthly_usage_by_role", "user_last_activity_any"]
+        "unreserved_sessions", "orphan_references_audit", "monthly_activity_by_role", "user_last_activity_any"]
 
 
 @pytest.mark.parametrize("name", JOBS)

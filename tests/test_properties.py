@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import tokens as TK
-from fleetlens.plans import usage as U
+from fleetlens.plans import activity as U
 from fleetlens.sources.tables import load_tables
 from tests.builders import land
 from tests.compare import spark_rows
@@ -27,23 +27,23 @@ def _biggest_tenant(tables):
 
 def test_adjacent_windows_union_to_the_whole(spark, tables):
     fqdn = _biggest_tenant(tables)
-    whole = U.usage_export(tables, spark, fqdn, "Europe/Berlin", "2024-01-01", "2024-07-01")
-    parts = [U.usage_export(tables, spark, fqdn, "Europe/Berlin", a, b)
+    whole = U.activity_export(tables, spark, fqdn, "Europe/Berlin", "2024-01-01", "2024-07-01")
+    parts = [U.activity_export(tables, spark, fqdn, "Europe/Berlin", a, b)
              for a, b in (("2024-01-01", "2024-02-15"), ("2024-02-15", "2024-05-03"), ("2024-05-03", "2024-07-01"))]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     assert spark_rows(union) == spark_rows(whole)
 
 
 def test_fleet_feed_equals_each_listing_exported_alone(spark, tables):
-    fleet = U.fleet_usage_export(tables, "2024-07-01")
+    fleet = U.fleet_activity_export(tables, "2024-07-01")
     singles = None
     for r in U.active_tenants(tables.tenants).collect():
-        one = U.usage_export(tables, spark, r.fqdn, r.tz, r.last_sync or U.DEFAULT_FIRST_SYNC, "2024-07-01")
+        one = U.activity_export(tables, spark, r.fqdn, r.tz, r.last_sync or U.DEFAULT_FIRST_SYNC, "2024-07-01")
         singles = one if singles is None else singles.unionByName(one)
     assert spark_rows(fleet) == spark_rows(singles)
 
 
-def test_reserved_usage_is_the_true_overlap_for_disjoint_sessions(spark, tmp_path):
+def test_reserved_activity_is_the_true_overlap_for_disjoint_sessions(spark, tmp_path):
     rng = random.Random(21)
     day = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
     rows = {k: [] for k in ("session_events", "reservation_events", "fleet_users", "handsets", "accounts")}

@@ -13,7 +13,7 @@ import datetime as dt
 import pytest
 
 from fleetlens.plans import tokens as TK
-from fleetlens.plans import usage as U
+from fleetlens.plans import activity as U
 from tests.builders import land, ts
 
 DAY = "2024-03-05"
@@ -86,5 +86,5 @@ def test_feed_keeps_only_positive_idle_time(spark, tables):
     assert U.unused_reservations(tables, scope).count() == 0
     scope = U.tenant_scope(spark, "inside.example", "UTC", "2024-03-01", "2024-04-01")
     (row,) = U.unused_reservations(tables, scope).collect()
-    assert row.usage_type == "Unused" and row.location == "N/A" and row.duration_hours * 60 == pytest.approx(40)
+    assert row.entry_type == "Unused" and row.location == "N/A" and row.duration_hours * 60 == pytest.approx(40)
     assert row.group_name == "Testers" and row.organization == "Client Co"

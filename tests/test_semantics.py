@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from fleetlens.operators import dimensions as DIM
 from fleetlens.plans import reports as R
 from fleetlens.plans import tokens as TK
-from fleetlens.plans import usage as U
+from fleetlens.plans import activity as U
 from tests.builders import land, ts
 
 F_ = "t.example"
@@ -48,7 +49,7 @@ def _march(spark):
 def test_null_status_is_not_use_but_counts_monthly(spark, tables):
     used = _march(spark)(tables).collect()
     assert not [r for r in used if r.event_time == dt.datetime(2024, 3, 10, 8, 0)]
-    monthly = {(r.year, r.month): r["count"] for r in R.monthly_usage(tables, "2024-03-01", "2024-04-01").collect()}
+    monthly = {(r.year, r.month): r["count"] for r in R.monthly_activity(tables, "2024-03-01", "2024-04-01").collect()}
     assert monthly[(2024, 3)] == 4  # three of bob's closes and Ann's; the internal user is left out
 
 
@@ -69,8 +70,8 @@ def test_folded_user_gets_organisation_but_no_roles(spark, tables):
 
 
 def test_internal_sessions_merge_after_rounding(spark, tables):
-    ops = [r for r in U.usage_feed(tables, U.tenant_scope(spark, F_, "UTC", "2024-03-01", "2024-04-01")).collect()
-           if r.usage_type == "Internal"]
+    ops = [r for r in U.activity_feed(tables, U.tenant_scope(spark, F_, "UTC", "2024-03-01", "2024-04-01")).collect()
+           if r.entry_type == "Fleetops"]
     assert len(ops) == 1 and ops[0].event_time == dt.datetime(2024, 3, 12, 10, 0, 0)
 
 
@@ -82,7 +83,7 @@ def test_wrapped_role_lists_are_byte_ordered(tables):
 
 def test_credit_is_a_negative_charge(tables):
     ledger = TK.token_ledger(tables, "2024-01-01", "2025-01-01").collect()
-    (credit,) = [r for r in ledger if r.usage_type == "Credit"]
+    (credit,) = [r for r in ledger if r.entry_type == "Credit"]
     assert (credit.tokens_charged, credit.tokens_used, credit.tokens_wasted) == (-100, 0, -100)
     assert credit.modified == "" and credit.handset_id is None
 
@@ -107,3 +108,25 @@ def test_display_step_deletes_commas_and_formats_times(spark):
     (row,) = R.for_display(df).collect()
     assert (row.company_name, row.user_groups, row.start_time, row.modified) == \
         ("Client Co", "A, B", "2024-03-01 10:00:00.123", "Yes")
+
+
+def test_only_one_json_object_with_a_true_result_is_an_acceptance(spark):
+    from fleetlens.functions import columns as C
+    good = ['{"result":true}', ' \n{"id": 4, "result" : true} ', '{"result":true,"x":{"result":false}}']
+    # Replies that are no acceptance: other values, other places, and text that is not JSON.
+    bad = [None, "", "true", '{"result":"true"}', '{"result":false}', '{"result":null}', '{"x":{"result":true}}',
+           '[{"result":true}]', '{"result":true} trailing', "{'result':true}", '{"result":true', '{"result":true},{"a":1}',
+           "<html>{\"result\":true}</html>", '{"result":1}', 'true,"result":true']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "i int, body string")
+    rows = df.select("i", C.ack_result("body").alias("ok")).collect()
+    assert {r.i for r in rows if r.ok} == set(range(len(good)))
+    assert all(r.ok is not None for r in rows)
+
+
+def test_a_membership_stored_twice_gives_one_report_row(spark, tables):
+    links = tables.memberships
+    twice = copy.copy(tables)
+    twice._frames = {**tables._frames, "memberships": links.union(links)}
+    for report in (R.session_report, R.last_activity_report):
+        once = report(tables, "2024-01-01", "2025-01-01").collect()
+        assert sorted(map(str, report(twice, "2024-01-01", "2025-01-01").collect())) == sorted(map(str, once))

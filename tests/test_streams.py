@@ -67,7 +67,7 @@ def test_reservation_state_survives_restart(spark, sf0001, con, scratch):
 
 
 def test_used_sessions_stream_matches_batch_after_restart(spark, sf0001, scratch):
-    from fleetlens.plans import usage as U
+    from fleetlens.plans import activity as U
     t = load_tables(spark, sf0001)
     scope = U.fleet_scope(t, "2024-07-01")
     _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[:3])
@@ -77,5 +77,5 @@ def test_used_sessions_stream_matches_batch_after_restart(spark, sf0001, scratch
     got = ST.used_sessions_stream(spark, f"{scratch}/landing", t, scope, f"{scratch}/ckpt", f"{scratch}/out",
                                   files_per_trigger=2)
     # The stream drops rows landed twice; the batch feed merges them by its distinct.
-    want = U.usage_feed(t, scope).filter(F.col("usage_type") != "Unused")
+    want = U.activity_feed(t, scope).filter(F.col("entry_type") != "Unused")
     assert spark_rows(got.distinct()) == spark_rows(want)
