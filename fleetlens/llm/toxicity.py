@@ -105,14 +105,15 @@ class ToxicityModel:
                                   starts[last] + lengths[last] - marks[number] - 1, total))
         return count, pd.DataFrame(found, columns=["text", "start", "end", "score"])
 
-    def strength(self, texts: pa.Array) -> np.ndarray:
+    def strength(self, count: np.ndarray, found: pd.DataFrame) -> np.ndarray:
         """Evidence of each text: its passages' scores beyond what a clean text of its length reaches by chance."""
-        count, found = self.passages(texts)
-        beyond = found["score"].to_numpy(float) * self.decay - np.log(self.scale * count[found["text"].astype(int)] + 1)
-        return np.bincount(found["text"].astype(int), beyond, minlength=len(texts))
+        text = found["text"].to_numpy(np.int64)
+        beyond = found["score"].to_numpy(float) * self.decay - np.log(self.scale * count[text] + 1)
+        return np.bincount(text, beyond, minlength=len(count)).astype(float)
 
-    def probability(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.weight * np.log1p(self.strength(texts)) + self.bias, -30, 30)))
+    def probability(self, count: np.ndarray, found: pd.DataFrame) -> np.ndarray:
+        evidence = np.log1p(self.strength(count, found))
+        return 1 / (1 + np.exp(-np.clip(self.weight * evidence + self.bias, -30, 30)))
 
 
 def best_segments(places: np.ndarray, scores: np.ndarray, drift: float) -> list[tuple[int, int, float]]:
@@ -188,7 +189,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text", 4 << 20):
-                yield pa.RecordBatch.from_arrays([pa.array(model.strength(part.column("_text"))),
+                yield pa.RecordBatch.from_arrays([pa.array(model.strength(*model.passages(part.column("_text")))),
                                                   part.column("_toxic")], names=["strength", "toxic"])
 
     per_million = min(1_000_000, 1_000_000 * calibration_rows // (toxic + clean))
@@ -224,12 +225,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
         for batch in batches:
             for part in slices(batch, "_text", 4 << 20):
-                _, found = own.passages(part.column("_text"))
+                count, found = own.passages(part.column("_text"))
                 spans: list[list[dict]] = [[] for _ in range(part.num_rows)]
                 for text, start, end, value in found.itertuples(index=False):
                     spans[int(text)].append({"start": int(start), "end": int(end), "score": value})
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("_id"), pa.array(own.probability(part.column("_text"))),
+                    [part.column("_id"), pa.array(own.probability(count, found)),
                      pa.array(spans, pa.list_(span))], names=[id_col, "score", "passages"])
 
     return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
