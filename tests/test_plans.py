@@ -20,5 +20,6 @@ def test_plan_shape(spark, sf0001, name):
 
 def test_session_scan_is_pruned_and_filtered(spark, sf0001):
     plan = jobs.monthly_active_users(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(event_type), IsNotNull(duration_in_millis), EqualTo(event_type,HS_CLOSE)" in plan
+    pushed = plan[plan.index("PushedFilters: ["):]
+    assert "EqualTo(event_type,HS_CLOSE)" in pushed and "IsNotNull(status)" in pushed
     assert "event_data" not in plan and "cradle_id" not in plan
