@@ -152,12 +152,14 @@ def _decay(shares: np.ndarray, scores: np.ndarray, drift: float) -> float:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", prior: float = 50.0, surely: float = 3.0, drift: float = -0.25,
+                 label_col: str = "toxic", prior: float = 50.0, surely: float = 3.0, least_odds: float = 2.0, drift: float = -0.25,
                  most_features: int = 50_000, calibration_rows: int = 20_000) -> ToxicityModel:
     """Learn from all documents with a label of 0 or 1 (others, and null labels, are left out).
 
     ``prior``: texts' worth of corpus-wide frequencies added to either class;
-    ``surely``: standard errors by which log-odds must exceed zero.  The model
+    ``surely``: standard errors by which log-odds must exceed zero;
+    ``least_odds``: the smallest log-odds that count, which keeps out common
+    words that lean slightly to one class.  The model
     keeps the ``most_features`` clearest features.  The last step, from
     evidence to probability, is fitted on at most ``calibration_rows`` labelled
     rows, chosen by a hash of the id.
@@ -175,7 +177,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     yes, no = F.col("toxic") + share * prior, F.col("clean") + share * prior
     odds = F.log(yes / (toxic + prior - yes + 1)) - F.log(no / (clean + prior - no + 1))
     scored = (_counts(labelled).withColumn("odds", odds).withColumn("error", F.sqrt(1 / yes + 1 / no))
-              .where((F.col("odds") > surely * F.col("error")) & (F.col("toxic") > 1)))
+              .where((F.col("odds") > F.greatest(F.lit(least_odds), surely * F.col("error")))
+                     & (F.col("toxic") > 1)))
     top = (scored.orderBy((F.col("odds") / F.col("error")).desc(), "feature").limit(most_features)
            .select("feature", "odds", "clean").toPandas())
     order = np.argsort(top["feature"].to_numpy(np.int64).view(np.uint64))
@@ -183,7 +186,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     scores = top["odds"].to_numpy(float)[order]
     # Clean texts hold a word at least this often per word, taking a text to have a hundred words.
     shares = top["clean"].to_numpy(float)[order] / clean / 100 + 1e-9
-    decay = _decay(shares / max(1.0, 2 * shares.sum()), scores, drift)
+    shares = shares / max(1.0, 2 * shares.sum())
+    drift = min(drift, -2 * float((shares * scores).sum()))  # clean text must lose on average
+    decay = _decay(shares, scores, drift)
     model = ToxicityModel(features, scores, drift, decay, float(shares.sum()), 1.0, 0.0)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
