@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from fleetlens.session import materialize
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has one link, to a node ``b`` that has none to a smaller one."""
+    ends = edges.select("a", F.lit(1).alias("down")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("a").agg(F.sum("down").alias("down"), F.count("*").alias("n")).where("down > 0 and n > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: columns ``id`` and ``root``.
 
@@ -17,8 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         # Larger neighbours are linked to the smallest one.
@@ -29,8 +34,4 @@ def components(links: DataFrame) -> DataFrame:
         edges = materialize(large.join(small, "a").select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
             .alias("x")).select("x.*").where("a <> b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.countDistinct("a")).first()
-        if now == before and now[0] == now[2]:
-            roots = edges.select("b").distinct()
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(roots.select("b", "b"))
-        before = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
