@@ -40,6 +40,12 @@ def date_lit(value) -> Column:
     return F.lit(str(value)).cast("date")
 
 
+def row_hash(columns):
+    """A short key of a whole row: equal rows have equal keys, and NULL differs from empty text."""
+    text = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.sha2(text, 256)
+
+
 def fold(c) -> Column:
     """Case-fold a name for case-insensitive matching."""
     return F.lower(col(c))

@@ -5,9 +5,9 @@ adaptive execution), loads the tables it needs from ``root``
 (``<root>/<table>.parquet``) with their documented schemas and returns a lazy
 DataFrame.  Jobs that write
 files (chunks, manifests, cursor versions, streaming state) put them in a new
-folder under the session's ``spark.checkpoint.dir``.  Parameters are the
-standard ones of each report; the functions in ``fleetlens.plans`` take them
-as arguments.
+folder under the session's ``spark.checkpoint.dir``.  Reports and exports take
+their dates and user pattern as optional arguments; the functions in
+``fleetlens.plans`` take every parameter.
 """
 
 from __future__ import annotations
@@ -47,9 +47,9 @@ def _t(spark: SparkSession, root: str):
 
 # Activity feed -----------------------------------------------------------------
 
-def fleet_activity_export(spark: SparkSession, root: str) -> DataFrame:
+def fleet_activity_export(spark: SparkSession, root: str, end: _dt.date = EXPORT_END) -> DataFrame:
     """The 19-column activity feed of every active tenant from its cursor to the export end."""
-    return U.fleet_activity_export(_t(spark, root), EXPORT_END)
+    return U.fleet_activity_export(_t(spark, root), end)
 
 
 def _fleet_scope(t):
@@ -76,28 +76,32 @@ def sync_windows(spark: SparkSession, root: str) -> DataFrame:
 
 # Reports --------------------------------------------------------------------
 
-def session_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.session_report(_t(spark, root), REPORT_START, REPORT_END)
+def session_report(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                   end: _dt.date = REPORT_END, email_like: str = "%") -> DataFrame:
+    return R.session_report(_t(spark, root), start, end, email_like)
 
 
 def viewer_gated_report(spark: SparkSession, root: str) -> DataFrame:
     return R.viewer_gated_report(_t(spark, root), ("ACTIVITY_REPORT",), REPORT_START, REPORT_END)
 
 
-def last_activity_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.last_activity_report(_t(spark, root), REPORT_START, REPORT_END)
+def last_activity_report(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                         end: _dt.date = REPORT_END, email_like: str = "%") -> DataFrame:
+    return R.last_activity_report(_t(spark, root), start, end, email_like)
 
 
 def inactive_users(spark: SparkSession, root: str) -> DataFrame:
     return R.inactive_users(_t(spark, root), REFERENCE_NOW, 30)
 
 
-def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return R.monthly_activity(_t(spark, root), REPORT_START, REPORT_END)
+def monthly_activity(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                     end: _dt.date = REPORT_END) -> DataFrame:
+    return R.monthly_activity(_t(spark, root), start, end)
 
 
-def monthly_activity_by_role(spark: SparkSession, root: str) -> DataFrame:
-    return R.monthly_activity_by_role(_t(spark, root), REPORT_START, REPORT_END)
+def monthly_activity_by_role(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                             end: _dt.date = REPORT_END) -> DataFrame:
+    return R.monthly_activity_by_role(_t(spark, root), start, end)
 
 
 # Dimensions -----------------------------------------------------------------
@@ -124,32 +128,39 @@ def user_directory(spark: SparkSession, root: str) -> DataFrame:
 
 # Token ledger ---------------------------------------------------------------
 
-def token_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return TK.token_sessions(_t(spark, root), REPORT_START, LEDGER_END)
+def token_sessions(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                   end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
+    return TK.token_sessions(_t(spark, root), start, end, email_like)
 
 
-def token_reservations(spark: SparkSession, root: str) -> DataFrame:
-    return TK.token_reservations(_t(spark, root), REPORT_START, LEDGER_END)
+def token_reservations(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                       end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
+    return TK.token_reservations(_t(spark, root), start, end, email_like)
 
 
-def token_credits(spark: SparkSession, root: str) -> DataFrame:
-    return TK.token_credits(_t(spark, root), REPORT_START, LEDGER_END)
+def token_credits(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                  end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
+    return TK.token_credits(_t(spark, root), start, end, email_like)
 
 
-def token_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return TK.token_ledger(_t(spark, root), REPORT_START, LEDGER_END)
+def token_ledger(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                 end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
+    return TK.token_ledger(_t(spark, root), start, end, email_like)
 
 
-def token_balance_by_user(spark: SparkSession, root: str) -> DataFrame:
-    return TK.token_balance_by_user(_t(spark, root), REPORT_START, LEDGER_END)
+def token_balance_by_user(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                          end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
+    return TK.token_balance_by_user(_t(spark, root), start, end, email_like)
 
 
-def wasted_tokens_by_company_month(spark: SparkSession, root: str) -> DataFrame:
-    return TK.wasted_tokens_by_company_month(_t(spark, root), REPORT_START, LEDGER_END)
+def wasted_tokens_by_company_month(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                                   end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
+    return TK.wasted_tokens_by_company_month(_t(spark, root), start, end, email_like)
 
 
-def reservation_no_shows(spark: SparkSession, root: str) -> DataFrame:
-    return TK.reservation_no_shows(_t(spark, root), REPORT_START, LEDGER_END)
+def reservation_no_shows(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                         end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
+    return TK.reservation_no_shows(_t(spark, root), start, end, email_like)
 
 
 # Session analytics ----------------------------------------------------------
@@ -250,8 +261,8 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Export ---------------------------------------------------------------------
 
-def export_csv_lines(spark: SparkSession, root: str) -> DataFrame:
-    return E.export_csv_lines(_t(spark, root), EXPORT_END)
+def export_csv_lines(spark: SparkSession, root: str, end: _dt.date = EXPORT_END) -> DataFrame:
+    return E.export_csv_lines(_t(spark, root), end)
 
 
 def chunk_by_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -274,10 +285,10 @@ def chunk_manifest(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "chunk-manifest")
     lines = E.export_csv_lines(_t(spark, root), EXPORT_END)
     chunked = E.chunk_by_bytes(lines, E.HOSTED_MAX_BYTES)
-    chunked.write.mode("overwrite").parquet(f"{out}/assigned")
+    chunked.write.parquet(f"{out}/assigned")
     chunked = spark.read.parquet(f"{out}/assigned")
     E.write_chunks(chunked, f"{out}/chunks")
-    E.chunk_manifest(chunked).write.mode("overwrite").parquet(f"{out}/manifest")
+    E.chunk_manifest(chunked).write.parquet(f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
 
 
@@ -290,15 +301,19 @@ def advance_cursors(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     out = work_dir(spark, "cursors")
     result = E.advance_cursors(t.tenants, t.upload_receipts, CURSOR_RUN_DATE)
-    result.write.mode("overwrite").parquet(f"{out}/result")
+    result.write.parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
     E.write_cursor_version(result.select("fqdn", F.col("new_sync").alias("last_sync")), out,
                            CURSOR_RUN_DATE.isoformat())
     return result
 
 
-def incremental_export_run(spark: SparkSession, root: str) -> DataFrame:
-    return E.incremental_export_run(_t(spark, root), EXPORT_END, work_dir(spark, "export"))
+def incremental_export_run(spark: SparkSession, root: str, end: _dt.date = EXPORT_END,
+                           state: str | None = None) -> DataFrame:
+    """Export up to ``end``; with the folder ``state``, from the cursors that the last run before ``end`` left there."""
+    t = _t(spark, root)
+    state = state or work_dir(spark, "export")
+    return E.incremental_export_run(t, end, state, cursors=E.saved_cursors(spark, state, before=end))
 
 
 def export_backfill_replay(spark: SparkSession, root: str) -> DataFrame:

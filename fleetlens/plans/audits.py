@@ -37,7 +37,7 @@ def duplicate_rows_audit(t: FleetTables) -> DataFrame:
     parts = []
     for name in AUDITED_LOGS:
         df = t.get(name)
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_row = df.groupBy("fqdn", C.row_hash(df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(per_row.groupBy("fqdn").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "fqdn", "rows", "distinct_rows",
                              (F.col("rows") - F.col("distinct_rows")).alias("repeated")))

@@ -9,13 +9,14 @@ again.  Delivery is therefore at least once.
 
 Chunk assignment is deterministic (a function of the rows, never of task
 order), so a task re-run after an executor loss puts every row in the same
-chunk.  Every write replaces the output of an earlier attempt of the same
-run, so a rerun never duplicates a chunk.
+chunk.  Every attempt of a run writes to a folder of its own, so a rerun never
+mixes its chunks with those of an attempt that failed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -115,8 +116,7 @@ def write_chunks(chunked: DataFrame, path: str, header: str = HEADER) -> None:
 
     Each chunk is routed to one task, where its header sorts ahead of its
     lines; the text writer then emits the exact bytes counted by the
-    manifest.  Replaces everything under ``path``, so a rerun never leaves a
-    chunk of an earlier attempt behind.
+    manifest.  ``path`` must not exist yet.
     """
     body = chunked.select(F.col("fqdn").alias("tenant"), "chunk",
                           F.expr("substring(line, 1, length(line) - 1)").alias("value"),
@@ -125,7 +125,7 @@ def write_chunks(chunked: DataFrame, path: str, header: str = HEADER) -> None:
         .select("tenant", "chunk", F.lit(header[:-1]).alias("value"), F.lit(0).alias("_o"))
     (body.unionByName(heads).repartition("tenant", "chunk")
      .sortWithinPartitions("tenant", "chunk", "_o").drop("_o")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("lineSep", "\n")
+     .write.option("lineSep", "\n")
      .partitionBy("tenant", "chunk").text(path))
 
 
@@ -166,42 +166,60 @@ def advance_cursors(tenants: DataFrame, receipts: DataFrame, run_date) -> DataFr
 
 
 def write_cursor_version(cursors: DataFrame, state_dir: str, version) -> str:
-    """Write a new version of the cursor table ``(fqdn, last_sync)``; earlier versions stay."""
-    path = f"{state_dir.rstrip('/')}/cursors/version={version}"
-    cursors.select("fqdn", "last_sync").write.mode("overwrite").parquet(path)
+    """Write a new version of the cursor table ``(fqdn, last_sync)``; earlier versions and attempts stay."""
+    path = f"{state_dir.rstrip('/')}/cursors/version={version}/{_attempt()}"
+    cursors.select("fqdn", "last_sync").write.parquet(path)
     return path
 
 
+def _attempt() -> str:
+    """A new folder name that sorts behind all earlier ones."""
+    return f"attempt={time.time_ns():020d}"
+
+
+def saved_cursors(spark: SparkSession, state_dir: str, before=None) -> DataFrame | None:
+    """The newest complete cursor version (of a run dated earlier than ``before``), or None if there is none."""
+    base = f"{state_dir.rstrip('/')}/cursors"
+    for version in reversed(fs.child_names(spark, base)):
+        if version.startswith("version=") and (before is None or version < f"version={_iso(before)}"):
+            for attempt in reversed(fs.child_names(spark, f"{base}/{version}")):
+                if fs.committed(spark, path := f"{base}/{version}/{attempt}"):
+                    return spark.read.parquet(path)
+    return None
+
+
 def incremental_export_run(t: FleetTables, end, out_dir: str, max_bytes: int = HOSTED_MAX_BYTES,
                            cursors: DataFrame | None = None) -> DataFrame:
     """One daily run: windows from cursors, feed, chunk files with headers, manifest, cursor advance.
 
     ``cursors`` ``(fqdn, last_sync)`` defaults to the registry's own
-    ``last_sync``.  Files go to ``out_dir/run=<end>/chunks``, the manifest to
-    ``out_dir/run=<end>/manifest`` and the advanced cursors to a new version
-    under ``out_dir/cursors``; each replaces an earlier attempt of the same
-    run.  Returns one row per exported tenant: rows, chunks, old and new
-    cursor.
+    ``last_sync``, which also serves tenants that ``cursors`` lacks.  Chunk
+    files go to ``out_dir/run=<end>/attempt=<time>/chunks``, the manifest
+    beside them and the advanced cursors to a new version under
+    ``out_dir/cursors``, where :func:`saved_cursors` finds them for the next
+    run.  Returns one row per exported tenant: rows, chunks, old and new cursor.
     """
     spark = t.session_events.sparkSession
     end_date = C.date_lit(end)
     active = U.active_tenants(t.tenants)
     if cursors is not None:
-        active = active.drop("last_sync").join(cursors.select("fqdn", "last_sync"), "fqdn", "left")
+        saved = cursors.select("fqdn", F.col("last_sync").alias("_saved"))
+        active = active.join(saved, "fqdn", "left").withColumn(
+            "last_sync", F.coalesce("_saved", "last_sync")).drop("_saved").distinct()
     # Each registry listing is exported on its own, as in the feed; a tenant's rows are then added up.
     listings = active.select("fqdn", "tz", F.xxhash64("fqdn", "ip", "tz", "last_sync").alias("_listing"),
                              F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC)).alias("window_start"),
                              end_date.alias("window_end")).filter(F.col("window_start") < F.col("window_end"))
     windows = listings.groupBy("fqdn").agg(F.min("window_start").alias("window_start"))
-    run = f"{out_dir.rstrip('/')}/run={_iso(end)}"
+    run = f"{out_dir.rstrip('/')}/run={_iso(end)}/{_attempt()}"
     feed = U.activity_feed(t, U.windows_to_scope(listings))
     chunked = chunk_by_bytes(csv_lines(feed), max_bytes)
     chunk_path = f"{run}/chunks"
-    chunked.write.mode("overwrite").parquet(f"{run}/assigned")
+    chunked.write.parquet(f"{run}/assigned")
     chunked = spark.read.parquet(f"{run}/assigned")
     write_chunks(chunked, chunk_path)
     manifest = chunk_manifest(chunked)
-    manifest.write.mode("overwrite").parquet(f"{run}/manifest")
+    manifest.write.parquet(f"{run}/manifest")
     manifest = spark.read.parquet(f"{run}/manifest")
     per_tenant = manifest.groupBy("fqdn").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("chunks"))
     summary = windows.join(per_tenant, "fqdn", "left").select(
@@ -212,7 +230,7 @@ def incremental_export_run(t: FleetTables, end, out_dir: str, max_bytes: int = H
     result = summary.join(ok.select("fqdn", "ok"), "fqdn", "left").select(
         "fqdn", "rows", "chunks", "old_sync",
         F.when(F.col("ok"), end_date).otherwise(F.col("old_sync")).alias("new_sync"))
-    result.write.mode("overwrite").parquet(f"{run}/result")
+    result.write.parquet(f"{run}/result")
     result = spark.read.parquet(f"{run}/result")
     base = active.select("fqdn", "last_sync").groupBy("fqdn").agg(F.min("last_sync").alias("last_sync"))
     advanced = base.join(result.select("fqdn", "new_sync"), "fqdn", "left") \
@@ -369,7 +387,7 @@ def relay_statistics(spark: SparkSession, csv_path: str, now, out_dir: str, ts_c
         return rows
     CSV.write_csv(rows, f"{out_dir.rstrip('/')}/data", max_records_per_file)
     written = CSV.read_csv(spark, f"{out_dir.rstrip('/')}/data")
-    written.groupBy().agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+    written.groupBy().agg(F.count(F.lit(1)).alias("rows")).write.parquet(
         f"{out_dir.rstrip('/')}/count")
     return written
 
@@ -411,7 +429,7 @@ def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,
     off = IV.bucketed_running_sum(pos, ["fqdn"], "_lb", [F.col("line")], "line_bytes", "_end")
     rows = off.select("fqdn", "line", "line_bytes", "_pos", "_end",
                       (F.col("_end") - F.col("line_bytes")).alias("_start"))
-    rows.write.mode("overwrite").parquet(f"{work}/rows")
+    rows.write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
 
     # next(i): count of lines whose end offset is <= start(i) + max_bytes, at least i + 1.
@@ -429,12 +447,12 @@ def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,
     jump = nxt.join(totals.select("fqdn", "_n"), "fqdn").filter(F.col("_jump") < F.col("_n")).drop("_n")  # later starts only
     starts = rows.filter(F.col("_pos") == 0).select("fqdn", "_pos")
     for k in range(rounds):
-        jump.write.mode("overwrite").parquet(f"{work}/jump{k}")
+        jump.write.parquet(f"{work}/jump{k}")
         jump = spark.read.parquet(f"{work}/jump{k}")
         reached = starts.join(jump, ["fqdn", "_pos"], "inner").select("fqdn", F.col("_jump").alias("_pos"))
         starts = starts.unionByName(reached).join(totals.select("fqdn", "_n"), "fqdn") \
             .filter(F.col("_pos") < F.col("_n")).select("fqdn", "_pos").distinct()
-        starts.write.mode("overwrite").parquet(f"{work}/starts{k}")
+        starts.write.parquet(f"{work}/starts{k}")
         starts = spark.read.parquet(f"{work}/starts{k}")
         if k + 1 < rounds:
             second = jump.select(F.col("fqdn").alias("_f"), F.col("_pos").alias("_mid"),

@@ -7,6 +7,9 @@ and devices by *name*; ``memberships`` links by *id*.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -84,6 +87,15 @@ def check_schema(name: str, found: T.StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, name: str, found: DataFrame) -> None:
+    """Check every file of a table that is a folder of several, from the footers; a missing column would read as NULL."""
+    files = [unquote(file) for file in found.inputFiles()]
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            for schema in pool.map(lambda file: spark.read.option("basePath", path).parquet(file).schema, files):
+                check_schema(name, schema)
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = False) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its documented schema.
 
@@ -96,6 +108,7 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = False) -
     if check:
         found = spark.read.parquet(path)
         check_schema(name, found.schema)
+        check_files(spark, path, name, found)
         cols = []
         for field in SCHEMAS[name].fields:
             col = found[field.name]

@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
 from fleetlens.plans import reservations as RS
 from fleetlens.session import materialize
@@ -43,6 +44,12 @@ def read_log_stream(spark: SparkSession, path: str, table: str, files_per_trigge
     return reader.parquet(fs.as_stream_path(spark, path))
 
 
+def _without_repeats(events: DataFrame, lateness: str) -> DataFrame:
+    """Drop rows landed twice within ``lateness``; the state keeps a hash of each row, not the row."""
+    return (events.withWatermark("event_time", lateness).withColumn("_row", C.row_hash(events.columns))
+            .dropDuplicatesWithinWatermark(["_row"]).drop("_row"))
+
+
 def _run(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -74,6 +81,7 @@ class UpsertTable:
         return self.spark.read.parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
+        rows = materialize(rows)  # used several times below; a micro-batch is computed once
         current = self.read()
         merged = rows
         if current is not None:
@@ -81,7 +89,7 @@ class UpsertTable:
             kept = current.join(touched, self.partition_by, "left_semi") \
                 .join(rows.select(*self.keys), self.keys, "left_anti")
             merged = kept.unionByName(rows.select(*kept.columns))
-        merged = materialize(merged)
+            merged = materialize(merged)  # read before its partitions are replaced
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by).parquet(self.path))
 
@@ -156,7 +164,7 @@ def dedup_session_events(spark: SparkSession, source: str, checkpoint: str, out:
     twice.
     """
     events = read_log_stream(spark, source, "session_events", files_per_trigger)
-    clean = events.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(events.columns)
+    clean = _without_repeats(events, lateness)
     _run(clean.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
          .option("path", out), available_now)
     return spark.read.schema(SCHEMAS["session_events"]).parquet(out)
@@ -186,7 +194,7 @@ def used_sessions_stream(spark: SparkSession, source: str, tables, scope: DataFr
     from fleetlens.plans import activity as U
 
     events = read_log_stream(spark, source, "session_events", files_per_trigger)
-    clean = events.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(events.columns)
+    clean = _without_repeats(events, lateness)
     scope = U.with_listing(scope)
     rows = U.used_rows(clean, scope)
     feed = U.feed_select(U.enrich(rows, tables))

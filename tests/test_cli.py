@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
 
-from fleetlens.__main__ import job_names
+
+import pytest
+
+from fleetlens.__main__ import in_order, job_names, main
 
 
 def test_every_job_is_listed():
@@ -18,7 +22,15 @@ def test_cli_writes_a_job_result(spark, sf0001, scratch):
     out = os.path.join(scratch, "mau")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = dict(os.environ, PYTHONPATH=root)
-    subprocess.run([sys.executable, "-m", "fleetlens", "monthly_active_users", sf0001, out],
+    subprocess.run([sys.executable, "-m", "fleetlens", "token_credits", sf0001, out, "--start", "2024-02-01", "--end", "2024-03-01"],
                    check=True, env=env, cwd=scratch, timeout=600, capture_output=True)
     got = spark.read.parquet(out)
-    assert got.columns == ["fqdn", "year", "month", "active_users"] and got.count() > 0
+    first, last = got.selectExpr("min(start_time)", "max(start_time)").first()
+    assert dt.datetime(2024, 2, 1) <= first <= last < dt.datetime(2024, 3, 1)
+
+
+def test_reports_are_sorted_and_unknown_options_refused(spark):
+    rows = spark.createDataFrame([("b", 1), ("a", None), ("a", 1), ("a", 2)], "fqdn string, at int")
+    assert [tuple(r) for r in in_order(rows, ("fqdn", "-at")).collect()] == [("a", 2), ("a", 1), ("a", None), ("b", 1)]
+    with pytest.raises(SystemExit):
+        main(["active_tenants", "tables", "out", "--start", "2024-01-01"])

@@ -10,6 +10,7 @@ import math
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlens.plans import export as E
@@ -171,16 +172,30 @@ def test_incremental_run_advances_only_accepted_tenants_and_reruns_cleanly(spark
     assert first["c.example"].new_sync == dt.date(2024, 3, 5)
     assert first["a.example"].rows == 3 and first["a.example"].chunks == 1
     def chunk_files():
-        return sorted(os.path.dirname(p) for p in glob.glob(f"{scratch}/out/run=2024-03-05/chunks/*/*/*.txt"))
-    files = chunk_files()
+        """The chunks of each attempt, oldest attempt first."""
+        return [sorted(os.path.dirname(p)[len(attempt):] for p in glob.glob(f"{attempt}/chunks/*/*/*.txt"))
+                for attempt in sorted(glob.glob(f"{scratch}/out/run=2024-03-05/attempt=*"))]
+    files, = chunk_files()
     again = {r.fqdn: r for r in E.incremental_export_run(t, dt.date(2024, 3, 5), f"{scratch}/out").collect()}
     assert again == first
-    assert chunk_files() == files and len(files) == 2
-    cursors = {r.fqdn: r.last_sync for r in spark.read.parquet(f"{scratch}/out/cursors/version=2024-03-05").collect()}
+    assert chunk_files() == [files, files] and len(files) == 2
+    cursors = {r.fqdn: r.last_sync for r in E.saved_cursors(spark, f"{scratch}/out").collect()}
     assert cursors == {"a.example": dt.date(2024, 3, 5), "b.example": dt.date(2024, 3, 1),
                        "c.example": dt.date(2024, 3, 5)}
 
 
+def test_next_run_starts_from_saved_cursors(spark, scratch):
+    receipts = [("a.example", dt.date(2024, 3, 5), 0, '{"result":true}', ts("2024-03-05 01:00"))]
+    t, out = _export_tables(spark, f"{scratch}/tables", receipts), f"{scratch}/out"
+    assert E.saved_cursors(spark, out) is None
+    E.incremental_export_run(t, dt.date(2024, 3, 5), out)
+    assert E.saved_cursors(spark, out, before=dt.date(2024, 3, 5)) is None  # a rerun does not start from its own end
+    cursors = E.saved_cursors(spark, out, before=dt.date(2024, 3, 6))
+    second = {r.fqdn: r for r in E.incremental_export_run(t, dt.date(2024, 3, 6), out, cursors=cursors).collect()}
+    assert second["a.example"].old_sync == dt.date(2024, 3, 5)
+    assert second["b.example"].old_sync == dt.date(2024, 3, 1)  # not accepted, so sent again
+
+
 def test_backfill_replay_resumes_where_it_stopped(spark, sf0001, scratch):
     t = load_tables(spark, sf0001)
     whole = sorted(tuple(r) for r in E.export_backfill_replay(t, "2024-01-02", "2024-06-30",
@@ -202,11 +217,14 @@ def test_backfill_replay_resumes_where_it_stopped(spark, sf0001, scratch):
         assert cursor == last.get(fqdn, starts[fqdn] or U.DEFAULT_FIRST_SYNC)
 
 
-def test_rewriting_chunks_leaves_no_chunk_of_an_earlier_attempt(spark, lines, scratch):
+def test_chunks_never_mix_with_those_of_an_earlier_attempt(spark, lines, scratch):
     path = f"{scratch}/chunks"
     E.write_chunks(E.chunk_by_bytes(lines, 3_000), path)
     many = glob.glob(f"{path}/tenant=*/chunk=*")
-    E.write_chunks(E.chunk_by_bytes(lines, E.HOSTED_MAX_BYTES), path)
-    few = glob.glob(f"{path}/tenant=*/chunk=*")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        E.write_chunks(E.chunk_by_bytes(lines, E.HOSTED_MAX_BYTES), path)
+    assert glob.glob(f"{path}/tenant=*/chunk=*") == many
+    E.write_chunks(E.chunk_by_bytes(lines, E.HOSTED_MAX_BYTES), f"{path}-2")
+    few = glob.glob(f"{path}-2/tenant=*/chunk=*")
     assert len(few) < len(many)
     assert all(p.endswith("chunk=0") for p in few)
