@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.frames import sized
 from fleetlens.llm.words import range_hashes, slices, text_bytes
+from fleetlens.session import materialize
 
 # Word beginnings of so many bytes carry log-odds too, which catches inflected and compound forms.
 STEMS = (4, 5, 6)
@@ -73,6 +74,22 @@ def _counts(labelled: DataFrame) -> DataFrame:
             .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
+def _surprise(toxic_texts: int, clean_texts: int) -> F.Column:
+    """How far a feature's counts are from an even spread over all texts, in standard errors.
+
+    This is the square root of twice the log-likelihood ratio.  Unlike an error
+    of the log-odds it stays right for counts of zero: the more toxic texts hold
+    a feature that no clean text holds, the surer it is.
+    """
+    held = F.col("toxic") + F.col("clean")
+    total = toxic_texts + clean_texts
+    terms = F.lit(0.0)
+    for own, texts in (("toxic", toxic_texts), ("clean", clean_texts)):
+        for seen, expected in ((F.col(own), held * texts / total), (texts - F.col(own), (total - held) * texts / total)):
+            terms += F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    return F.sqrt(F.greatest(2 * terms, F.lit(0.0)))
+
+
 @dataclass
 class ToxicityModel:
     """Word scores and the calibration of whole texts."""
@@ -157,7 +174,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn from all documents with a label of 0 or 1 (others, and null labels, are left out).
 
     ``prior``: texts' worth of corpus-wide frequencies added to either class;
-    ``surely``: standard errors by which log-odds must exceed zero;
+    ``surely``: standard errors by which a feature's counts must differ from
+    chance at least, and more if many features are tested;
     ``least_odds``: the smallest log-odds that count, which keeps out common
     words that lean slightly to one class.  The model
     keeps the ``most_features`` clearest features.  The last step, from
@@ -174,18 +192,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not toxic or not clean:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), drift, 1.0, 1.0, 0.0, -30.0 if clean else 0.0)
     share = (F.col("toxic") + F.col("clean") + 0.5) / (toxic + clean + 1)
-    yes, no = F.col("toxic") + share * prior, F.col("clean") + share * prior
+    # Half a text more on either side: a class that lacks a word so far may still hold it in one of its next texts.
+    yes, no = F.col("toxic") + share * prior + 0.5, F.col("clean") + share * prior + 0.5
     odds = F.log(yes / (toxic + prior - yes + 1)) - F.log(no / (clean + prior - no + 1))
-    scored = (_counts(labelled).withColumn("odds", odds).withColumn("error", F.sqrt(1 / yes + 1 / no))
-              .where((F.col("odds") > F.greatest(F.lit(least_odds), surely * F.col("error")))
-                     & (F.col("toxic") > 1)))
-    top = (scored.orderBy((F.col("odds") / F.col("error")).desc(), "feature").limit(most_features)
+    counts = materialize(_counts(labelled).where("toxic + clean > 1"))
+    # Of so many features, fewer than one is expected to go beyond the second limit by chance.
+    surely = max(surely, math.sqrt(2 * math.log(max(counts.count(), 1))))
+    scored = (counts.withColumn("odds", odds).withColumn("surprise", _surprise(toxic, clean))
+              .where((F.col("odds") > least_odds) & (F.col("surprise") > surely) & (F.col("toxic") > 1)))
+    top = (scored.orderBy(F.col("surprise").desc(), "feature").limit(most_features)
            .select("feature", "odds", "clean").toPandas())
     order = np.argsort(top["feature"].to_numpy(np.int64).view(np.uint64))
     features = top["feature"].to_numpy(np.int64).view(np.uint64)[order]
     scores = top["odds"].to_numpy(float)[order]
     # Clean texts hold a word at least this often per word, taking a text to have a hundred words.
-    shares = top["clean"].to_numpy(float)[order] / clean / 100 + 1e-9
+    shares = (top["clean"].to_numpy(float)[order] + 0.5) / clean / 100
     shares = shares / max(1.0, 2 * shares.sum())
     drift = min(drift, -2 * float((shares * scores).sum()))  # clean text must lose on average
     decay = _decay(shares, scores, drift)
