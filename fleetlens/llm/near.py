@@ -24,9 +24,14 @@ from fleetlens.llm.frames import sized, without_ids
 from fleetlens.llm.words import GOLDEN, mixed, range_hashes, sequence_hashes, slices, words
 from fleetlens.session import materialize
 
-# Texts that share a sketch are all compared with each other up to this number, and beyond it in rounds.
+# Texts that share a sketch are all compared with each other up to this number.  Beyond it they are compared with one of
+# them first, and then with all that have a rare run in common.
 FEW = 8
 
+# Groups of runs whose frequency is counted, and texts with one rare run that a task compares with others.
+RARITIES = 1 << 18
+PART_ROWS = 2_000
+
 
 def labelled_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words, made distinct by their number of occurrence; a shorter text is one run."""
@@ -138,6 +143,76 @@ def _candidates(buckets: DataFrame, least: float) -> DataFrame:
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def _rare_runs(texts: DataFrame, size: int, least: float) -> DataFrame:
+    """The rarest runs of each text (columns id, text, root), with their place in the order of all its runs by rarity.
+
+    Any order common to all texts serves: two texts that have the share
+    ``least`` in common also have one of these runs in common.  Rarity is
+    counted for groups of runs, so that the counts have a bounded size.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(RARITIES, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for own in _by_text(part.column("text")):
+                    seen += np.bincount((labelled_runs(own, size) % RARITIES).astype(np.int64), minlength=RARITIES)
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["at", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    rarity = np.zeros(RARITIES, np.int64)
+    rarity[counted["at"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                kept, lengths = [], []
+                for own in _by_text(part.column("text")):
+                    runs = labelled_runs(own, size)
+                    order = np.lexsort((runs, shared.value[(runs % RARITIES).astype(np.int64)]))
+                    kept.append(runs[order[:int(len(runs) * (1 - least) + 1e-6) + 1]])
+                    lengths.append(len(runs))
+                sizes = [len(x) for x in kept]
+                rows = np.repeat(np.arange(len(kept)), sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(kept).view(np.int64)), part.column("id").take(pa.array(rows)),
+                     part.column("root").take(pa.array(rows)), pa.array(np.array(lengths, np.int64)[rows]),
+                     pa.array(np.concatenate([np.arange(n) for n in sizes]))], names=["key", "id", "root", "runs", "place"])
+
+    return texts.select("id", "root", "text").mapInArrow(rarest, "key long, id long, root long, runs long, place long")
+
+
+def _all_candidates(among: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
+    """All pairs of texts of different classes (columns id, root) that may reach the share ``least``.
+
+    If the first run that two texts have in common is the i-th of one and the
+    j-th of the other, by rarity, they have no more in common than follows it in
+    either.  In the shorter text it must therefore stand particularly early.
+    """
+    rare = _rare_runs(texts.join(sized(among), "id").dropDuplicates(["id"]), size, least)
+    enough = least / (1 + least)
+    early = F.col("runs") - F.col("place") >= 2 * enough * F.col("runs") - 1e-6
+    rare = materialize(rare.withColumn("early", early))
+    keys = rare.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                   F.max("early").alias("any")).where("low < high and any")
+    rows = materialize(rare.join(keys.select("key", "n"), "key"))
+    # Texts of the largest class of a run need not meet each other; the rows of a frequent run are dealt over many tasks.
+    largest = rows.groupBy("key", "root").agg(F.count("*").alias("own")).groupBy("key").agg(
+        F.max(F.struct("own", "root")).alias("top")).select("key", F.col("top.root").alias("top"))
+    parts = F.floor(F.col("n") / PART_ROWS) + 1
+    text = F.struct("id", "root", "runs", "place", "early")
+    others = rows.join(largest, "key").where("root != top").select(
+        "key", text.alias("x"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    rows = rows.select("key", text.alias("y"), F.pmod(F.xxhash64("id"), parts).alias("part"))
+    close = (F.col("x.root") != F.col("y.root")) & (
+        F.least(F.col("x.runs") - F.col("x.place"), F.col("y.runs") - F.col("y.place"))
+        >= enough * (F.col("x.runs") + F.col("y.runs")) - 1e-6)
+    met = [a.join(b, ["key", "part"]).where(close).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+           for a, b in ((others.where("x.early"), rows), (others.where("not x.early"), rows.where("y.early")))]
+    return met[0].union(met[1]).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     least: float = 0.8, count: int = 14, kept: int = 2) -> DataFrame:
     """The class of near duplicates of every document: ``id_col``, class_id (its smallest id) and class_size.
@@ -167,21 +242,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(_verified(pairs, known, size, least))
     classes = materialize(components(links))
 
-    # In a large bucket, texts unlike its leader may still be like each other: those that share a further sketch meet.
+    # In a large bucket, texts unlike its leader may still be like others of the bucket.
     root = F.coalesce("root", "id")
-    leaders = (buckets.groupBy("key").agg(F.count("*").alias("n"), _leader().alias("leader")).where(F.col("n") > FEW)
-               .select("key", F.col("leader.id").alias("id")).join(classes, "id", "left")
-               .select("key", root.alias("leader_root")))
-    left = (buckets.join(leaders, "key").join(classes, "id", "left").where(root != F.col("leader_root"))
-            .select("key", "id", "runs", "fame"))
-    further = heads.join(left.select("id").distinct(), "id", "left_semi").select(
-        "id", F.transform("sketches", lambda x, i: F.xxhash64(i, x)).alias("keys"))
-    place = F.array_position("keys", F.col("key")).cast("int") - 1
-    finer = left.join(further, "id").select(
-        "id", "runs", "fame", F.explode(F.transform(F.array(F.lit(1), F.lit(2), F.lit(3)), lambda d: F.xxhash64(
-            "key", F.get("keys", (place + d) % count)))).alias("key"))
-    more = materialize(_candidates(finer, least).join(pairs, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
+    rooted = buckets.join(classes, "id", "left").select("key", "id", root.alias("root"))
+    unsettled = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where(
+        (F.col("n") > FEW) & (F.col("low") < F.col("high")))
+    among = materialize(rooted.join(unsettled.select("key"), "key", "left_semi").select("id", "root").distinct())
+    if not among.isEmpty():
+        more = materialize(_all_candidates(among, known, size, least).join(pairs, ["a", "b"], "left_anti"))
         links = materialize(links.union(_verified(more, known, size, least)))
         classes = materialize(components(links))
 

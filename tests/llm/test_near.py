@@ -78,6 +78,16 @@ def test_classes_equal_a_full_comparison(spark):
     assert all(r.class_size == sizes[r.class_id] for r in rows)
 
 
+def test_near_pairs_inside_a_large_template_are_found(spark):
+    template, texts = prose(50, 165), []
+    for i in range(150):
+        text = template + " " + prose(3000 + i, 35)
+        # Four changed words leave 176 common runs of 216 in all, just above the limit of 0.8.
+        texts += [text, changed(text, [170, 178, 186, 194], i)]
+    rows = near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_odd_texts_and_dropping(spark):
     rows = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, ODD_TEXTS)).collect()}
     assert len(rows) == len(ODD_TEXTS)
