@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.exact import exact_duplicates
 from fleetlens.llm.frames import table
+from fleetlens.llm.grid import linked_vectors
 from fleetlens.llm.html import fit_labeller, main_text
 from fleetlens.llm.language import fit_languages, identify_languages
 from fleetlens.llm.mixing import mix_sources
@@ -93,3 +94,8 @@ def article_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").withColumn("key", F.struct("page_id", "url"))
     return main_text(pages, fit_labeller(), id_col="key").select(
         "key.page_id", "key.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of its label that each vector belongs to."""
+    return linked_vectors(table(spark, folder, "embeddings"))
