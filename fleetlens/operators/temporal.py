@@ -38,6 +38,18 @@ def bucket_span(start: str | Column, end: str | Column, closed: bool,
     return F.when(non_empty, F.sequence(lo, hi))
 
 
+def outer_bounds(intervals: DataFrame, start: str, end: str) -> tuple[Column, Column] | None:
+    """The earliest ``start`` and the latest ``end`` as literals for pruning scans; None without rows.
+
+    They travel as microseconds: a timestamp fetched as a Python value would be
+    turned into the local time of the driver machine.
+    """
+    row = intervals.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).first()
+    if row[0] is None or row[1] is None:
+        return None
+    return F.timestamp_micros(F.lit(row[0])), F.timestamp_micros(F.lit(row[1]))
+
+
 def latest_version(log: DataFrame, keys: Sequence[str], order: str = "id") -> DataFrame:
     """The row with the highest ``order`` value per key.
 

@@ -51,11 +51,11 @@ def tenant_scope(spark: SparkSession, fqdn: str, tz: str, start, end) -> DataFra
 
 
 def _as_dt(value) -> _dt.datetime:
+    """An instant in UTC; without its zone, Spark would take it as local time of the driver machine."""
     if isinstance(value, _dt.datetime):
-        return value.replace(tzinfo=None) if value.tzinfo is None else \
-            value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return value.replace(tzinfo=value.tzinfo or _dt.timezone.utc)
     if isinstance(value, _dt.date):
-        return _dt.datetime(value.year, value.month, value.day)
+        return _dt.datetime(value.year, value.month, value.day, tzinfo=_dt.timezone.utc)
     return _as_dt(_dt.date.fromisoformat(str(value)))
 
 
@@ -66,22 +66,16 @@ def with_listing(scope: DataFrame) -> DataFrame:
     return scope.withColumn("_listing", F.xxhash64("fqdn", "tz", "window_start", "window_end"))
 
 
-def _scope_bounds(scope: DataFrame):
-    """Overall ``[min start, max end]`` of a scope, for scan pruning.
-
-    The scope has one row per tenant and window, so this reads a handful of
-    rows; the bounds become literal filters that reach the Parquet scan.
-    """
-    row = scope.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
-    return row["lo"], row["hi"]
+def _window_bounds(scope: DataFrame):
+    return TMP.outer_bounds(scope, "window_start", "window_end")
 
 
-def _prune(df: DataFrame, column: str, bounds, slack_seconds: int = 1) -> DataFrame:
-    lo, hi = bounds
-    if lo is None or hi is None:
+def _prune(df: DataFrame, column: str, bounds) -> DataFrame:
+    """Rows within a second of the overall ``bounds``, as literal filters that reach the Parquet scan."""
+    if bounds is None:
         return df.limit(0)
-    slack = _dt.timedelta(seconds=slack_seconds)
-    return df.filter((F.col(column) >= C.ts_lit(lo - slack)) & (F.col(column) < C.ts_lit(hi + slack)))
+    second = F.expr("INTERVAL 1 SECOND")
+    return df.filter((F.col(column) >= bounds[0] - second) & (F.col(column) < bounds[1] + second))
 
 
 def feed_user_dimension(t: FleetTables) -> DataFrame:
@@ -126,7 +120,7 @@ def feed_select(df: DataFrame, *extra: str) -> DataFrame:
 def used_sessions(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
                   internal_label: str = "Fleetops") -> DataFrame:
     """Used sessions of every tenant in ``scope`` within its window, enriched."""
-    rows = _used_rows(t, with_listing(scope), internal_domain, internal_label, _scope_bounds(scope))
+    rows = _used_rows(t, with_listing(scope), internal_domain, internal_label, _window_bounds(scope))
     return feed_select(enrich(rows, t))
 
 
@@ -171,9 +165,8 @@ def reservation_idle_hours(t: FleetTables, bucket_us: int = TMP.HOUR_US) -> Data
 
 def _idle_hours(t: FleetTables, live: DataFrame, bucket_us: int) -> DataFrame:
     live = materialize(live)
-    first, last = live.agg(F.min("start_time"), F.max("end_time")).first()
-    closes = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.not_error()
-                                     & F.col("event_time").between(F.lit(first), F.lit(last))) \
+    bounds = TMP.outer_bounds(live, "start_time", "end_time")
+    closes = _prune(t.session_events, "event_time", bounds).filter((F.col("event_type") == "HS_CLOSE") & FL.not_error()) \
         .select("fqdn", "handset_id", "event_time", "duration_in_millis")
     with_used = TMP.interval_sum(live, closes, ["fqdn", "id"], ["fqdn", "handset_id"],
                                  "start_time", "end_time", "event_time", "duration_in_millis",
@@ -184,7 +177,7 @@ def _idle_hours(t: FleetTables, live: DataFrame, bucket_us: int) -> DataFrame:
 
 def unused_reservations(t: FleetTables, scope: DataFrame, bucket_us: int = TMP.HOUR_US) -> DataFrame:
     """Idle reserved hours of live reservations ending in each tenant's window, enriched."""
-    return feed_select(enrich(_unused_rows(t, with_listing(scope), bucket_us, _scope_bounds(scope)), t))
+    return feed_select(enrich(_unused_rows(t, with_listing(scope), bucket_us, _window_bounds(scope)), t))
 
 
 def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> DataFrame:
@@ -215,7 +208,7 @@ def activity_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.IN
     its own cursor.
     """
     scope = with_listing(scope)
-    bounds = _scope_bounds(scope)
+    bounds = _window_bounds(scope)
     rows = _used_rows(t, scope, internal_domain, internal_label, bounds) \
         .unionByName(_unused_rows(t, scope, bucket_us, bounds))
     return feed_select(enrich(rows, t), "_listing").distinct().drop("_listing")

@@ -105,8 +105,10 @@ def token_reservations(t: FleetTables, start, end, email_like: str = "%",
                 F.col("username").alias("initiated_by"), "start_time", "end_time")
     res = materialize(res)
     keys = ["fqdn", "handset_id", "reserved_to"]
-    # Only closes by a booked user on a booked device matter; the session log is scanned once.
-    close_keys = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.is_success()) \
+    # Only closes by a booked user on a booked device since the first booking matter; the log is scanned once.
+    bounds = TMP.outer_bounds(res, "start_time", "end_time")
+    since = F.col("event_time") >= bounds[0] if bounds else F.lit(False)
+    close_keys = t.session_events.filter((F.col("event_type") == "HS_CLOSE") & FL.is_success() & since) \
         .select("fqdn", "handset_id", F.col("username").alias("reserved_to"), "event_time", "duration_in_millis") \
         .join(res.select(*keys).distinct(), keys, "left_semi")
     close_keys = materialize(close_keys)
