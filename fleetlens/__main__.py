@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import jobs
+from fleetlens.functions.columns import run_date
 from fleetlens.session import build_session
 from fleetlens.sources.csv import write_csv
 
@@ -31,6 +32,10 @@ ORDER = {
 }
 
 
+# Daily jobs that run up to today unless told otherwise.
+DAILY = ("incremental_export_run",)
+
+
 def in_order(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Sorted by ``columns``; a minus sign means newest first, and empty values come last."""
     return df.orderBy(*(F.col(c[1:]).desc_nulls_last() if c[0] == "-" else F.col(c).asc_nulls_last() for c in columns))
@@ -48,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result; must not exist yet")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--start", type=dt.date.fromisoformat, help="first day of the report")
-    parser.add_argument("--end", type=dt.date.fromisoformat, help="day after the last one")
+    parser.add_argument("--end", type=dt.date.fromisoformat, help="day after the last one (daily exports: today)")
     parser.add_argument("--email-like", help="SQL pattern that users' e-mail addresses must match")
     parser.add_argument("--state", help="folder that keeps export cursors from run to run")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -62,6 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     given = {name: value for name in ("start", "end", "email_like", "state") if (value := getattr(args, name)) is not None}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} does not take " + ", ".join(sorted(unknown)))
+    if args.job in DAILY:
+        given.setdefault("end", run_date())
     spark = build_session(app_name=f"fleetlens-{args.job}")
     result = job(spark, args.tables, **given)
     if args.job in ORDER:

@@ -132,6 +132,11 @@ def format_time(c) -> Column:
     return F.date_format(col(c), "yyyy-MM-dd HH:mm:ss.SSS")
 
 
+def run_date(now: _dt.datetime | None = None) -> _dt.date:
+    """The UTC day that holds ``now``: where a daily export ends unless told otherwise."""
+    return (now or _dt.datetime.now(_dt.timezone.utc)).astimezone(_dt.timezone.utc).date()
+
+
 def epoch_millis(c) -> Column:
     return F.unix_seconds(col(c)) * 1000
 

@@ -299,13 +299,7 @@ def delivery_status(spark: SparkSession, root: str) -> DataFrame:
 def advance_cursors(spark: SparkSession, root: str) -> DataFrame:
     """New cursors after the run of the cursor run date, written as a new cursor table version."""
     t = _t(spark, root)
-    out = work_dir(spark, "cursors")
-    result = E.advance_cursors(t.tenants, t.upload_receipts, CURSOR_RUN_DATE)
-    result.write.parquet(f"{out}/result")
-    result = spark.read.parquet(f"{out}/result")
-    E.write_cursor_version(result.select("fqdn", F.col("new_sync").alias("last_sync")), out,
-                           CURSOR_RUN_DATE.isoformat())
-    return result
+    return E.advance_cursors(t.tenants, t.upload_receipts, CURSOR_RUN_DATE, work_dir(spark, "cursors"))
 
 
 def incremental_export_run(spark: SparkSession, root: str, end: _dt.date = EXPORT_END,
@@ -316,8 +310,10 @@ def incremental_export_run(spark: SparkSession, root: str, end: _dt.date = EXPOR
     return E.incremental_export_run(t, end, state, cursors=E.saved_cursors(spark, state, before=end))
 
 
-def export_backfill_replay(spark: SparkSession, root: str) -> DataFrame:
-    return E.export_backfill_replay(_t(spark, root), REPLAY_FIRST, REPLAY_LAST, work_dir(spark, "replay"))
+def export_backfill_replay(spark: SparkSession, root: str, start: _dt.date = REPLAY_FIRST, end: _dt.date = REPLAY_LAST,
+                           state: str | None = None) -> DataFrame:
+    """Replay the daily runs from ``start`` to ``end``; with the folder ``state``, going on where a stopped replay was."""
+    return E.export_backfill_replay(_t(spark, root), start, end, state or work_dir(spark, "replay"))
 
 
 def trailing_window(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,7 @@ from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
 from fleetlens.operators import dimensions as DIM
 from fleetlens.operators import temporal as TMP
+from fleetlens.operators.relational import union_distinct
 from fleetlens.session import materialize
 from fleetlens.sources.tables import FleetTables
 
@@ -86,8 +87,8 @@ def feed_user_dimension(t: FleetTables) -> DataFrame:
     organisation) combination of the key.
     """
     users = t.fleet_users
-    keys = users.select("fqdn", F.col("name").alias("username")) \
-        .unionByName(users.select("fqdn", F.lower("name").alias("username"))).distinct()
+    keys = union_distinct(users.select("fqdn", F.col("name").alias("username")),
+                          users.select("fqdn", F.lower("name").alias("username")))
     roles = DIM.user_role_lists(users, t.memberships, t.roles)
     groups = DIM.user_group_rows(users, t.memberships, t.group_defs).withColumnRenamed("name", "username")
     orgs = DIM.organization_by_folded_name(users).withColumnRenamed("folded_name", "username")
@@ -198,8 +199,17 @@ def _unused_rows(t: FleetTables, scope: DataFrame, bucket_us: int, bounds) -> Da
     return rows
 
 
-def activity_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
-               internal_label: str = "Fleetops", bucket_us: int = TMP.HOUR_US) -> DataFrame:
+def listing_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
+                 internal_label: str = "Fleetops", bucket_us: int = TMP.HOUR_US) -> DataFrame:
+    """The feed with the scope row that each row belongs to, in the column ``_listing``."""
+    scope = with_listing(scope)
+    bounds = _window_bounds(scope)
+    rows = _used_rows(t, scope, internal_domain, internal_label, bounds) \
+        .unionByName(_unused_rows(t, scope, bucket_us, bounds))
+    return feed_select(enrich(rows, t), "_listing").distinct()
+
+
+def activity_feed(t: FleetTables, scope: DataFrame, **kwargs) -> DataFrame:
     """Used sessions and unused reservations as one 19-column feed, distinct per scope row.
 
     Each scope row (a registry listing of a tenant) is exported on its own
@@ -207,11 +217,7 @@ def activity_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.IN
     cloud listed twice is exported twice, each time in its own zone and from
     its own cursor.
     """
-    scope = with_listing(scope)
-    bounds = _window_bounds(scope)
-    rows = _used_rows(t, scope, internal_domain, internal_label, bounds) \
-        .unionByName(_unused_rows(t, scope, bucket_us, bounds))
-    return feed_select(enrich(rows, t), "_listing").distinct().drop("_listing")
+    return listing_feed(t, scope, **kwargs).drop("_listing")
 
 
 def activity_export(t: FleetTables, spark: SparkSession, fqdn: str, tz: str, start, end,

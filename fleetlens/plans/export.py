@@ -9,25 +9,27 @@ again.  Delivery is therefore at least once.
 
 Chunk assignment is deterministic (a function of the rows, never of task
 order), so a task re-run after an executor loss puts every row in the same
-chunk.  Every attempt of a run writes to a folder of its own, so a rerun never
-mixes its chunks with those of an attempt that failed.
+chunk.  Every attempt of a run writes to a folder of its own and is published
+when it is complete, so an uploader that asks :func:`published_run` sees exactly
+one attempt of each run, however often it was started.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import time
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.functions import columns as C
 from fleetlens.operators import intervals as IV
+from fleetlens.operators.relational import join_null_safe
 from fleetlens.plans import activity as U
 from fleetlens.sources import csv as CSV
 from fleetlens.sources import fs
+from fleetlens.sources.published import Published
 from fleetlens.session import materialize, work_dir
 from fleetlens.sources.tables import FleetTables
 
@@ -148,43 +150,76 @@ def _all_accepted(status: DataFrame, chunks: DataFrame, run_date_col) -> DataFra
         .withColumn("ok", F.col("_accepted") == F.col("chunks")).drop("_accepted")
 
 
-def advance_cursors(tenants: DataFrame, receipts: DataFrame, run_date) -> DataFrame:
+CURSOR_COLUMNS = ("fqdn", "ip", "tz", "registered", "last_sync")
+
+
+def current_cursors(tenants: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """The cursor ``last_sync`` of every active registry listing, from ``saved`` where it has one.
+
+    ``registered`` is the cursor in the registry itself.  A saved cursor belongs
+    to a listing with the same one, so changing it in the registry restarts the
+    listing from there.
+    """
+    listings = U.active_tenants(tenants).withColumnRenamed("last_sync", "registered")
+    if saved is None:
+        return listings.withColumn("last_sync", F.col("registered")).select(*CURSOR_COLUMNS)
+    moved = saved.select(*CURSOR_COLUMNS).withColumnRenamed("last_sync", "_saved")
+    return join_null_safe(listings, moved, CURSOR_COLUMNS[:-1], "left").withColumn(
+        "last_sync", F.coalesce("_saved", "registered")).select(*CURSOR_COLUMNS)
+
+
+def advance_cursors(tenants: DataFrame, receipts: DataFrame, run_date, state_dir: str | None = None) -> DataFrame:
     """New cursor per active tenant: the run date if all its chunks were accepted or it sent nothing.
 
     The chunk count of the run is taken from the receipts (highest chunk
-    number + 1); a gap in the numbers is a failure.
+    number + 1); a gap in the numbers is a failure.  With ``state_dir``, the new
+    cursors are published there, where the next run finds them.
     """
     rd = C.date_lit(run_date)
-    tenants_now = U.active_tenants(tenants).select("fqdn", F.col("last_sync").alias("old_sync"))
+    listings = current_cursors(tenants)
     sent = receipts.filter(F.col("run_date") == rd).groupBy("fqdn") \
         .agg((F.max("chunk") + 1).alias("chunks"))
-    counts = tenants_now.select("fqdn").distinct().join(sent, "fqdn", "left") \
+    counts = listings.select("fqdn").distinct().join(sent, "fqdn", "left") \
         .withColumn("chunks", F.coalesce("chunks", F.lit(0)).cast("long"))
     ok = _all_accepted(delivery_status(receipts.filter(F.col("run_date") == rd)), counts, rd)
-    return tenants_now.join(ok, "fqdn", "left").select(
-        "fqdn", "old_sync", "chunks", F.when(F.col("ok"), rd).otherwise(F.col("old_sync")).alias("new_sync"))
+    result = listings.join(ok, "fqdn", "left").withColumn("old_sync", F.col("last_sync")).withColumn(
+        "last_sync", F.when(F.col("ok"), rd).otherwise(F.col("old_sync")))
+    if state_dir is not None:
+        run = _run(tenants.sparkSession, state_dir, run_date)
+        after, entry = run.newest()
+        path = run.new_folder("cursors")
+        result.write.parquet(path)
+        run.publish(after, {**entry, "cursors": path})
+        result = tenants.sparkSession.read.parquet(path)
+    return result.select("fqdn", "old_sync", "chunks", F.col("last_sync").alias("new_sync"))
 
 
-def write_cursor_version(cursors: DataFrame, state_dir: str, version) -> str:
-    """Write a new version of the cursor table ``(fqdn, last_sync)``; earlier versions and attempts stay."""
-    path = f"{state_dir.rstrip('/')}/cursors/version={version}/{_attempt()}"
-    cursors.select("fqdn", "last_sync").write.parquet(path)
-    return path
+def _run(spark: SparkSession, out_dir: str, end) -> Published:
+    return Published(spark, f"{out_dir.rstrip('/')}/run={_iso(end)}")
 
 
-def _attempt() -> str:
-    """A new folder name that sorts behind all earlier ones."""
-    return f"attempt={time.time_ns():020d}"
+def published_run(spark: SparkSession, out_dir: str, end) -> dict[str, str]:
+    """Where the files of the run up to ``end`` lie: ``chunks``, ``manifest``, ``result`` and ``cursors``.
+
+    Only the latest complete attempt is named; empty if there is none.
+    """
+    return _run(spark, out_dir, end).newest()[1]
+
+
+def published_runs(spark: SparkSession, out_dir: str) -> dict[_dt.date, dict[str, str]]:
+    """The published attempt of every run, by run date in ascending order."""
+    dates = [name.removeprefix("run=") for name in fs.child_names(spark, out_dir) if name.startswith("run=")]
+    found = {_as_date(date): published_run(spark, out_dir, date) for date in dates}
+    return {date: entry for date, entry in found.items() if entry}
 
 
 def saved_cursors(spark: SparkSession, state_dir: str, before=None) -> DataFrame | None:
-    """The newest complete cursor version (of a run dated earlier than ``before``), or None if there is none."""
-    base = f"{state_dir.rstrip('/')}/cursors"
-    for version in reversed(fs.child_names(spark, base)):
-        if version.startswith("version=") and (before is None or version < f"version={_iso(before)}"):
-            for attempt in reversed(fs.child_names(spark, f"{base}/{version}")):
-                if fs.committed(spark, path := f"{base}/{version}/{attempt}"):
-                    return spark.read.parquet(path)
+    """The cursors that the newest run (dated earlier than ``before``) left, or None if there is none."""
+    names = [name for name in fs.child_names(spark, state_dir) if name.startswith("run=")]
+    for name in reversed(names):
+        if before is None or name < f"run={_iso(before)}":
+            if path := published_run(spark, state_dir, name.removeprefix("run=")).get("cursors"):
+                return spark.read.parquet(path).select(*CURSOR_COLUMNS)
     return None
 
 
@@ -192,50 +227,46 @@ def incremental_export_run(t: FleetTables, end, out_dir: str, max_bytes: int = H
                            cursors: DataFrame | None = None) -> DataFrame:
     """One daily run: windows from cursors, feed, chunk files with headers, manifest, cursor advance.
 
-    ``cursors`` ``(fqdn, last_sync)`` defaults to the registry's own
-    ``last_sync``, which also serves tenants that ``cursors`` lacks.  Chunk
-    files go to ``out_dir/run=<end>/attempt=<time>/chunks``, the manifest
-    beside them and the advanced cursors to a new version under
-    ``out_dir/cursors``, where :func:`saved_cursors` finds them for the next
-    run.  Returns one row per exported tenant: rows, chunks, old and new cursor.
+    ``cursors`` (see :func:`saved_cursors`) defaults to the registry's own.
+    Everything is written to a new folder and published at the end; a rerun
+    thereby replaces the files of the run for all who look them up with
+    :func:`published_run`, and a run that stops midway shows nothing.  Returns
+    one row per exported tenant: rows, chunks, old and new cursor.
     """
     spark = t.session_events.sparkSession
     end_date = C.date_lit(end)
-    active = U.active_tenants(t.tenants)
-    if cursors is not None:
-        saved = cursors.select("fqdn", F.col("last_sync").alias("_saved"))
-        active = active.join(saved, "fqdn", "left").withColumn(
-            "last_sync", F.coalesce("_saved", "last_sync")).drop("_saved").distinct()
+    run = _run(spark, out_dir, end)
+    after, _ = run.newest()
+    attempt = run.new_folder("attempt")
+    entry = {name: f"{attempt}/{name}" for name in ("chunks", "manifest", "result", "cursors")}
     # Each registry listing is exported on its own, as in the feed; a tenant's rows are then added up.
-    listings = active.select("fqdn", "tz", F.xxhash64("fqdn", "ip", "tz", "last_sync").alias("_listing"),
-                             F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC)).alias("window_start"),
-                             end_date.alias("window_end")).filter(F.col("window_start") < F.col("window_end"))
-    windows = listings.groupBy("fqdn").agg(F.min("window_start").alias("window_start"))
-    run = f"{out_dir.rstrip('/')}/run={_iso(end)}/{_attempt()}"
-    feed = U.activity_feed(t, U.windows_to_scope(listings))
-    chunked = chunk_by_bytes(csv_lines(feed), max_bytes)
-    chunk_path = f"{run}/chunks"
-    chunked.write.parquet(f"{run}/assigned")
-    chunked = spark.read.parquet(f"{run}/assigned")
-    write_chunks(chunked, chunk_path)
-    manifest = chunk_manifest(chunked)
-    manifest.write.parquet(f"{run}/manifest")
-    manifest = spark.read.parquet(f"{run}/manifest")
+    start = F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC))
+    listings = materialize(current_cursors(t.tenants, cursors).withColumn("window_start", start))
+    due = listings.filter(F.col("window_start") < end_date)
+    windows = due.groupBy("fqdn").agg(F.min("window_start").alias("window_start"))
+    scope = due.select("fqdn", "tz", F.xxhash64("fqdn", "ip", "tz", "registered").alias("_listing"), "window_start",
+                       end_date.alias("window_end"))
+    chunked = chunk_by_bytes(csv_lines(U.activity_feed(t, U.windows_to_scope(scope))), max_bytes)
+    chunked.write.parquet(f"{attempt}/assigned")
+    chunked = spark.read.parquet(f"{attempt}/assigned")
+    write_chunks(chunked, entry["chunks"])
+    chunk_manifest(chunked).write.parquet(entry["manifest"])
+    manifest = spark.read.parquet(entry["manifest"])
     per_tenant = manifest.groupBy("fqdn").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("chunks"))
     summary = windows.join(per_tenant, "fqdn", "left").select(
         "fqdn", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("chunks", F.lit(0)).cast("long").alias("chunks"),
         F.col("window_start").alias("old_sync"))
     ok = _all_accepted(delivery_status(t.upload_receipts), summary.select("fqdn", "chunks"), end_date)
-    result = summary.join(ok.select("fqdn", "ok"), "fqdn", "left").select(
+    summary.join(ok.select("fqdn", "ok"), "fqdn", "left").select(
         "fqdn", "rows", "chunks", "old_sync",
-        F.when(F.col("ok"), end_date).otherwise(F.col("old_sync")).alias("new_sync"))
-    result.write.parquet(f"{run}/result")
-    result = spark.read.parquet(f"{run}/result")
-    base = active.select("fqdn", "last_sync").groupBy("fqdn").agg(F.min("last_sync").alias("last_sync"))
-    advanced = base.join(result.select("fqdn", "new_sync"), "fqdn", "left") \
-        .select("fqdn", F.coalesce("new_sync", "last_sync").alias("last_sync"))
-    write_cursor_version(advanced, out_dir, _iso(end))
+        F.when(F.col("ok"), end_date).otherwise(F.col("old_sync")).alias("new_sync")).write.parquet(entry["result"])
+    result = spark.read.parquet(entry["result"])
+    accepted = result.filter(F.col("new_sync") == end_date).select("fqdn", F.lit(True).alias("_ok"))
+    moved = F.col("_ok") & (F.col("window_start") < end_date)
+    listings.join(accepted, "fqdn", "left").withColumn("last_sync", F.when(moved, end_date).otherwise(F.col("last_sync"))) \
+        .select(*CURSOR_COLUMNS).write.parquet(entry["cursors"])
+    run.publish(after, entry)
     return result
 
 
@@ -245,113 +276,101 @@ def _iso(value) -> str:
     return str(value)
 
 
-def daily_export_summary(t: FleetTables, end, tenants: DataFrame | None = None) -> DataFrame:
-    """Per tenant and UTC day of the feed: rows, bytes and longest CSV line, from its earliest cursor.
+def daily_export_summary(t: FleetTables, end, cursors: DataFrame) -> DataFrame:
+    """Per tenant, zone and UTC day of the feed: rows, bytes and longest CSV line, from the earliest cursor.
 
     A run's window is a whole number of days and feed rows of different days
     are never equal, so any window's rows, bytes and longest line follow from
     these daily figures.
     """
-    active = tenants if tenants is not None else U.active_tenants(t.tenants)
     start = F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC))
-    scope = active.groupBy("fqdn").agg(F.min("tz").alias("tz"), F.min(start).alias("window_start")).select(
-        "fqdn", "tz", F.col("window_start").cast("timestamp").alias("window_start"), C.ts_lit(end).alias("window_end"))
-    feed = U.activity_feed(t, scope)
-    lines = feed.select("fqdn", F.to_date("event_time").alias("day"), CSV.csv_line(U.FEED_COLUMNS).alias("line")) \
+    scope = materialize(cursors.groupBy("fqdn", "tz").agg(F.min(start).cast("timestamp").alias("window_start"))
+                        .withColumn("window_end", C.ts_lit(end)).withColumn("_listing", F.xxhash64("fqdn", "tz")))
+    feed = U.listing_feed(t, scope)
+    lines = feed.select("fqdn", "_listing", F.to_date("event_time").alias("day"), CSV.csv_line(U.FEED_COLUMNS).alias("line")) \
         .withColumn("line_bytes", F.octet_length("line").cast("long"))
-    return lines.groupBy("fqdn", "day").agg(F.count(F.lit(1)).alias("rows"), F.sum("line_bytes").alias("bytes"),
-                                           F.max("line_bytes").alias("longest"))
-
+    daily = lines.groupBy("fqdn", "_listing", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("line_bytes").alias("bytes"), F.max("line_bytes").alias("longest"))
+    return daily.join(scope.select("fqdn", "_listing", "tz"), ["fqdn", "_listing"]).drop("_listing")
 
-REPLAY_SCHEMA = T.StructType([
-    T.StructField("fqdn", T.StringType()), T.StructField("run_date", T.DateType()),
-    T.StructField("old_sync", T.DateType()), T.StructField("new_sync", T.DateType()),
-    T.StructField("rows", T.LongType()),
-])
 
-_REPLAY_INPUT = T.StructType([
-    T.StructField("fqdn", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("day", T.DateType()), T.StructField("rows", T.LongType()),
-    T.StructField("bytes", T.LongType()), T.StructField("longest", T.LongType()),
-    T.StructField("chunk", T.LongType()),
-])
+REPLAY_COLUMNS = ("fqdn", "run_date", "old_sync", "new_sync", "rows")
+# One row per listing and run date: its cursor after the run and, if its tenant had a run that day, the run's figures.
+_REPLAY_SCHEMA = ("fqdn string, ip string, tz string, registered date, last_sync date, run_date date, old_sync date, "
+                  "new_sync date, rows long")
+# Run dates that are worked out together; a replay that stops repeats at most these.
+REPLAY_DAYS = 60
 
 
 def _replay_tenant(first: _dt.date, last: _dt.date, max_bytes: int, header_bytes: int):
-    """Per-tenant state machine of daily runs over ``[first, last]``, on small per-day inputs."""
+    """A tenant's daily runs over ``[first, last]``, from its daily figures."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fqdn = pdf["fqdn"].iloc[0]
-        start = pdf.loc[pdf["kind"] == "start", "day"]
-        cursor = start.iloc[0] if len(start) and pd.notna(start.iloc[0]) else U.DEFAULT_FIRST_SYNC
-        days = pdf[pdf["kind"] == "day"].sort_values("day")
-        accepted = set(zip(pdf.loc[pdf["kind"] == "ok", "day"], pdf.loc[pdf["kind"] == "ok", "chunk"]))
+        listings = pdf[pdf["kind"] == "listing"]
+        cursors = [None if pd.isna(x) else x for x in listings["day"]]
+        days = pdf[pdf["kind"] == "day"]
+        accepted = set(zip(*(pdf.loc[pdf["kind"] == "ok", c] for c in ("day", "chunk"))))
         out = []
-        d = first
-        while d <= last:
-            if cursor < d:
-                sel = days[(days["day"] >= cursor) & (days["day"] < d)]
-                rows = int(sel["rows"].sum())
-                chunks = 0
+        for d in (first + _dt.timedelta(days=i) for i in range((last - first).days + 1)):
+            starts = [c or U.DEFAULT_FIRST_SYNC for c in cursors]
+            due = [start < d for start in starts]
+            old = new = rows = None
+            if any(due):
+                sent = pd.concat([days[(days["tz"] == tz) & (days["day"] >= start) & (days["day"] < d)]
+                                  for tz, start, x in zip(listings["tz"], starts, due) if x])
+                rows, chunks = int(sent["rows"].sum()), 0
                 if rows:
-                    width = max_bytes - header_bytes - int(sel["longest"].max()) + 1
-                    chunks = -(-int(sel["bytes"].sum()) // width) if width >= 1 else -1
-                ok = chunks == 0 or (chunks > 0 and all((d, c) in accepted for c in range(chunks)))
-                new = d if ok else cursor
-                out.append((fqdn, d, cursor, new, rows))
-                cursor = new
-            d += _dt.timedelta(days=1)
-        return pd.DataFrame(out, columns=["fqdn", "run_date", "old_sync", "new_sync", "rows"])
+                    width = max_bytes - header_bytes - int(sent["longest"].max()) + 1
+                    if width < 1:
+                        raise ValueError(f"a line does not fit in one chunk for {pdf['fqdn'].iloc[0]}")
+                    chunks = -(-int(sent["bytes"].sum()) // width)
+                old = min(start for start, x in zip(starts, due) if x)
+                new = d if all((d, c) in accepted for c in range(chunks)) else old
+                if new == d:
+                    cursors = [d if x else c for c, x in zip(cursors, due)]
+            out += [(*listing, cursor, d, old, new, rows) for listing, cursor in
+                    zip(listings[["fqdn", "ip", "tz", "registered"]].itertuples(index=False), cursors)]
+        found = pd.DataFrame(out, columns=[*CURSOR_COLUMNS, *REPLAY_COLUMNS[1:]], dtype=object)
+        return found.where(found.notna(), None)
     return run
 
 
-def export_backfill_replay(t: FleetTables, first_run, last_run, state_dir: str,
-                           max_bytes: int = HOSTED_MAX_BYTES) -> DataFrame:
-    """Replay daily runs ``first_run..last_run`` from each tenant's cursor, carrying cursors by receipts.
+def export_backfill_replay(t: FleetTables, first_run, last_run, state_dir: str, max_bytes: int = HOSTED_MAX_BYTES,
+                           days_at_once: int = REPLAY_DAYS) -> DataFrame:
+    """Replay daily runs ``first_run..last_run``, each from the cursors that the one before left.
 
-    The feed is computed once over all history and reduced to per-day rows,
-    bytes and longest line; each tenant's sequence of runs is then a small
-    state machine over its days and receipts (bounded by the calendar, not
-    by data volume), run per tenant in parallel.  Results are written per run
-    date under ``state_dir/replay`` (one cursor table version per run); a
-    restarted replay resumes after the last committed run date.
+    The feed is computed once over all history and reduced to daily rows,
+    bytes and longest line; each tenant's runs then follow from these figures
+    and its receipts (bounded by the calendar, not by data volume), all tenants
+    in parallel.  Every run date is published with its result and its cursors
+    under ``state_dir``, as :func:`incremental_export_run` does; a replay that
+    was stopped goes on after the last published date.
     """
     spark = t.session_events.sparkSession
-    first = _as_date(first_run)
-    last = _as_date(last_run)
-    replay_path = f"{state_dir.rstrip('/')}/replay"
-    active = U.active_tenants(t.tenants)
-    starts = active.groupBy("fqdn").agg(
-        F.min(F.coalesce("last_sync", C.date_lit(U.DEFAULT_FIRST_SYNC))).alias("day"))
-    prior = None
-    if fs.committed(spark, replay_path):
-        prior = spark.read.parquet(replay_path)
-        done = prior.agg(F.max("run_date")).first()[0]
-        if done is not None and done >= first:
-            resumed = prior.groupBy("fqdn").agg(F.max(F.struct("run_date", "new_sync")).alias("_l")) \
-                .select("fqdn", F.col("_l.new_sync").alias("_resumed"))
-            starts = starts.join(resumed, "fqdn", "left") \
-                .select("fqdn", F.coalesce("_resumed", "day").alias("day"))
-            first = done + _dt.timedelta(days=1)
-    if first > last:
-        return prior.select(*REPLAY_SCHEMA.fieldNames())
-    daily = daily_export_summary(t, last + _dt.timedelta(days=1), active)
-    ok = delivery_status(t.upload_receipts).filter(F.col("accepted"))
-    nul = F.lit(None)
-    inputs = (starts.select("fqdn", F.lit("start").alias("kind"), "day", nul.cast("long").alias("rows"),
-                            nul.cast("long").alias("bytes"), nul.cast("long").alias("longest"),
-                            nul.cast("long").alias("chunk"))
-              .unionByName(daily.join(starts.select("fqdn"), "fqdn", "left_semi")
-                           .select("fqdn", F.lit("day").alias("kind"), "day", "rows", "bytes", "longest",
-                                   nul.cast("long").alias("chunk")))
-              .unionByName(ok.join(starts.select("fqdn"), "fqdn", "left_semi")
-                           .select("fqdn", F.lit("ok").alias("kind"), F.col("run_date").alias("day"),
-                                   nul.cast("long").alias("rows"), nul.cast("long").alias("bytes"),
-                                   nul.cast("long").alias("longest"), "chunk")))
-    runs = inputs.groupBy("fqdn").applyInPandas(_replay_tenant(first, last, max_bytes, HEADER_BYTES),
-                                                REPLAY_SCHEMA)
-    (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(replay_path))
-    return spark.read.parquet(replay_path).select(*REPLAY_SCHEMA.fieldNames())
+    first, last = _as_date(first_run), _as_date(last_run)
+    done = [date for date in published_runs(spark, state_dir) if first <= date <= last]
+    following = max(done) + _dt.timedelta(days=1) if done else first
+    if following <= last:
+        cursors = current_cursors(t.tenants, saved_cursors(spark, state_dir, before=following))
+        daily = materialize(daily_export_summary(t, last, cursors))
+        ok = delivery_status(t.upload_receipts).filter(F.col("accepted")).select(
+            "fqdn", F.col("run_date").alias("day"), "chunk")
+    while following <= last:
+        until = min(last, following + _dt.timedelta(days=days_at_once - 1))
+        cursors = current_cursors(t.tenants, saved_cursors(spark, state_dir, before=following))
+        listings = cursors.withColumnRenamed("last_sync", "day").withColumn("kind", F.lit("listing"))
+        inputs = listings
+        for kind, rows in (("day", daily), ("ok", ok)):
+            own = rows.join(cursors.select("fqdn").distinct(), "fqdn", "left_semi").withColumn("kind", F.lit(kind))
+            inputs = inputs.unionByName(own, allowMissingColumns=True)
+        runs = inputs.groupBy("fqdn").applyInPandas(_replay_tenant(following, until, max_bytes, HEADER_BYTES), _REPLAY_SCHEMA)
+        path = f"{state_dir.rstrip('/')}/replay-{_iso(following)}-{uuid.uuid4().hex[:12]}"
+        runs.withColumn("date", F.col("run_date").cast("string")).repartition("date").write.partitionBy("date").parquet(path)
+        while following <= until:
+            run, part = _run(spark, state_dir, following), f"{path}/date={_iso(following)}"
+            run.publish(run.newest()[0], {"cursors": part, "result": part})
+            following += _dt.timedelta(days=1)
+    results = [entry["result"] for date, entry in published_runs(spark, state_dir).items() if first <= date <= last]
+    return spark.read.schema(_REPLAY_SCHEMA).parquet(*results).filter("rows IS NOT NULL").select(*REPLAY_COLUMNS).distinct()
 
 
 def _as_date(value) -> _dt.date:

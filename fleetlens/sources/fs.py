@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +43,36 @@ def as_stream_path(spark: SparkSession, path: str) -> str:
         return path
     head, _, name = path.rstrip("/").rpartition("/")
     return f"{head}/[{name[0]}]{name[1:]}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create one small file in a single step; False, with nothing changed, if ``path`` exists already."""
+    jvm = spark.sparkContext._jvm
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    fs, source = _fs_and_path(spark, draft)
+    stream = fs.create(source, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(source), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), no_options)
+    except Py4JJavaError as error:
+        fs.delete(source, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True

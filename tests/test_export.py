@@ -172,18 +172,39 @@ def test_incremental_run_advances_only_accepted_tenants_and_reruns_cleanly(spark
     assert first["c.example"].new_sync == dt.date(2024, 3, 5)
     assert first["a.example"].rows == 3 and first["a.example"].chunks == 1
     def chunk_files():
-        """The chunks of each attempt, oldest attempt first."""
-        return [sorted(os.path.dirname(p)[len(attempt):] for p in glob.glob(f"{attempt}/chunks/*/*/*.txt"))
-                for attempt in sorted(glob.glob(f"{scratch}/out/run=2024-03-05/attempt=*"))]
-    files, = chunk_files()
+        """The chunks that an uploader finds, by the place of their folder in the run."""
+        path = E.published_run(spark, f"{scratch}/out", dt.date(2024, 3, 5))["chunks"]
+        return path, sorted(os.path.dirname(p)[len(path):] for p in glob.glob(f"{path}/*/*/*.txt"))
+    path, files = chunk_files()
     again = {r.fqdn: r for r in E.incremental_export_run(t, dt.date(2024, 3, 5), f"{scratch}/out").collect()}
     assert again == first
-    assert chunk_files() == [files, files] and len(files) == 2
+    new_path, new_files = chunk_files()
+    assert new_path != path and new_files == files and len(files) == 2
     cursors = {r.fqdn: r.last_sync for r in E.saved_cursors(spark, f"{scratch}/out").collect()}
     assert cursors == {"a.example": dt.date(2024, 3, 5), "b.example": dt.date(2024, 3, 1),
                        "c.example": dt.date(2024, 3, 5)}
 
 
+def test_a_run_that_stops_midway_shows_nothing_and_keeps_the_former_files(spark, scratch, monkeypatch):
+    t, out, end = _export_tables(spark, f"{scratch}/tables", []), f"{scratch}/out", dt.date(2024, 3, 5)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as broken:
+        broken.setattr(E, "chunk_manifest", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            E.incremental_export_run(t, end, out)
+    assert E.published_run(spark, out, end) == {} and E.saved_cursors(spark, out) is None
+    E.incremental_export_run(t, end, out)
+    before = E.published_run(spark, out, end)
+    with monkeypatch.context() as broken:
+        broken.setattr(E, "chunk_manifest", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            E.incremental_export_run(t, end, out)
+    assert E.published_run(spark, out, end) == before
+    assert len(E._run(spark, out, end).retired()) == 2
+
+
 def test_next_run_starts_from_saved_cursors(spark, scratch):
     receipts = [("a.example", dt.date(2024, 3, 5), 0, '{"result":true}', ts("2024-03-05 01:00"))]
     t, out = _export_tables(spark, f"{scratch}/tables", receipts), f"{scratch}/out"
@@ -217,6 +238,46 @@ def test_backfill_replay_resumes_where_it_stopped(spark, sf0001, scratch):
         assert cursor == last.get(fqdn, starts[fqdn] or U.DEFAULT_FIRST_SYNC)
 
 
+def test_replay_goes_on_after_a_stop_midway(spark, sf0001, scratch, monkeypatch):
+    t = load_tables(spark, sf0001)
+    dates = dt.date(2024, 4, 1), dt.date(2024, 4, 9)
+    whole = sorted(map(tuple, E.export_backfill_replay(t, *dates, f"{scratch}/a").collect()))
+    publish, calls = E.Published.publish, []
+
+    def stop_at_the_fifth(self, *args):
+        calls.append(1)
+        if len(calls) == 5:
+            raise RuntimeError("stopped")
+        publish(self, *args)
+    monkeypatch.setattr(E.Published, "publish", stop_at_the_fifth)
+    with pytest.raises(RuntimeError, match="stopped"):
+        E.export_backfill_replay(t, *dates, f"{scratch}/b", days_at_once=3)
+    assert list(E.published_runs(spark, f"{scratch}/b")) == [dt.date(2024, 4, d) for d in range(1, 5)]
+    assert sorted(map(tuple, E.export_backfill_replay(t, *dates, f"{scratch}/b", days_at_once=3).collect())) == whole
+    assert all("cursors" in entry for entry in E.published_runs(spark, f"{scratch}/b").values())
+
+
+def test_replay_equals_real_runs_one_after_the_other(spark, scratch):
+    """With a cloud that is listed in two zones and from two cursors, and one whose upload fails on a day."""
+    day = lambda d: dt.date(2024, 3, d)
+    users = ["ann@client.example", "bob@client.example"]
+    t = land(spark, f"{scratch}/tables",
+             tenants=[("A.example", "192.0.2.1", "UTC", day(1), "Y", "A Corp", "production"),
+                      ("a.example", "192.0.2.1", "Asia/Tokyo", day(3), "Y", "A Corp", "production"),
+                      ("b.example", "192.0.2.2", "UTC", None, "Y", "B Corp", "production")],
+             session_events=[(f, ts(f"2024-03-0{d} 10:00"), "HS_CLOSE", "Success", user, "D1", 600_000, None, "C")
+                             for f in ("a.example", "b.example") for d in range(1, 7) for user in users[:1 + d % 2]],
+             upload_receipts=[(f, day(d), 0, '{"result":true}', ts("2024-03-09 01:00"))
+                              for f, dates in (("a.example", (2, 3, 5, 7)), ("b.example", (2, 4, 6))) for d in dates])
+    real, out = [], f"{scratch}/real"
+    for d in range(2, 8):
+        runs = E.incremental_export_run(t, day(d), out, cursors=E.saved_cursors(spark, out, before=day(d)))
+        real += [(r.fqdn, day(d), r.old_sync, r.new_sync, r.rows) for r in runs.collect()]
+    replayed = E.export_backfill_replay(t, day(2), day(7), f"{scratch}/replay", days_at_once=4)
+    assert sorted(map(tuple, replayed.collect())) == sorted(real)
+    assert ("a.example", day(5), day(3), day(5), 6) in real  # both listings send the 3rd (2 rows) and the 4th (1 row)
+
+
 def test_chunks_never_mix_with_those_of_an_earlier_attempt(spark, lines, scratch):
     path = f"{scratch}/chunks"
     E.write_chunks(E.chunk_by_bytes(lines, 3_000), path)

@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from fleetlens.functions import columns as C
 from fleetlens.operators import dimensions as DIM
 from fleetlens.plans import reports as R
 from fleetlens.plans import tokens as TK
@@ -130,3 +131,11 @@ def test_a_membership_stored_twice_gives_one_report_row(spark, tables):
     for report in (R.session_report, R.last_activity_report):
         once = report(tables, "2024-01-01", "2025-01-01").collect()
         assert sorted(map(str, report(twice, "2024-01-01", "2025-01-01").collect())) == sorted(map(str, once))
+
+
+def test_run_date_and_epoch_millis_count_in_utc(spark):
+    late = dt.datetime(2024, 3, 5, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-8)))
+    assert C.run_date(late) == dt.date(2024, 3, 6)
+    row = spark.sql("SELECT timestamp'1970-01-02 00:00:01.9' AS t, CAST(NULL AS timestamp) AS n").select(
+        C.epoch_millis("t"), C.epoch_millis("n")).first()
+    assert tuple(row) == (86_401_000, None)
