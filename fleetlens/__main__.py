@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result.
 
     python -m fleetlens <job> <folder of landed tables> <new output path> [--format parquet|csv]
-        [--start DATE] [--end DATE] [--email-like PATTERN] [--state FOLDER]
+        [--start DATE] [--end DATE] [--email-like PATTERN] [--state FOLDER] [--files FOLDER]
     python -m fleetlens --list
 """
 
@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--end", type=dt.date.fromisoformat, help="day after the last one (daily exports: today)")
     parser.add_argument("--email-like", help="SQL pattern that users' e-mail addresses must match")
     parser.add_argument("--state", help="folder that keeps export cursors from run to run")
+    parser.add_argument("--files", help="new folder for the report's own files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables and args.output) or args.job not in job_names():
         parser.error("give a job from --list, a table folder and an output path")
     job = getattr(jobs, args.job)
-    given = {name: value for name in ("start", "end", "email_like", "state") if (value := getattr(args, name)) is not None}
+    given = {name: value for name in ("start", "end", "email_like", "state", "files") if (value := getattr(args, name)) is not None}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} does not take " + ", ".join(sorted(unknown)))
     if args.job in DAILY:

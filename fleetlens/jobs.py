@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import dimensions as DIM
 from fleetlens.plans import audits as A
+from fleetlens.plans import corrections as CR
 from fleetlens.plans import export as E
+from fleetlens.plans import facts as FA
 from fleetlens.plans import reports as R
 from fleetlens.plans import reservations as RS
 from fleetlens.plans import sessions as S
 from fleetlens.plans import tokens as TK
 from fleetlens.plans import activity as U
-from fleetlens.session import apply_settings, work_dir
+from fleetlens.session import apply_settings, materialize, work_dir
+from fleetlens.sources.csv import write_csv_files
 from fleetlens.sources.tables import load_tables
 from fleetlens.streaming import jobs as ST
 
@@ -36,6 +39,7 @@ EXPORT_END = _dt.date(2024, 7, 1)
 REFERENCE_NOW = _dt.datetime(2024, 7, 1)
 RELAY_NOW = _dt.datetime(2024, 4, 15, 12, 0)
 CURSOR_RUN_DATE = _dt.date(2024, 3, 1)
+FORECAST_START = _dt.date(2024, 6, 3)
 REPLAY_FIRST = _dt.date(2024, 1, 2)
 REPLAY_LAST = _dt.date(2024, 6, 30)
 
@@ -81,6 +85,14 @@ def session_report(spark: SparkSession, root: str, start: _dt.date = REPORT_STAR
     return R.session_report(_t(spark, root), start, end, email_like)
 
 
+def session_report_files(spark: SparkSession, root: str, start: _dt.date = REPORT_START, end: _dt.date = REPORT_END,
+                         email_like: str = "%", files: str | None = None) -> DataFrame:
+    """Write the whole session report as one CSV file per tenant, to the new folder ``files`` if given; return its lines."""
+    lines = materialize(R.numbered_session_report(_t(spark, root), start, end, email_like))
+    write_csv_files(lines, files or work_dir(spark, "session-report"), "fqdn", "line_no")
+    return lines
+
+
 def viewer_gated_report(spark: SparkSession, root: str) -> DataFrame:
     return R.viewer_gated_report(_t(spark, root), ("ACTIVITY_REPORT",), REPORT_START, REPORT_END)
 
@@ -153,6 +165,10 @@ def token_balance_by_user(spark: SparkSession, root: str, start: _dt.date = REPO
     return TK.token_balance_by_user(_t(spark, root), start, end, email_like)
 
 
+def account_statement_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return TK.account_statement_monthly(_t(spark, root))
+
+
 def wasted_tokens_by_company_month(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
                                    end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
     return TK.wasted_tokens_by_company_month(_t(spark, root), start, end, email_like)
@@ -209,6 +225,11 @@ def device_utilization_daily(spark: SparkSession, root: str) -> DataFrame:
     return S.device_utilization_daily(_t(spark, root))
 
 
+def forecast_daily_sessions(spark: SparkSession, root: str, start: _dt.date = FORECAST_START) -> DataFrame:
+    """Expected sessions per tenant for the four weeks from ``start`` on."""
+    return S.forecast_daily_sessions(_t(spark, root), start)
+
+
 def unreserved_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return S.unreserved_sessions(t, RS.active_reservations(t))
@@ -228,6 +249,11 @@ def double_booked_reservations(spark: SparkSession, root: str) -> DataFrame:
     return RS.double_booked_reservations(_t(spark, root))
 
 
+def free_device_slots(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                      end: _dt.date = REPORT_END) -> DataFrame:
+    return RS.free_device_slots(_t(spark, root), start, end)
+
+
 def idle_reserved_hours_monthly(spark: SparkSession, root: str) -> DataFrame:
     return RS.idle_reserved_hours_monthly(_t(spark, root))
 
@@ -256,7 +282,30 @@ def handset_inventory_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
-    return A.late_arrival_audit(_t(spark, root).session_events)
+    """Used sessions that landed after the export cursor had passed their day."""
+    t = _t(spark, root)
+    return A.late_arrival_audit(t.session_landings, t.upload_receipts)
+
+
+def late_session_resend(spark: SparkSession, root: str, end: _dt.date | None = None, state: str | None = None) -> DataFrame:
+    """Hold the nightly correction runs up to ``end`` (default: until all late sessions are sent).
+
+    With the folder ``state``, only sessions that no earlier run recorded there sent.
+    """
+    late = materialize(late_arrival_audit(spark, root))
+    end = end or late.agg(F.date_add(F.to_date(F.max("landed_at")), 1)).first()[0] or REPLAY_FIRST
+    return CR.resend_late_sessions(late, REPLAY_FIRST, end, state or work_dir(spark, "resend"))
+
+
+def session_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean session table and its quarantine; return the clean one."""
+    t, path = _t(spark, root), work_dir(spark, "session-facts")
+    FA.write_session_facts(t, path)
+    return FA.session_facts(t, path)
+
+
+def unpaired_session_events(spark: SparkSession, root: str) -> DataFrame:
+    return FA.unpaired_session_events(_t(spark, root))
 
 
 # Export ---------------------------------------------------------------------

@@ -140,3 +140,23 @@ def first_event_at_or_after(probes: DataFrame, events: DataFrame, keys: Sequence
     result = later.join(same, list(id_cols), "left") \
         .select(*id_cols, F.coalesce("_same", "_later").alias(out))
     return probes.join(result, list(id_cols), "left")
+
+
+def without_near_match(rows: DataFrame, others: DataFrame, keys: Sequence[str], at: str, slack_us: int) -> DataFrame:
+    """Rows for which ``others`` holds none with equal keys (NULL equals NULL) and ``at`` at most ``slack_us`` away.
+
+    ``at`` is a time in microseconds; without one a row matches nothing.  The
+    others are entered in each time bucket that they reach, so this is an
+    anti-join on keys and bucket, and no pair is ever made.
+    """
+    width = max(1, 2 * slack_us)
+
+    def bucket(c):
+        return F.floor(c / F.lit(width)).cast("long")
+    near = others.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col(at).alias("_o_at")).distinct()
+    near = near.withColumn("_o_bucket", F.explode(F.array_distinct(F.array(
+        bucket(F.col("_o_at") - slack_us), bucket(F.col("_o_at") + slack_us)))))
+    match = (F.col("_bucket") == F.col("_o_bucket")) & (F.abs(F.col(at) - F.col("_o_at")) <= slack_us)
+    for k in keys:
+        match &= F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+    return rows.withColumn("_bucket", bucket(F.col(at))).join(near, match, "left_anti").drop("_bucket")

@@ -132,15 +132,15 @@ def _used_rows(t: FleetTables, scope: DataFrame, internal_domain: str, internal_
 
 
 def used_rows(session_events: DataFrame, scope: DataFrame, internal_domain: str = FL.INTERNAL_DOMAIN,
-              internal_label: str = "Fleetops") -> DataFrame:
-    """Feed rows of used closes inside each scope row's window, before enrichment."""
+              internal_label: str = "Fleetops", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Feed rows of used closes inside each scope row's window, before enrichment, with ``extra`` columns of the log."""
     events = FL.used_closes(session_events)
     rounded = C.round_to_second("event_time")
     rows = (events.join(scope, "fqdn", "inner")
             .withColumn("_rounded", rounded)
             .filter((F.col("_rounded") >= F.col("window_start")) & (F.col("_rounded") < F.col("window_end")))
             .withColumn("_local", C.to_local("_rounded", F.col("tz")))
-            .select("fqdn", "_listing",
+            .select("fqdn", "_listing", *extra,
                     FL.classify_activity("username", internal_domain, internal_label).alias("entry_type"),
                     F.col("_rounded").alias("event_time"),
                     C.hour_of_day("_local").alias("hour_of_day"),

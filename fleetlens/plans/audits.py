@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
+from fleetlens.functions import filters as FL
 from fleetlens.operators import relational as REL
 from fleetlens.sources.tables import TABLE_NAMES, FleetTables, load_tables
 
@@ -114,38 +115,35 @@ def handset_inventory_summary(t: FleetTables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("devices")))
 
 
-def late_arrival_audit(session_events: DataFrame, arrival_order: str | None = None,
-                       segment_rows: int = 1_000_000) -> DataFrame:
-    """Session log rows that landed after a later day had already landed.
+def passed_on(receipts: DataFrame) -> DataFrame:
+    """When the export cursor passed a day, where that was later than the next midnight: ``(fqdn, day, passed)``.
 
-    A daily export sends a day once rows of a later day have arrived, so a
-    row is missed by the incremental export when, at the moment it landed,
-    the latest event time already landed for its tenant (the *high-water
-    mark*) was on a later UTC day.
-
-    Arrival order is ``arrival_order`` when given; otherwise it is the order
-    the rows were landed in: files by modification time and path, rows by
-    their position in the file.  The running maximum over that order is
-    computed in segments of ``segment_rows``: each segment is scanned on its
-    own and adds the maximum of all earlier segments, so no tenant is scanned
-    in one task.
+    Every run moves the cursor up to its date unless one of its chunks was
+    refused or is missing; then the days before wait for the next run that
+    succeeds.  One row per refused run.
+    """
+    status = receipts.groupBy("fqdn", "run_date", "chunk").agg(F.max(C.ack_result("body").cast("int")).alias("ok"))
+    failed = status.groupBy("fqdn", "run_date").agg(
+        F.min("ok").alias("ok"), F.countDistinct("chunk").alias("n"), F.max("chunk").alias("last")) \
+        .filter((F.col("ok") == 0) | (F.col("n") <= F.col("last")))
+    by_date = Window.partitionBy("fqdn").orderBy("run_date")
+    streak = failed.withColumn("_streak", F.date_sub("run_date", F.row_number().over(by_date)))
+    whole = Window.partitionBy("fqdn", "_streak")
+    return streak.select("fqdn", F.date_sub("run_date", 1).alias("day"),
+                         F.date_add(F.max("run_date").over(whole), 1).alias("passed"))
+
+
+def late_arrival_audit(landings: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Used sessions that landed when the export cursor had passed their day, so that no export sent them.
+
+    ``landings`` is the loader's register of the session log.  A row landed
+    twice counts once, by its first landing.  Returns its columns with the date
+    of the run that passed its day (``passed``) and how many days later it landed.
     """
-    if arrival_order:
-        rows = session_events.withColumn("_f0", F.lit(0)).withColumn("_f1", F.lit("")) \
-            .withColumn("_pos", F.col(arrival_order))
-    else:
-        rows = session_events.select("*", F.col("_metadata.file_modification_time").alias("_f0"),
-                                     F.col("_metadata.file_path").alias("_f1"),
-                                     F.col("_metadata.row_index").alias("_pos"))
-    rows = rows.withColumn("_seg", F.floor(F.col("_pos") / F.lit(segment_rows)))
-    segment = ["_f0", "_f1", "_seg"]
-    seg_max = rows.groupBy("fqdn", *segment).agg(F.max("event_time").alias("_segmax"))
-    wp = Window.partitionBy("fqdn").orderBy(*segment).rowsBetween(Window.unboundedPreceding, -1)
-    carried = seg_max.withColumn("_before", F.max("_segmax").over(wp)).drop("_segmax")
-    wr = Window.partitionBy("fqdn", *segment).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.join(carried, ["fqdn", *segment], "inner") \
-        .withColumn("landed_after", F.greatest(F.col("_before"), F.max("event_time").over(wr)))
-    late = marked.filter(F.to_date("landed_after") > F.to_date("event_time"))
-    return late.select("fqdn", "event_time", "event_type", "status", "username", "handset_id",
-                       "landed_after",
-                       F.datediff(F.to_date("landed_after"), F.to_date("event_time")).alias("days_late"))
+    columns = [c for c in landings.columns if c != "landed_at"]
+    first = FL.used_closes(landings).groupBy(*columns).agg(F.min("landed_at").alias("landed_at")) \
+        .withColumn("day", F.to_date("event_time"))
+    passed = first.join(passed_on(receipts), ["fqdn", "day"], "left") \
+        .withColumn("passed", F.coalesce("passed", F.date_add("day", 1)))
+    return passed.filter(F.col("landed_at") >= F.col("passed").cast("timestamp")).select(
+        *columns, "landed_at", "passed", F.datediff(F.to_date("landed_at"), F.col("passed")).alias("days_late"))

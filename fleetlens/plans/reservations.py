@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
+from fleetlens.operators import intervals as IV
 from fleetlens.operators import temporal as TMP
 from fleetlens.plans import activity as U
-from fleetlens.session import materialize
-from fleetlens.sources import fs
-from fleetlens.sources.tables import SCHEMAS, FleetTables
+from fleetlens.sources.merged import MergedTable
+from fleetlens.sources.tables import FleetTables
 
 STATE_COLUMNS = ("fqdn", "reservation_id", "last_id", "event_type", "status", "event_time", "handset_id",
                  "username", "reserved_to", "start_time", "end_time", "live")
@@ -40,21 +40,6 @@ def reservation_current_state(t: FleetTables) -> DataFrame:
     return current_state(t.reservation_events)
 
 
-def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of log rows into a current-state table, higher id winning.
-
-    Idempotent: merging the same batch again leaves the table unchanged, and
-    the result does not depend on the order batches arrive in.
-    """
-    incoming = current_state(batch)
-    if state is None:
-        return incoming
-    both = state.select(*STATE_COLUMNS).unionByName(incoming)
-    rows = both.withColumnRenamed("last_id", "id").drop("live")
-    return TMP.latest_version(rows, ["fqdn", "reservation_id"], "id") \
-        .withColumn("live", FL.live_reservation()).withColumnRenamed("id", "last_id").select(*STATE_COLUMNS)
-
-
 def active_reservations(t: FleetTables) -> DataFrame:
     """Live current reservations that are not deletions."""
     return reservation_current_state(t).filter(F.col("live") & (F.col("event_type") != "RESERVATION_DELETE"))
@@ -105,6 +90,15 @@ def double_booked_reservations(t: FleetTables, bucket_us: int = TMP.HOUR_US) ->
                         .alias("overlap_minutes"))
 
 
+def free_device_slots(t: FleetTables, start, end) -> DataFrame:
+    """When each device is free: the stretches of ``[start, end)`` between its active reservations."""
+    devices = t.handsets.select("fqdn", F.col("name").alias("handset_id")).distinct()
+    gaps = IV.uncovered(devices, active_reservations(t), ["fqdn", "handset_id"], "start_time", "end_time",
+                        C.ts_lit(start), C.ts_lit(end))
+    return gaps.select("fqdn", "handset_id", F.col("gap_start").alias("free_from"), F.col("gap_end").alias("free_until"),
+                       (C.elapsed_us("gap_start", "gap_end").cast("double") / 60_000_000).alias("free_minutes"))
+
+
 def idle_reserved_hours_monthly(t: FleetTables) -> DataFrame:
     """Reserved and idle reserved hours of live reservations per tenant and month of their end."""
     idle = U.reservation_idle_hours(t)
@@ -115,42 +109,23 @@ def idle_reserved_hours_monthly(t: FleetTables) -> DataFrame:
                  .alias("idle_hours")))
 
 
+STATE_SCHEMA = ("fqdn string, reservation_id string, last_id long, event_type string, status string, "
+                "event_time timestamp, handset_id string, username string, reserved_to string, start_time timestamp, "
+                "end_time timestamp, live boolean")
+
+
 class ReservationStateTable:
-    """Current-reservation table partitioned into hash buckets of (tenant, reservation id).
+    """Current-reservation table that batches of log rows are merged into, the higher id winning.
 
-    A batch of log rows is merged into the partitions it touches only (higher
-    id wins) and those partitions are overwritten; the rest of the table is
-    not rewritten.  Merging is idempotent and order-independent, so a batch
-    replayed after a failure leaves the table as if it had run once.
+    The result does not depend on the order of the batches, and a batch that is
+    merged again leaves the table as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("fqdn", "reservation_id"), F.lit(self.buckets)).cast("int")
-
-    def read(self) -> DataFrame | None:
-        if not any(n.startswith("_bucket=") for n in fs.child_names(self.spark, self.path)):
-            return None
-        return self.spark.read.parquet(self.path)
-
-    def merge(self, batch: DataFrame) -> None:
-        incoming = current_state(batch).withColumn("_bucket", self._bucket())
-        current = self.read()
-        if current is not None:
-            touched = incoming.select("_bucket").distinct()
-            current = current.join(touched, ["_bucket"], "left_semi").drop("_bucket")
-        merged = merge_state(current, batch).withColumn("_bucket", self._bucket())
-        merged = materialize(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = MergedTable(spark, path, ["fqdn", "reservation_id"], "last_id", STATE_SCHEMA)
+
+    def merge(self, batch: DataFrame, number: int | None = None) -> None:
+        self._table.merge(current_state(batch), number)
 
     def current(self) -> DataFrame:
-        table = self.read()
-        if table is None:
-            schema = current_state(self.spark.createDataFrame([], SCHEMAS["reservation_events"])).schema
-            return self.spark.createDataFrame([], schema)
-        return table.select(*STATE_COLUMNS)
+        return self._table.current()

@@ -10,6 +10,8 @@ successful closes with a positive duration, each covering
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from fleetlens.functions import filters as FL
 from fleetlens.operators import intervals as IV
 from fleetlens.operators import relational as REL
 from fleetlens.operators.temporal import HOUR_US, bucket_of, bucketed_range_pairs
+from fleetlens.session import materialize
 from fleetlens.sources.tables import FleetTables
 
 DURATION_BANDS = (
@@ -184,3 +187,47 @@ def unreserved_sessions(t: FleetTables, active_reservations: DataFrame, bucket_u
             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("_ms").alias("_ms"))
             .select("fqdn", "handset_id", "year", "month", "sessions", C.to_hours("_ms").alias("hours")))
 
+
+
+# Numbers of past weeks that a forecast may rest on.
+FORECAST_WEEKS = (2, 4, 8, 12, 20)
+
+
+def daily_sessions(t: FleetTables) -> DataFrame:
+    """Used sessions per tenant and UTC day; days without any have no row."""
+    return FL.used_closes(t.session_events).groupBy("fqdn", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"))
+
+
+def weekday_forecast(daily: DataFrame, cutoff: _dt.date, days: int, weeks: int) -> DataFrame:
+    """For each of ``days`` days from ``cutoff`` on, the mean of the same weekday in the last ``weeks`` weeks.
+
+    Tenants that started later have their mean over the weeks since then.
+    """
+    past = daily.filter(F.col("day") < C.date_lit(cutoff))
+    history = F.ceil(F.datediff(C.date_lit(cutoff), F.min("day")) / 7)
+    tenants = past.groupBy("fqdn").agg(F.least(F.lit(weeks), history).alias("_weeks"))
+    recent = past.filter(F.col("day") >= C.date_lit(cutoff - _dt.timedelta(weeks=weeks))) \
+        .groupBy("fqdn", F.weekday("day").alias("_weekday")).agg(F.sum("sessions").alias("_sum"))
+    last = C.date_lit(cutoff + _dt.timedelta(days=days - 1))
+    ahead = tenants.withColumn("day", F.explode(F.sequence(C.date_lit(cutoff), last))).withColumn("_weekday", F.weekday("day"))
+    return ahead.join(recent, ["fqdn", "_weekday"], "left").select(
+        "fqdn", "day", (F.coalesce("_sum", F.lit(0)) / F.col("_weeks")).alias("forecast"))
+
+
+def forecast_error(daily: DataFrame, forecast: DataFrame) -> float:
+    """The sum of squared differences between a forecast and what happened."""
+    joined = forecast.join(daily, ["fqdn", "day"], "left")
+    return joined.agg(F.sum(F.pow(F.col("forecast") - F.coalesce("sessions", F.lit(0)), F.lit(2)))).first()[0] or 0.0
+
+
+def forecast_daily_sessions(t: FleetTables, cutoff: _dt.date, days: int = 28) -> DataFrame:
+    """Expected used sessions per tenant for each of the ``days`` days from ``cutoff`` on.
+
+    How many past weeks count is tried out on the ``days`` days before
+    ``cutoff``: the number that would have forecast those best is used.
+    """
+    daily = materialize(daily_sessions(t).filter(F.col("day") < C.date_lit(cutoff)))
+    trial = cutoff - _dt.timedelta(days=days)
+    weeks = min(FORECAST_WEEKS, key=lambda n: forecast_error(daily, weekday_forecast(daily, trial, days, n)))
+    return weekday_forecast(daily, cutoff, days, weeks)

@@ -22,7 +22,7 @@ would give.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
@@ -253,3 +253,34 @@ def reservation_no_shows(t: FleetTables, start, end, email_like: str = "%") -> D
     return (token_reservations(t, start, end, email_like).filter(F.col("tokens_used") == 0)
             .select("fqdn", F.col("charging_or_reservation_id").alias("reservation_id"), "username",
                     "initiated_by", "handset_id", "start_time", "end_time", "tokens_charged").distinct())
+
+
+def account_statement_monthly(t: FleetTables, internal_domain: str = FL.INTERNAL_DOMAIN) -> DataFrame:
+    """What each billing account bought and was charged per month, with the balance carried from month to month.
+
+    A user's tokens belong to the account of the customer user of that name (the
+    lowest id, if several).  Every month between an account's first and last
+    entry has a row.  A balance may be negative.
+    """
+    customers = _customers(t, "%", internal_domain).filter(F.col("account_id").isNotNull())
+    account = customers.groupBy("fqdn", F.col("name").alias("username")).agg(F.min_by("account_id", "id").alias("account_id"))
+    devices = t.handsets.select("fqdn", F.col("name").alias("handsets"))
+    orders = t.credit_events.filter((F.col("event_type") == "ORDER_CREATE") & FL.is_success()).distinct()
+    segments = FL.billable_segments(t.billing_events).distinct().join(devices, ["fqdn", "handsets"], "left_semi")
+    booked = finished_reservations(t, "1900-01-01", "9999-12-31", internal_domain=internal_domain)
+    kinds = ("bought", "session_tokens", "reservation_tokens")
+    entries = REL.append_all(*[
+        rows.select("fqdn", F.col(user).alias("username"), F.trunc(at, "month").alias("month"),
+                    *[(tokens if k == kind else F.lit(0)).cast("long").alias(k) for k in kinds])
+        for kind, rows, user, at, tokens in (
+            ("bought", orders, "username", "event_time", F.col("num_of_tokens")),
+            ("session_tokens", segments, "username", "end_time", F.col("num_of_tokens")),
+            ("reservation_tokens", booked, "reserved_to", "end_time", C.tokens_for_us(C.elapsed_us("start_time", "end_time"))))])
+    keys = ["fqdn", "account_id"]
+    monthly = entries.join(account, ["fqdn", "username"]).groupBy(*keys, "month").agg(*[F.sum(k).alias(k) for k in kinds])
+    months = monthly.groupBy(*keys).agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")))
+                                        .alias("month"))
+    filled = months.join(monthly, [*keys, "month"], "left").fillna(0, list(kinds))
+    net = F.col("bought") - F.col("session_tokens") - F.col("reservation_tokens")
+    closing = F.sum(net).over(Window.partitionBy(*keys).orderBy("month"))
+    return filled.withColumn("closing", closing).select(*keys, "month", (F.col("closing") - net).alias("opening"), *kinds, "closing")

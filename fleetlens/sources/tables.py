@@ -24,6 +24,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "session_events": _schema(
         ("fqdn", S), ("event_time", TS), ("event_type", S), ("status", S), ("username", S),
         ("handset_id", S), ("duration_in_millis", L), ("event_data", S), ("cradle_id", S)),
+    "session_landings": _schema(
+        ("fqdn", S), ("event_time", TS), ("event_type", S), ("status", S), ("username", S),
+        ("handset_id", S), ("duration_in_millis", L), ("landed_at", TS)),
     "reservation_events": _schema(
         ("fqdn", S), ("id", L), ("reservation_id", S), ("event_time", TS), ("event_type", S),
         ("status", S), ("handset_id", S), ("username", S), ("reserved_to", S),
@@ -51,7 +54,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("fqdn", S), ("run_date", DT), ("chunk", L), ("body", S), ("received_at", TS)),
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The tables themselves, without the register that lists the session log's rows again.
+TABLE_NAMES = tuple(name for name in SCHEMAS if name != "session_landings")
 
 
 class SchemaMismatch(ValueError):
@@ -120,7 +124,7 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = False) -
 
 
 class FleetTables:
-    """The twelve fleet tables of one folder, each read on first use."""
+    """The fleet tables of one folder, each read on first use."""
 
     def __init__(self, spark: SparkSession, root: str, check: bool = False):
         self.spark = spark

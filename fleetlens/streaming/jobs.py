@@ -2,15 +2,11 @@
 
 Each job reads a log as a file stream (files in arrival order), keeps its
 progress in a checkpoint folder and writes results so that a micro-batch
-replayed after a failure replaces its own output instead of adding to it:
+replayed after a failure adds nothing twice:
 
 * append-only results go to Spark's file sink, which commits each batch once;
-* updated aggregates are upserted by key into a partitioned result table: each
-  micro-batch overwrites only the partitions it touches, and a replayed batch
-  writes the same rows again;
-* the reservation state table is partitioned by tenant and reservation hash
-  bucket; each micro-batch is merged into the partitions it touches (higher id
-  wins) and only those are overwritten.
+* updated results are merged by key into a table that remembers the last batch
+  it holds.
 
 ``available_now`` processes everything present and stops, so the same job
 serves scheduled catch-up runs and continuous operation.
@@ -18,16 +14,14 @@ serves scheduled catch-up runs and continuous operation.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
 from fleetlens.plans import reservations as RS
-from fleetlens.session import materialize
 from fleetlens.sources import fs
+from fleetlens.sources.merged import MergedTable
 from fleetlens.sources.tables import SCHEMAS
 
 LATENESS = "14 days"
@@ -45,8 +39,14 @@ def read_log_stream(spark: SparkSession, path: str, table: str, files_per_trigge
 
 
 def _without_repeats(events: DataFrame, lateness: str) -> DataFrame:
-    """Drop rows landed twice within ``lateness``; the state keeps a hash of each row, not the row."""
-    return (events.withWatermark("event_time", lateness).withColumn("_row", C.row_hash(events.columns))
+    """Drop rows landed twice within ``lateness``, and say in ``landed_at`` when a row's file landed.
+
+    Time counts by landing, not by event: files are read in the order they
+    landed, so no row ever comes too late to be looked at, however old its
+    event.  The state keeps a hash of each row, not the row.
+    """
+    return (events.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+            .withWatermark("landed_at", lateness).withColumn("_row", C.row_hash(events.columns))
             .dropDuplicatesWithinWatermark(["_row"]).drop("_row"))
 
 
@@ -59,77 +59,32 @@ def _run(writer, available_now: bool):
     return query
 
 
-class UpsertTable:
-    """A keyed result table that micro-batches upsert into, partition by partition.
-
-    Each batch's rows replace the stored rows with the same key.  Only the
-    partitions the batch touches are read and overwritten, so the table does
-    not grow with the number of batches and a replayed batch (same rows)
-    leaves it unchanged.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
-
-    def read(self) -> DataFrame | None:
-        marker = f"{self.partition_by[0]}="
-        if not any(n.startswith(marker) for n in fs.child_names(self.spark, self.path)):
-            return None
-        return self.spark.read.parquet(self.path)
-
-    def upsert(self, rows: DataFrame) -> None:
-        rows = materialize(rows)  # used several times below; a micro-batch is computed once
-        current = self.read()
-        merged = rows
-        if current is not None:
-            touched = rows.select(*self.partition_by).distinct()
-            kept = current.join(touched, self.partition_by, "left_semi") \
-                .join(rows.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(rows.select(*kept.columns))
-            merged = materialize(merged)  # read before its partitions are replaced
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).parquet(self.path))
-
-    def current(self, columns: Sequence[str], schema) -> DataFrame:
-        table = self.read()
-        if table is None:
-            return self.spark.createDataFrame([], schema)
-        return table.select(*columns)
-
-
-def upsert_writer(table: UpsertTable) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function upserting each micro-batch into ``table``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
-    return write
-
-
 def hourly_used_hours(spark: SparkSession, source: str, checkpoint: str, out: str,
                       lateness: str = LATENESS, files_per_trigger: int | None = None,
                       available_now: bool = True) -> DataFrame:
     """Hourly used sessions and hours per tenant from the session log stream.
 
-    Tumbling one-hour event-time windows with a watermark of ``lateness``:
-    rows later than that are dropped by design, and a window's state is
-    released once the watermark passes its end, so state stays bounded.
-    Updated windows are upserted every micro-batch into a table partitioned
-    by month, so a batch rewrites the few months it touches.
+    A one-hour window is written to ``out`` once, when the watermark (the newest
+    event time less ``lateness``) has passed its end and nothing can change it
+    any more; rows that land later are left out by design.  The returned table
+    adds the windows that are still open, counted from the end of the log.
     """
-    events = read_log_stream(spark, source, "session_events", files_per_trigger)
-    used = FL.used_closes(events).withWatermark("event_time", lateness)
-    agg = used.groupBy("fqdn", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum("duration_in_millis").alias("_ms"))
-    rows = agg.select("fqdn", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "sessions", (F.col("_ms").cast("double") / 3_600_000).alias("hours"),
-                      F.date_format(F.col("w.start"), "yyyy-MM").alias("month"))
-    table = UpsertTable(spark, out, ["fqdn", "window_start"], ["month"])
-    _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_writer(table)), available_now)
-    schema = "fqdn string, window_start timestamp, window_end timestamp, sessions long, hours double"
-    return table.current(["fqdn", "window_start", "window_end", "sessions", "hours"], schema)
+    def windows(events: DataFrame) -> DataFrame:
+        agg = events.groupBy("fqdn", F.window("event_time", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("sessions"), F.sum("duration_in_millis").alias("_ms"))
+        return agg.select("fqdn", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "sessions", (F.col("_ms").cast("double") / 3_600_000).alias("hours"))
+
+    used = FL.used_closes(read_log_stream(spark, source, "session_events", files_per_trigger))
+    _run(windows(used.withWatermark("event_time", lateness)).writeStream.outputMode("append").format("parquet")
+         .option("checkpointLocation", checkpoint).option("path", out), available_now)
+    final = spark.read.schema("fqdn string, window_start timestamp, window_end timestamp, sessions long, hours double") \
+        .parquet(out)
+    done = final.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    log = FL.used_closes(spark.read.schema(SCHEMAS["session_events"]).parquet(source))
+    if done is not None:
+        log = log.filter(F.col("event_time") >= F.timestamp_micros(F.lit(done)))
+    return final.unionByName(windows(log))
 
 
 def charge_totals(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -142,15 +97,16 @@ def charge_totals(spark: SparkSession, source: str, checkpoint: str, out: str,
         F.count(F.lit(1)).alias("segments"), F.sum("num_of_tokens").alias("tokens"),
         F.min("start_time").alias("first_start"), F.max("end_time").alias("last_end"), first)
     rows = agg.select("fqdn", "charging_id", "segments", "tokens", "first_start", "last_end",
-                      F.col("_first.username").alias("username"), F.col("_first.handsets").alias("handsets"),
-                      F.pmod(F.xxhash64("fqdn", "charging_id"), F.lit(16)).cast("int").alias("bucket"))
-    table = UpsertTable(spark, out, ["fqdn", "charging_id"], ["bucket"])
-    _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_writer(table)), available_now)
-    schema = ("fqdn string, charging_id string, segments long, tokens long, first_start timestamp, "
-              "last_end timestamp, username string, handsets string")
-    columns = ["fqdn", "charging_id", "segments", "tokens", "first_start", "last_end", "username", "handsets"]
-    return table.current(columns, schema)
+                      F.col("_first.username").alias("username"), F.col("_first.handsets").alias("handsets"))
+    table = MergedTable(spark, out, ["fqdn", "charging_id"], "batch",
+                        "fqdn string, charging_id string, segments long, tokens long, first_start timestamp, "
+                        "last_end timestamp, username string, handsets string, batch long")
+
+    def write(batch: DataFrame, number: int) -> None:
+        table.merge(batch.withColumn("batch", F.lit(number).cast("long")), number)
+
+    _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+    return table.current().drop("batch")
 
 
 def dedup_session_events(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -159,12 +115,12 @@ def dedup_session_events(spark: SparkSession, source: str, checkpoint: str, out:
     """Append-only clean copy of the session log without rows landed twice.
 
     Two rows are the same when all columns are equal.  Keys are remembered
-    for ``lateness`` of event time, which must exceed the largest landing
-    delay; the file sink commits each batch once, so a restart emits nothing
-    twice.
+    for ``lateness`` after a row landed, which must exceed the time between its
+    two landings; the file sink commits each batch once, so a restart emits
+    nothing twice.
     """
     events = read_log_stream(spark, source, "session_events", files_per_trigger)
-    clean = _without_repeats(events, lateness)
+    clean = _without_repeats(events, lateness).drop("landed_at")
     _run(clean.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
          .option("path", out), available_now)
     return spark.read.schema(SCHEMAS["session_events"]).parquet(out)
@@ -176,7 +132,7 @@ def reservation_state(spark: SparkSession, source: str, checkpoint: str, state_p
     table = RS.ReservationStateTable(spark, state_path)
     log = read_log_stream(spark, source, "reservation_events", files_per_trigger)
     _run(log.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda batch, batch_id: table.merge(batch)), available_now)
+         .foreachBatch(table.merge), available_now)
     return table.current()
 
 
@@ -187,17 +143,23 @@ def used_sessions_stream(spark: SparkSession, source: str, tables, scope: DataFr
 
     Closes are read from the session log stream, rows landed twice within
     ``lateness`` are dropped, and the rows are enriched by stream-static joins
-    with the registry scope and the user and device dimensions.  Rows later
-    than ``lateness`` are dropped by the watermark and need a batch rerun of
-    their window.  Reservations stay batch-only: later log rows revise them.
+    with the registry scope and the user and device dimensions.  Sessions that
+    landed more than ``lateness`` after they ended go to a part of their own,
+    see :func:`late_used_sessions`.  Reservations stay batch-only: later log
+    rows revise them.
     """
     from fleetlens.plans import activity as U
 
     events = read_log_stream(spark, source, "session_events", files_per_trigger)
-    clean = _without_repeats(events, lateness)
-    scope = U.with_listing(scope)
-    rows = U.used_rows(clean, scope)
-    feed = U.feed_select(U.enrich(rows, tables))
+    late = F.col("landed_at") > F.col("event_time") + F.expr(f"INTERVAL {lateness}")
+    clean = _without_repeats(events, lateness).withColumn("late", late)
+    rows = U.used_rows(clean, U.with_listing(scope), extra=("late",))
+    feed = U.feed_select(U.enrich(rows, tables), "late")
     _run(feed.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-         .option("path", out), available_now)
-    return spark.read.parquet(out)
+         .option("path", out).partitionBy("late"), available_now)
+    return spark.read.parquet(out).select(*U.FEED_COLUMNS)
+
+
+def late_used_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The feed rows under ``out`` whose sessions landed too late for the export of their day, to be sent again."""
+    return spark.read.parquet(out).filter(F.col("late").cast("boolean")).drop("late")

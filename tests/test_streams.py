@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import oracle
-from fleetlens.sources.tables import load_tables
+from fleetlens.plans import activity as U
+from fleetlens.sources.tables import SCHEMAS, load_tables
 from fleetlens.streaming import jobs as ST
+from tests.builders import land, ts
 from tests.compare import assert_same, duck, spark_rows
 
 SQL = oracle.all_sql()
@@ -67,7 +71,6 @@ def test_reservation_state_survives_restart(spark, sf0001, con, scratch):
 
 
 def test_used_sessions_stream_matches_batch_after_restart(spark, sf0001, scratch):
-    from fleetlens.plans import activity as U
     t = load_tables(spark, sf0001)
     scope = U.fleet_scope(t, "2024-07-01")
     _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[:3])
@@ -79,3 +82,38 @@ def test_used_sessions_stream_matches_batch_after_restart(spark, sf0001, scratch
     # The stream drops rows landed twice; the batch feed merges them by its distinct.
     want = U.activity_feed(t, scope).filter(F.col("entry_type") != "Unused")
     assert spark_rows(got.distinct()) == spark_rows(want)
+
+
+def test_rows_that_land_weeks_late_are_kept_apart_and_never_lost(spark, scratch):
+    user, day = "ann@client.example", 86_400
+    t = land(spark, f"{scratch}/tables",
+             tenants=[("a.example", "192.0.2.1", "UTC", None, "Y", "A Corp", "production")])
+
+    def row(time):
+        return "a.example", ts(time), "HS_CLOSE", "Success", user, "D1", 600_000, None, "C"
+    # Each file lands two hours after midnight of its day; the last one brings old sessions, one of them for the second time.
+    files = {"2024-03-02": ["2024-03-01 10:00", "2024-03-01 11:00"], "2024-05-02": ["2024-05-01 10:00"],
+             "2024-05-03": ["2024-03-01 12:00", "2024-05-01 10:00", "2024-05-02 10:00"]}
+    os.makedirs(f"{scratch}/landing")
+    for landed, times in files.items():
+        path = f"{scratch}/landing/{landed}.parquet"
+        pq.write_table(spark.createDataFrame([row(x) for x in times], SCHEMAS["session_events"]).toArrow(), path)
+        os.utime(path, (ts(f"{landed} 02:00").timestamp(),) * 2)
+    scope = U.fleet_scope(t, "2024-07-01")
+    got = ST.used_sessions_stream(spark, f"{scratch}/landing", t, scope, f"{scratch}/ckpt", f"{scratch}/out",
+                                  files_per_trigger=1)
+    times = lambda df: sorted(r[0] for r in df.select(F.date_format("event_time", "yyyy-MM-dd HH:mm")).collect())
+    assert times(got) == sorted({x for times in files.values() for x in times})
+    assert times(ST.late_used_sessions(spark, f"{scratch}/out")) == ["2024-03-01 12:00"]
+
+
+def test_hourly_windows_are_written_once_when_final(spark, sf0001, scratch):
+    _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[:3])
+    final = spark.read.schema("fqdn string, window_start timestamp, window_end timestamp")
+    ST.hourly_used_hours(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out", files_per_trigger=1)
+    first = set(map(tuple, final.parquet(f"{scratch}/out").collect()))
+    assert first and max(row[2] for row in first) < dt.datetime(2024, 3, 20)
+    _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[3:])
+    ST.hourly_used_hours(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out")
+    rows = list(map(tuple, final.parquet(f"{scratch}/out").collect()))
+    assert len(rows) == len(set(rows)) > len(first) and first < set(rows)
