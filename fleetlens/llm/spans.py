@@ -3,13 +3,15 @@
 All documents together are the reference.  It is indexed in blocks: runs of
 consecutive windows (of 20 words) that share their rarest-looking four words, so
 that equal windows always fall into equally named blocks, wherever they stand.
-Each document is then factored greedily against every block that starts earlier:
-a factor grows while the next window continues the same earlier passage, and at
-each factor's end the search starts anew with the window on the boundary, so no
-match across two factors is missed.  The factors are the duplicate spans.
+Each document is then factored against every block that starts earlier: a
+factor begins at a window that stood somewhere before, and grows for as long as
+the next window continues that same passage.  The factors are the duplicate
+spans.  All windows are looked up at once, by hash, instead of one factor after
+the other; so the boundaries between factors need no second search.
 
 A task first settles repeats among its own documents, so a passage that a third
-of all documents hold crosses the network about once per task.
+of all documents hold crosses the network about once per task.  Blocks of very
+frequent names are dealt out window by window.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from fleetlens.llm.words import GOLDEN, mixed, range_hashes, sequence_hashes, sl
 # Words whose hash names a block; fewer make longer blocks, more make rarer names.
 ANCHOR = 4
 
+# A name is frequent if about so many documents hold it at least so often.  This only spreads the work.
+COUNTED_DOCS, FREQUENT = 4_000, 20
+
 
 def _block_names(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window the smallest hash among its runs of ANCHOR words."""
@@ -60,45 +65,88 @@ def _repeats(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return again, first
 
 
-_SCHEMA = "name long, doc long, start long, windows long, marks binary, source long, source_start long"
-_NAMES = ["name", "doc", "start", "windows", "marks", "source", "source_start"]
+_SIGN, _FACTOR = np.uint64(1 << 63), np.uint64(1 << 31)
+
+
+def _packed(doc: np.ndarray, start: np.ndarray, count: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    """One binary value per row: document, start and count, sorting in that order, then ``sizes`` of the ``values``."""
+    ends = np.cumsum(sizes + 2)
+    heads = ends - sizes - 2
+    out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint64)
+    inner = np.ones(len(out), bool)
+    inner[heads] = inner[heads + 1] = False
+    out[heads] = (doc.astype(np.int64).view(np.uint64) ^ _SIGN).byteswap()
+    out[heads + 1] = (start.astype(np.uint64) << np.uint64(32) | count.astype(np.uint64)).byteswap()
+    out[inner] = values
+    offsets = np.append(0, ends * 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`_packed` was given."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].copy().view(np.uint64)
+    heads = (offsets[:-1] - offsets[0]) // 8
+    inner = np.ones(len(data), bool)
+    inner[heads] = inner[heads + 1] = False
+    second = data[heads + 1].byteswap()
+    return ((data[heads].byteswap() ^ _SIGN).view(np.int64), (second >> np.uint64(32)).astype(np.int64),
+            second & np.uint64(0xFFFFFFFF), np.diff(offsets) // 8 - 2, data[inner])
+
+
+def _windows(part: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
+    """All windows of the texts of ``part``: their document, start, block name and mark."""
+    data, starts, lengths, counts = words(part.column("text"))
+    hashes, text = range_hashes(data, starts, lengths), np.repeat(np.arange(len(counts)), counts)
+    at = np.flatnonzero(text[:max(0, len(text) - window + 1)] == text[window - 1:])  # windows within one text
+    names, marks = (_block_names(hashes, window), sequence_hashes(hashes, window)) if len(at) else (hashes, hashes)
+    return {"doc": part.column("id").to_numpy()[text[at]], "start": at - (np.cumsum(counts) - counts)[text[at]],
+            "name": names[at], "mark": marks[at]}
+
+
+def _frequent_names(texts: DataFrame, window: int) -> np.ndarray:
+    """Names of so many blocks that one task should not get them all."""
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = _windows(part, window)["name"]
+                found = found[np.append(True, found[1:] != found[:-1])[:len(found)]]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["name"])
+
+    counted = texts.sample(min(1.0, COUNTED_DOCS / max(1, texts.count())), seed=1)
+    found = counted.mapInArrow(names, "name long").groupBy("name").count().where(F.col("count") >= FREQUENT)
+    return found.select("name").toArrow()["name"].to_numpy().view(np.uint64)
 
 
-def _indexed(texts: DataFrame, window: int) -> DataFrame:
-    """Blocks of first windows with their ``marks``, and factors (without marks) that repeat text of the same task."""
+def _indexed(texts: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
+    """Blocks of first windows with their marks, and factors that repeat text of the same task."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 part = part.take(pa.array(np.argsort(part.column("id").to_numpy(), kind="stable")))
-                data, starts, lengths, counts = words(part.column("text"))
-                if len(starts) < window:
+                found = _windows(part, window)
+                if not len(found["doc"]):
                     continue
-                hashes, text = range_hashes(data, starts, lengths), np.repeat(np.arange(len(counts)), counts)
-                at = np.flatnonzero(text[:len(text) - window + 1] == text[window - 1:])  # windows within one text
-                if not len(at):
-                    continue
-                found = {"doc": part.column("id").to_numpy()[text[at]], "start": at - (np.cumsum(counts) - counts)[text[at]],
-                         "name": _block_names(hashes, window)[at], "mark": sequence_hashes(hashes, window)[at]}
                 again, first = _repeats(found)
                 factors = _factors(found, first, np.flatnonzero(again))
+                # Factors only pass through; any name spreads them.
                 spread = mixed(factors["doc"].astype(np.uint64) + factors["start"].astype(np.uint64) * GOLDEN)
-                none = pa.nulls(len(spread), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(spread.view(np.int64)), *(pa.array(factors[n]) for n in ("doc", "start", "windows")), none,
-                     *(pa.array(factors[n]) for n in ("source", "source_start"))], names=_NAMES)
+                sources = np.stack([factors["source"], factors["source_start"]], axis=1).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(spread.view(np.int64)), _packed(
+                    factors["doc"], factors["start"], factors["windows"].astype(np.uint64) | _FACTOR,
+                    np.full(len(spread), 2), sources.ravel().view(np.uint64))], names=["name", "block"])
 
                 kept = np.flatnonzero(~again)
-                doc, start, name = (found[n][kept] for n in ("doc", "start", "name"))
+                doc, start, name, mark = (found[n][kept] for n in ("doc", "start", "name", "mark"))
+                name = np.where(np.isin(name, frequent), mixed(mark), name)
                 begins = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(start) != 1)
                                                   | (name[1:] != name[:-1]))[:len(kept)])
-                offsets = pa.py_buffer(np.append(begins * 8, len(kept) * 8).astype(np.int32))
-                marks = pa.Array.from_buffers(pa.binary(), len(begins), [None, offsets, pa.py_buffer(found["mark"][kept])])
-                none = pa.nulls(len(begins), pa.int64())
+                count = np.diff(begins, append=len(kept))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[begins].view(np.int64)), pa.array(doc[begins]), pa.array(start[begins]),
-                     pa.array(np.diff(begins, append=len(kept))), marks, none, none], names=_NAMES)
+                    [pa.array(name[begins].view(np.int64)), _packed(doc[begins], start[begins], count, count, mark)],
+                    names=["name", "block"])
 
-    return texts.mapInArrow(index, _SCHEMA)
+    return texts.mapInArrow(index, "name long, block binary")
 
 
 def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
@@ -112,41 +160,43 @@ def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Blocks of one name meet in a task, in the order of the corpus.
-    blocks = _indexed(texts, window).repartition("name").sortWithinPartitions("name", "doc", "start")
+    blocks = _indexed(texts, window, _frequent_names(texts, window)).repartition("name").sortWithinPartitions("name", "block")
+    names = ["doc", "start", "windows", "source", "source_start"]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "start", "windows", "source", "source_start"]
-
-        def parsed(part: pa.RecordBatch) -> pa.RecordBatch:
-            count = part.column("windows").to_numpy()
-            block = np.repeat(np.arange(len(count)), count)
-            inner = np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
-            marks = part.column("marks")
-            offsets = np.frombuffer(marks.buffers()[1], np.int32)[marks.offset:marks.offset + len(marks) + 1]
-            found = {"doc": part.column("doc").to_numpy()[block], "start": part.column("start").to_numpy()[block] + inner,
-                     "name": part.column("name").to_numpy().view(np.uint64)[block],
-                     "mark": np.frombuffer(marks.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(np.uint64)}
+        def parsed(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+            found = {n: np.concatenate([part[n] for part in parts]) for n in parts[0]}
             again, first = _repeats(found)
             factors = _factors(found, first, np.flatnonzero(again))
             return pa.RecordBatch.from_arrays([pa.array(factors[n]) for n in names], names=names)
 
-        held: list[pa.RecordBatch] = []  # blocks whose name may go on in the next batch
+        held: list[dict[str, np.ndarray]] = []  # windows whose name may go on in the next batch
         for batch in batches:
-            known = pc.is_null(batch.column("marks"))
-            if (ready := batch.filter(known)).num_rows:
-                yield ready.select(names)
-            batch = batch.filter(pc.invert(known))
-            if not batch.num_rows:
+            doc, start, count, sizes, values = _unpacked(batch.column("block"))
+            known = (count & _FACTOR) != 0
+            inside = np.repeat(known, sizes)
+            if known.any():
+                sources = values[inside].view(np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (doc[known], start[known], (count[known] ^ _FACTOR).astype(np.int64),
+                                           np.ascontiguousarray(sources[:, 0]), np.ascontiguousarray(sources[:, 1]))], names=names)
+            if known.all():
                 continue
-            name = batch.column("name").to_numpy()
-            cut = int(np.searchsorted(name, name[-1]))
-            if held and held[-1].column("name")[-1].as_py() != name[-1] or cut:
-                whole = pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()
-                yield from map(parsed, whole)
+            sizes = sizes[~known]
+            block = np.repeat(np.flatnonzero(~known), sizes)
+            own = np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            found = {"doc": doc[block], "start": start[block] + own, "mark": values[~inside],
+                     "name": batch.column("name").to_numpy().view(np.uint64)[block]}
+            name = found["name"]
+            cut = int(np.flatnonzero(name == name[-1])[0])
+            if held and (cut or held[-1]["name"][-1] != name[-1]):
+                yield parsed([*held, {n: x[:cut] for n, x in found.items()}])
                 held = []
-            held.append(batch.slice(cut))
+            elif cut:
+                yield parsed([{n: x[:cut] for n, x in found.items()}])
+            held.append({n: x[cut:] for n, x in found.items()})
         if held:
-            yield from map(parsed, pa.Table.from_batches(held).combine_chunks().to_batches())
+            yield parsed(held)
 
     return blocks.mapInArrow(parse, "doc long, start long, windows long, source long, source_start long")
 

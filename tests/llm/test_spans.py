@@ -1,7 +1,9 @@
 import random
 
+import pyarrow as pa
 import pytest
 
+from fleetlens.llm import spans
 from fleetlens.llm.spans import without_repeats
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -21,8 +23,9 @@ def plain(texts, window):
     return out
 
 
-@pytest.mark.parametrize("window", [20, 7])
-def test_equals_looking_up_every_window(spark, window):
+@pytest.mark.parametrize(("window", "frequent"), [(20, 20), (7, 20), (7, 2)])
+def test_equals_looking_up_every_window(spark, monkeypatch, window, frequent):
+    monkeypatch.setattr(spans, "FREQUENT", frequent)
     rng = random.Random(4)
     passages = [prose(i, rng.randint(window - 2, 60)) for i in range(12)]
     texts = []
@@ -51,3 +54,16 @@ def test_repeated_rows_and_empty_tables(spark):
     assert sorted((r.doc_id, r.n_removed) for r in rows) == [(5, 0), (5, 0), (6, 50)]
     assert without_repeats(documents(spark, [text]).limit(0)).count() == 0
     assert without_repeats(documents(spark, [text, None], ids=[None, 1])).count() == 2
+
+
+def test_one_phrase_in_every_document(spark):
+    # The phrase names a block wherever its hash is the smallest around, each time among other words.
+    phrases = [prose(i, 4) for i in range(3000)]
+    names = spans._windows(pa.record_batch({"id": pa.array(range(3000)), "text": phrases}), 4)["name"]
+    phrase = phrases[int(names.argmin())]
+    texts = [f"{prose(i, 30)} {phrase} {prose(i + 5000, 30)}" for i in range(400)]
+    texts += [f"{prose(7, 30)} {phrase} {prose(5008, 30)}", f"x {texts[9]}"]
+    assert len(spans._frequent_names(documents(spark, texts).selectExpr("doc_id id", "text"), 20))
+    rows = without_repeats(documents(spark, texts)).collect()
+    want = plain(texts, 20)
+    assert all((r.n_words, r.n_removed, r.kept) == want[r.doc_id] for r in rows) and want[400][1] == 64 and want[401][1] == 64
