@@ -65,33 +65,34 @@ def _repeats(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return again, first
 
 
-_SIGN, _FACTOR = np.uint64(1 << 63), np.uint64(1 << 31)
+# Bytes of a window's mark that are sent: with the eight of its block's name they tell windows apart.
+MARK = 6
+_SIGN, _FACTOR, _HEAD = np.uint64(1 << 63), np.uint64(1 << 31), np.arange(16)
 
 
-def _packed(doc: np.ndarray, start: np.ndarray, count: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> pa.Array:
-    """One binary value per row: document, start and count, sorting in that order, then ``sizes`` of the ``values``."""
-    ends = np.cumsum(sizes + 2)
-    heads = ends - sizes - 2
-    out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint64)
+def _packed(doc: np.ndarray, start: np.ndarray, count: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> pa.Array:
+    """One binary value per row: document, start and count, sorting in that order, then ``sizes`` bytes of ``data``."""
+    ends = np.cumsum(sizes + 16)
+    heads = (ends - sizes - 16)[:, None] + _HEAD
+    out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint8)
     inner = np.ones(len(out), bool)
-    inner[heads] = inner[heads + 1] = False
-    out[heads] = (doc.astype(np.int64).view(np.uint64) ^ _SIGN).byteswap()
-    out[heads + 1] = (start.astype(np.uint64) << np.uint64(32) | count.astype(np.uint64)).byteswap()
-    out[inner] = values
-    offsets = np.append(0, ends * 8).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+    inner[heads] = False
+    out[heads] = np.stack([doc.astype(np.int64).view(np.uint64) ^ _SIGN, start.astype(np.uint64) << np.uint64(32)
+                           | count.astype(np.uint64)], axis=1).byteswap().view(np.uint8)
+    out[inner] = data
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(out)])
 
 
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """What :func:`_packed` was given."""
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].copy().view(np.uint64)
-    heads = (offsets[:-1] - offsets[0]) // 8
+    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    heads = (offsets[:-1] - offsets[0])[:, None] + _HEAD
     inner = np.ones(len(data), bool)
-    inner[heads] = inner[heads + 1] = False
-    second = data[heads + 1].byteswap()
-    return ((data[heads].byteswap() ^ _SIGN).view(np.int64), (second >> np.uint64(32)).astype(np.int64),
-            second & np.uint64(0xFFFFFFFF), np.diff(offsets) // 8 - 2, data[inner])
+    inner[heads] = False
+    first, second = np.ascontiguousarray(data[heads]).view(np.uint64).byteswap().T
+    return ((first ^ _SIGN).view(np.int64), (second >> np.uint64(32)).astype(np.int64), second & np.uint64(0xFFFFFFFF),
+            np.diff(offsets) - 16, data[inner])
 
 
 def _windows(part: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
@@ -134,7 +135,7 @@ def _indexed(texts: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
                 sources = np.stack([factors["source"], factors["source_start"]], axis=1).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(spread.view(np.int64)), _packed(
                     factors["doc"], factors["start"], factors["windows"].astype(np.uint64) | _FACTOR,
-                    np.full(len(spread), 2), sources.ravel().view(np.uint64))], names=["name", "block"])
+                    np.full(len(spread), 16), sources.ravel().view(np.uint8))], names=["name", "block"])
 
                 kept = np.flatnonzero(~again)
                 doc, start, name, mark = (found[n][kept] for n in ("doc", "start", "name", "mark"))
@@ -143,7 +144,9 @@ def _indexed(texts: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
                                                   | (name[1:] != name[:-1]))[:len(kept)])
                 count = np.diff(begins, append=len(kept))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[begins].view(np.int64)), _packed(doc[begins], start[begins], count, count, mark)],
+                    [pa.array(name[begins].view(np.int64)), _packed(
+                        doc[begins], start[begins], count, count * MARK,
+                        mark.view(np.uint8).reshape(-1, 8)[:, :MARK].ravel())],
                     names=["name", "block"])
 
     return texts.mapInArrow(index, "name long, block binary")
@@ -182,10 +185,12 @@ def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                            np.ascontiguousarray(sources[:, 0]), np.ascontiguousarray(sources[:, 1]))], names=names)
             if known.all():
                 continue
-            sizes = sizes[~known]
+            sizes = sizes[~known] // MARK
+            marks = np.zeros((int(sizes.sum()), 8), np.uint8)
+            marks[:, :MARK] = values[~inside].reshape(-1, MARK)
             block = np.repeat(np.flatnonzero(~known), sizes)
             own = np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            found = {"doc": doc[block], "start": start[block] + own, "mark": values[~inside],
+            found = {"doc": doc[block], "start": start[block] + own, "mark": marks.view(np.uint64)[:, 0],
                      "name": batch.column("name").to_numpy().view(np.uint64)[block]}
             name = found["name"]
             cut = int(np.flatnonzero(name == name[-1])[0])
