@@ -28,8 +28,9 @@ SIZE = 128  # of a block's vector
 HIDDEN = 24
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # A quote opens a value only behind an equals sign.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]{2,}")
 _SPACE = re.compile(r"\s+")
@@ -43,6 +44,8 @@ _ENDS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "
          "option": "option"}
 _BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                           "nav ol p pre section table ul".split())
+# Tags of text, which end a drawing that was never closed.
+_NOT_DRAWN = _BLOCKS_END_P | frozenset("b body br code dd dt em i img li small span strong".split())
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -57,13 +60,17 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             out.append((tuple(w for _, own in open_tags for w in own), text))
         parts.clear()
 
-    at = 0
+    at = drawings = 0  # open drawings (svg), whose text is none of the page's
     for token in _TOKEN.finditer(page):
-        parts.append(page[at:token.start()])
+        if not drawings:
+            parts.append(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
-        if not name:
+        if name == "svg":
+            drawings = max(0, drawings - 1) if token[2] else drawings + (not token[4].endswith("/"))
+        if not name or name == "svg" or drawings and name not in _NOT_DRAWN:
             continue
+        drawings = 0
         if name == "br":
             parts.append(" ")
         elif name not in _INLINE:
@@ -80,7 +87,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if name not in _EMPTY and name not in _INLINE:
             marks = " ".join(x for found in _NAMED.findall(token[4]) for x in found).lower()
             open_tags.append((name, (name, *_WORD.findall(marks))))
-    parts.append(page[at:])
+    if not drawings:
+        parts.append(page[at:])
     close()
     return out
 
@@ -90,20 +98,28 @@ def _place(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % 88
 
 
+@lru_cache(maxsize=100_000)
+def _text_place(word: str) -> int:
+    return zlib.crc32(b"text " + word.encode("utf-8", "replace")) % 32
+
+
 def features(found: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     """One vector per block: 88 places for path words, 32 for words of the text, 8 for its shape."""
     out = np.zeros((len(found), SIZE), np.float32)
     for row, (path, text) in zip(out, found, strict=True):
         for word in path:
             row[_place(word)] = 1
-        words = text[:2000].lower().split()  # a look at the wording; the text itself is kept whole
-        for word in words[:12]:
-            row[88 + _place("text " + word) % 32] += 0.1
+        words = text.lower().split()
+        row[88:120] = np.bincount(list(map(_text_place, words)), minlength=32) / len(words)
         row[120:] = (min(len(text), 1000) / 1000, len(words) < 4, len(words) > 12, text[-1] in ".!?:", "." in text[:-1],
                      len(path) / 20, text[0] in "©&|»", 1)
     return out
 
 
+# What menus, notices, forms and footers say; articles seldom do.
+_USUAL = """home|about us|contact|news|products|log in|sign up|search|menu|subscribe to our newsletter|share this|follow us
+read more|related articles|most read|next page|previous page|comments|leave a reply|reply|privacy policy|terms of use|cookie settings
+we use cookies to improve this site|accept all|advertisement|sponsored|all rights reserved|copyright""".replace("\n", "|").split("|")
 _FILLER = "ra len to vis or mel ta ne qui sol an der fi es un".split()
 # Ways to mark up the parts of a page: tag, class or id words.
 _MAIN = [("article", ""), ("main", ""), ("div", "content"), ("div", "article body"), ("div", "post entry"),
@@ -135,7 +151,8 @@ def _layout(rng: random.Random) -> tuple[list[tuple[tuple[str, ...], str]], list
         path = outer + marked(rng.choice(_OTHER[where]))
         inner = rng.choice([("ul", "li"), ("p",), (), ("div",), ("div", "p")])
         for _ in range(rng.randint(1, 7)):
-            found.append((path + inner, line(1, rng.choice([3, 10, 40]))))
+            usual = rng.random() < 0.15
+            found.append((path + inner, rng.choice(_USUAL).capitalize() if usual else line(1, rng.choice([3, 10, 40]))))
             labels.append(0)
 
     top = ("html", "body") + rng.choice([(), (), ("div",), ("div", "wrapper"), ("table", "tr")])
@@ -178,8 +195,8 @@ class BlockLabeller:
         i, f, o, g = np.split(z, 4, axis=1)
         return (*(1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (i, f, o)), np.tanh(g))
 
-    def _read(self, way: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of all steps; x is (steps, pages, SIZE), mask (steps, pages, 1)."""
+    def _read(self, way: str, x: np.ndarray, mask: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+        """Hidden states of all steps, and what ``gradients`` needs; x is (steps, pages, SIZE), mask (steps, pages, 1)."""
         steps, pages, _ = x.shape
         inputs = x @ self.weights[f"{way}x"] + self.weights[f"{way}c"]
         h = c = np.zeros((pages, HIDDEN), np.float32)
@@ -188,7 +205,8 @@ class BlockLabeller:
             i, f, o, g = self._gates(inputs[t] + h @ self.weights[f"{way}h"])
             new = f * c + i * g
             tanh = np.tanh(new)
-            trace.append((t, i, f, o, g, c, tanh, h))
+            if learning:
+                trace.append((t, i, f, o, g, c, tanh, h))
             h, c = o * tanh * mask[t], new * mask[t]
             states[t] = h
         return states, trace
@@ -200,7 +218,7 @@ class BlockLabeller:
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean log loss, by back-propagation through time."""
-        (forth, forth_trace), (back, back_trace) = self._read("f", x, mask), self._read("b", x, mask)
+        (forth, forth_trace), (back, back_trace) = (self._read(way, x, mask, learning=True) for way in "fb")
         both = np.concatenate([forth, back, x], axis=2)
         p = 1 / (1 + np.exp(-np.clip(both @ self.weights["out"], -30, 30)))
         error = (p - y[..., None]) * mask / mask.sum()

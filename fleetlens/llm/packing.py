@@ -110,13 +110,15 @@ class _Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   largest: int = 4096, end_id: int = 2, step_tokens: int = 1 << 17) -> DataFrame:
+                   largest: int = 4096, end_id: int = 2, step_tokens: int = 1 << 17,
+                   pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """Tokenize all documents and pack them into sequences of at most ``largest`` (a power of two) tokens.
 
     Every document, null and empty texts included, ends with ``end_id``; each
     of its ids lies in exactly one piece.  Repeated rows are packed as often as
     they occur.  Each partition is packed on its own, a bounded pool of tokens
-    at a time, so no shuffle is needed.
+    at a time, so no shuffle is needed, and sequence ids follow the order of
+    the rows to within ``pool_tokens``.
 
     Returns one row per piece: ``id_col``, start (its document's ids before
     it), length, doc_tokens, sequence_id, offset (place in the sequence),
@@ -153,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                     closed.extend(packer.add(seen, len(own) + 1))
                     waiting += len(own) + 1
                     seen += 1
-                if waiting >= POOL_TOKENS:
+                if waiting >= pool_tokens:
                     closed.extend(packer.pack(last=False))
                     yield from rows_of(closed)
                     rest = {piece[0] for tier in packer.tiers for piece in tier}

@@ -10,6 +10,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fleetlens.llm.words import range_hashes, text_bytes
 
@@ -37,7 +38,8 @@ class PieceEncoder:
     Texts are cut where a tokenizer that splits text by character kinds before
     it merges characters (byte-level BPE, or BPE with word ends) always cuts:
     between letters, digits and signs, before a space that precedes a word, and
-    before the last of several white characters.
+    before the last of several white characters.  A text that spells out one of
+    the tokenizer's added tokens is encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -45,7 +47,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -92,6 +94,18 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) and the number of ids of each text (null: none)."""
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode(texts)
+        ids, counts = self._encode(pc.if_else(pa.array(whole), "", texts))
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for i in np.flatnonzero(whole).tolist():
+            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.array([len(part) for part in parts])
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.hashes) > MEMORY_PIECES:
             self._forget()
         data, marks = text_bytes(texts)

@@ -22,6 +22,15 @@ def test_blocks_have_paths_and_clean_text():
     assert blocks("a < b") == [((), "a < b")]
 
 
+def test_drawings_and_stray_quotes_take_no_text_away():
+    texts = lambda page: [text for _, text in blocks(page)]
+    assert texts("<p>a</p><svg width='1'/><p>b</p>") == ["a", "b"]
+    assert texts("<p>a <svg><g><svg><text>x</text></svg><text>y</text></g></svg> b</p>") == ["a b"]
+    assert texts("<p>a</p><svg><text>x</text><p>b</p>") == ["a", "b"]
+    assert texts("<p title=it's>a</p><p>it's</p>") == ["a", "it's"]
+    assert texts("""<p title="a > b" class='c'>d</p><p ">e</p>""") == ["d", "e"]
+
+
 def test_slopes_equal_small_differences():
     rng = random.Random(1)
     made = [_layout(rng) for _ in range(3)]
@@ -57,10 +66,11 @@ def test_main_text_of_pages(spark):
              zip(model.label([found for found, _ in made]), made, strict=True)]
     assert np.concatenate(right).mean() > 0.95
     rows = [(0, PAGE, "x"), (1, None, None), (2, "", ""), (3, "<p>", "t"), (4, PAGE, "x"),
-            (5, "<article>" + "<p>word word word.</p>" * 3000 + "</article>", "")]
+            (5, "<article>" + "<p>word word word.</p>" * 3000 + "</article>", ""),
+            (6, "<article>" + "<p>word word word.</p>" * 100_000 + "</article>", "")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
     found = {r.page_id: r.text for r in main_text(pages, model).collect()}
     assert found[0] == found[4] == "A & B\nFirst bold line.\nSecond line, still."
     assert found[1] == found[2] == found[3] == ""
-    assert found[5].count("\n") == 2999
+    assert found[5].count("\n") == 2999 and found[6].count("\n") == 99_999
     assert main_text(pages.limit(0), model).count() == 0

@@ -1,5 +1,6 @@
 import os
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.token_files import from_bytes, read_token_files, to_bytes, write_token_files
@@ -20,8 +22,13 @@ def path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def tokenizer(name):
+    return Tokenizer.from_file(path(name))
+
+
 def plain(name, text):
-    return encoder(path(name)).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", FILES)
