@@ -45,7 +45,9 @@ def _without_repeats(events: DataFrame, lateness: str) -> DataFrame:
     landed, so no row ever comes too late to be looked at, however old its
     event.  The state keeps a hash of each row, not the row.
     """
-    return (events.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+    # Some stores date files to 1970, where a watermark begins: such rows would be behind it from the start.
+    landed = F.greatest(F.col("_metadata.file_modification_time"), F.lit("1970-01-02").cast("timestamp"))
+    return (events.select("*", landed.alias("landed_at"))
             .withWatermark("landed_at", lateness).withColumn("_row", C.row_hash(events.columns))
             .dropDuplicatesWithinWatermark(["_row"]).drop("_row"))
 

@@ -117,3 +117,11 @@ def test_hourly_windows_are_written_once_when_final(spark, sf0001, scratch):
     ST.hourly_used_hours(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out")
     rows = list(map(tuple, final.parquet(f"{scratch}/out").collect()))
     assert len(rows) == len(set(rows)) > len(first) and first < set(rows)
+
+
+def test_files_dated_to_1970_are_read(spark, sf0001, scratch):
+    _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[:1])
+    os.utime(f"{scratch}/landing/2024-01.parquet", (0, 0))
+    got = ST.dedup_session_events(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out")
+    want = spark.read.parquet(f"{scratch}/landing").distinct().count()
+    assert got.count() == want > 0
