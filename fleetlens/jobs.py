@@ -169,6 +169,14 @@ def account_statement_monthly(spark: SparkSession, root: str) -> DataFrame:
     return TK.account_statement_monthly(_t(spark, root))
 
 
+def token_order_depletion(spark: SparkSession, root: str) -> DataFrame:
+    return TK.token_order_depletion(_t(spark, root))
+
+
+def billing_reconciliation_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return TK.billing_reconciliation_monthly(_t(spark, root))
+
+
 def wasted_tokens_by_company_month(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
                                    end: _dt.date = LEDGER_END, email_like: str = "%") -> DataFrame:
     return TK.wasted_tokens_by_company_month(_t(spark, root), start, end, email_like)
@@ -225,6 +233,11 @@ def device_utilization_daily(spark: SparkSession, root: str) -> DataFrame:
     return S.device_utilization_daily(_t(spark, root))
 
 
+def weekly_activity_trend(spark: SparkSession, root: str, start: _dt.date = REPORT_START,
+                          end: _dt.date = REPORT_END) -> DataFrame:
+    return S.weekly_activity_trend(_t(spark, root), start, end)
+
+
 def forecast_daily_sessions(spark: SparkSession, root: str, start: _dt.date = FORECAST_START) -> DataFrame:
     """Expected sessions per tenant for the four weeks from ``start`` on."""
     return S.forecast_daily_sessions(_t(spark, root), start)
@@ -400,6 +413,13 @@ def stream_reservation_state(spark: SparkSession, root: str) -> DataFrame:
     return ST.reservation_state(spark, f"{root}/reservation_events.parquet", checkpoint, out)
 
 
+def stream_device_status(spark: SparkSession, root: str) -> DataFrame:
+    """Which devices are in use, by whom and since when."""
+    apply_settings(spark)
+    checkpoint, out = _stream_dirs(spark, "device-status")
+    return ST.device_status(spark, f"{root}/session_events.parquet", checkpoint, out)
+
+
 def stream_used_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The used-session feed rows of every active listing, computed as a restartable stream."""
     checkpoint, out = _stream_dirs(spark, "used-sessions")

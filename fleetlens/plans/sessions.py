@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
@@ -188,6 +188,31 @@ def unreserved_sessions(t: FleetTables, active_reservations: DataFrame, bucket_u
             .select("fqdn", "handset_id", "year", "month", "sessions", C.to_hours("_ms").alias("hours")))
 
 
+def weekly_activity_trend(t: FleetTables, start: _dt.date, end: _dt.date, recent_weeks: int = 4,
+                          internal_domain: str = FL.INTERNAL_DOMAIN) -> DataFrame:
+    """Customer hours per tenant and week from ``start`` to ``end`` (both Mondays), against the weeks just before.
+
+    ``change`` is the growth over the mean of the ``recent_weeks`` weeks before;
+    a week without sessions counts as 0 hours.  Sessions stored twice count once.
+    """
+    staff = F.coalesce(FL.ends_with_domain("username", internal_domain), F.lit(False))
+    # A short hash stands for the rest of the row, so that long event texts are not shuffled.
+    used = used_closes(t).filter(FL.in_window("event_time", start, end) & ~staff).select(
+        "fqdn", F.to_date(F.date_trunc("week", "event_time")).alias("week"), F.lower("username").alias("_user"),
+        "duration_in_millis", C.row_hash(t.session_events.columns).alias("_row")).distinct()
+    weekly = materialize(used.groupBy("fqdn", "week").agg(
+        F.sum("duration_in_millis").alias("_ms"), F.countDistinct("_user").alias("active_users")))
+    last = C.date_lit(end - _dt.timedelta(weeks=1))
+    weeks = weekly.select("fqdn").distinct().withColumn(
+        "week", F.explode(F.sequence(C.date_lit(start), last, F.expr("INTERVAL 7 DAYS"))))
+    filled = weeks.join(weekly, ["fqdn", "week"], "left").fillna(0, ["_ms", "active_users"])
+    by_week = Window.partitionBy("fqdn").orderBy("week")
+    before = F.sum("_ms").over(by_week.rowsBetween(-recent_weeks, -1))
+    recent = F.when(F.row_number().over(by_week) > recent_weeks, C.to_hours(before) / recent_weeks)
+    return filled.withColumn("hours", C.to_hours("_ms")).withColumn("recent_hours", recent).select(
+        "fqdn", "week", "hours", "active_users", "recent_hours",
+        F.when(F.col("recent_hours") > 0, F.col("hours") / F.col("recent_hours") - 1).alias("change"))
+
 
 # Numbers of past weeks that a forecast may rest on.
 FORECAST_WEEKS = (2, 4, 8, 12, 20)

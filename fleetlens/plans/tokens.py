@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions import columns as C
 from fleetlens.functions import filters as FL
 from fleetlens.operators import dimensions as DIM
+from fleetlens.operators import intervals as IV
 from fleetlens.operators import relational as REL
 from fleetlens.operators import temporal as TMP
+from fleetlens.plans import sessions as S
 from fleetlens.session import materialize
 from fleetlens.sources.tables import FleetTables
 
@@ -255,12 +257,12 @@ def reservation_no_shows(t: FleetTables, start, end, email_like: str = "%") -> D
                     "initiated_by", "handset_id", "start_time", "end_time", "tokens_charged").distinct())
 
 
-def account_statement_monthly(t: FleetTables, internal_domain: str = FL.INTERNAL_DOMAIN) -> DataFrame:
-    """What each billing account bought and was charged per month, with the balance carried from month to month.
+def account_entries(t: FleetTables, internal_domain: str = FL.INTERNAL_DOMAIN) -> DataFrame:
+    """Everything that billing accounts bought (``bought``) or were charged for (``session_tokens``, ``reservation_tokens``).
 
-    A user's tokens belong to the account of the customer user of that name (the
-    lowest id, if several).  Every month between an account's first and last
-    entry has a row.  A balance may be negative.
+    One row per entry with its time ``at`` and its ``tokens``.  A user's tokens
+    belong to the account of the customer user of that name (the lowest id, if
+    several).
     """
     customers = _customers(t, "%", internal_domain).filter(F.col("account_id").isNotNull())
     account = customers.groupBy("fqdn", F.col("name").alias("username")).agg(F.min_by("account_id", "id").alias("account_id"))
@@ -268,19 +270,100 @@ def account_statement_monthly(t: FleetTables, internal_domain: str = FL.INTERNAL
     orders = t.credit_events.filter((F.col("event_type") == "ORDER_CREATE") & FL.is_success()).distinct()
     segments = FL.billable_segments(t.billing_events).distinct().join(devices, ["fqdn", "handsets"], "left_semi")
     booked = finished_reservations(t, "1900-01-01", "9999-12-31", internal_domain=internal_domain)
-    kinds = ("bought", "session_tokens", "reservation_tokens")
     entries = REL.append_all(*[
-        rows.select("fqdn", F.col(user).alias("username"), F.trunc(at, "month").alias("month"),
-                    *[(tokens if k == kind else F.lit(0)).cast("long").alias(k) for k in kinds])
-        for kind, rows, user, at, tokens in (
-            ("bought", orders, "username", "event_time", F.col("num_of_tokens")),
-            ("session_tokens", segments, "username", "end_time", F.col("num_of_tokens")),
-            ("reservation_tokens", booked, "reserved_to", "end_time", C.tokens_for_us(C.elapsed_us("start_time", "end_time"))))])
-    keys = ["fqdn", "account_id"]
-    monthly = entries.join(account, ["fqdn", "username"]).groupBy(*keys, "month").agg(*[F.sum(k).alias(k) for k in kinds])
+        rows.select("fqdn", F.col(user).alias("username"), F.lit(kind).alias("kind"), F.col(at).alias("at"),
+                    tokens.cast("long").alias("tokens"), order.cast("string").alias("token_order_id"))
+        for kind, rows, user, at, tokens, order in (
+            ("bought", orders, "username", "event_time", F.col("num_of_tokens"), F.col("token_order_id")),
+            ("session_tokens", segments, "username", "end_time", F.col("num_of_tokens"), F.lit(None)),
+            ("reservation_tokens", booked, "reserved_to", "end_time",
+             C.tokens_for_us(C.elapsed_us("start_time", "end_time")), F.lit(None)))])
+    return entries.join(account, ["fqdn", "username"])
+
+
+def account_statement_monthly(t: FleetTables, internal_domain: str = FL.INTERNAL_DOMAIN) -> DataFrame:
+    """What each billing account bought and was charged per month, with the balance carried from month to month.
+
+    Every month between an account's first and last entry has a row.  A
+    balance may be negative.
+    """
+    kinds, keys = ("bought", "session_tokens", "reservation_tokens"), ["fqdn", "account_id"]
+    monthly = account_entries(t, internal_domain).groupBy(*keys, F.trunc("at", "month").alias("month")).agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("tokens")).otherwise(0)).alias(k) for k in kinds])
     months = monthly.groupBy(*keys).agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")))
                                         .alias("month"))
     filled = months.join(monthly, [*keys, "month"], "left").fillna(0, list(kinds))
     net = F.col("bought") - F.col("session_tokens") - F.col("reservation_tokens")
     closing = F.sum(net).over(Window.partitionBy(*keys).orderBy("month"))
     return filled.withColumn("closing", closing).select(*keys, "month", (F.col("closing") - net).alias("opening"), *kinds, "closing")
+
+
+def token_order_depletion(t: FleetTables, internal_domain: str = FL.INTERNAL_DOMAIN, step: int = 10_000) -> DataFrame:
+    """How far each token order is used up, and since when, if charges use up an account's orders one after the other.
+
+    Orders and charges are laid along one line of tokens per account: an order
+    ends at the sum of all orders up to it, a charge covers the stretch between
+    the sums before and after it.  The charge that covers an order's end is the
+    one that used it up.  Both sides are cut into stretches of ``step`` tokens,
+    so this is an equi-join, however many orders and charges an account has.
+    Charges made before an order count against it too; it is then used up from
+    the start.
+    """
+    keys = ["fqdn", "account_id"]
+    entries = materialize(account_entries(t, internal_domain).filter(F.col("tokens") > 0))
+    orders = entries.filter(F.col("kind") == "bought").withColumn("_day", TMP.bucket_of("at", TMP.DAY_US)) \
+        .withColumn("_one", F.lit(1))
+    in_order = [F.col("at"), F.col("token_order_id").asc_nulls_first(), F.col("tokens"), F.col("username")]
+    orders = IV.bucketed_running_sum(orders, keys, "_day", in_order, "_one", "seq")
+    orders = IV.bucketed_running_sum(orders, keys, "_day", in_order, "tokens", "_through")
+
+    charges = entries.filter(F.col("kind") != "bought").groupBy(*keys, "at").agg(F.sum("tokens").alias("_charged")) \
+        .withColumn("_day", TMP.bucket_of("at", TMP.DAY_US))
+    charges = materialize(IV.bucketed_running_sum(charges, keys, "_day", [F.col("at")], "_charged", "_sum"))
+    totals = charges.groupBy(*keys).agg(F.max("_sum").alias("_total"))
+
+    def stretch(c):
+        return F.floor((c - 1) / step).cast("long")
+    reached = charges.select(*keys, F.col("at").alias("_reached"), "_sum", (F.col("_sum") - F.col("_charged")).alias("_before"),
+                             F.explode(F.sequence(stretch(F.col("_sum") - F.col("_charged") + 1), stretch(F.col("_sum"))))
+                             .alias("_stretch"))
+    ends = orders.withColumn("_stretch", stretch(F.col("_through"))).alias("o")
+    same = [F.col(f"o.{k}") == F.col(f"c.{k}") for k in (*keys, "_stretch")]
+    covers = (F.col("c._before") < F.col("o._through")) & (F.col("o._through") <= F.col("c._sum"))
+    found = ends.join(reached.alias("c"), [*same, covers], "left").select("o.*", "c._reached").join(totals, keys, "left")
+    earlier = F.col("_through") - F.col("tokens")
+    used = F.greatest(F.lit(0), F.least(F.col("tokens"), F.coalesce("_total", F.lit(0)) - earlier)).cast("long")
+    return found.select(*keys, "seq", "token_order_id", F.col("at").alias("ordered_at"), "tokens", used.alias("used"),
+                        (F.col("tokens") - used).alias("remaining"),
+                        F.when(F.col("_reached").isNotNull(), F.greatest("at", "_reached")).alias("used_up_at"))
+
+
+def billing_reconciliation_monthly(t: FleetTables, internal_domain: str = FL.INTERNAL_DOMAIN,
+                                   bucket_us: int = TMP.HOUR_US) -> DataFrame:
+    """Per metered customer user and month: time used without a charge, and time charged without use.
+
+    Used time counts as charged while a billing segment or a booking of the
+    same user and device runs.  Overlapping times count once.
+    """
+    users = _customers(t, "%", internal_domain).join(DIM.metered_accounts(t.accounts), ["fqdn", "account_id"], "left_semi") \
+        .select("fqdn", F.col("name").alias("username")).distinct()
+    billed = FL.billable_segments(t.billing_events).filter(F.col("num_of_tokens") > 0)
+    booked = finished_reservations(t, "1900-01-01", "9999-12-31", internal_domain=internal_domain)
+    layers = ("used", "billed", "booked")
+    times = REL.append_all(*[
+        rows.select("fqdn", F.col(user).alias("username"), F.col(device).alias("handset_id"), "start_time",
+                    F.col(end).alias("end_time"), F.lit(layer).alias("layer"))
+        for layer, rows, user, device, end in (
+            ("used", S.session_intervals(t), "username", "handset_id", "event_time"),
+            ("billed", billed, "username", "handsets", "end_time"),
+            ("booked", booked, "reserved_to", "handset_id", "end_time"))])
+    times = times.filter(F.col("handset_id").isNotNull()).join(users, ["fqdn", "username"], "left_semi")
+    open_ = IV.open_layers(times, ["fqdn", "username", "handset_id"], "start_time", "end_time", "layer", layers, bucket_us)
+    used, billed, booked = (F.col(layer) > 0 for layer in layers)
+    month = F.to_date(F.date_trunc("month", F.timestamp_micros(F.col("_b") * F.lit(bucket_us))))
+
+    def minutes(when):
+        return F.sum(F.when(when, F.col("length_us")).otherwise(0)).cast("double") / 60_000_000
+    return open_.filter(used | billed).groupBy("fqdn", "username", month.alias("month")).agg(
+        minutes(used).alias("used_minutes"), minutes(used & ~billed & ~booked).alias("uncharged_minutes"),
+        minutes(billed).alias("billed_minutes"), minutes(billed & ~used).alias("unused_minutes"))

@@ -14,7 +14,7 @@ serves scheduled catch-up runs and continuous operation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
@@ -138,6 +138,41 @@ def reservation_state(spark: SparkSession, source: str, checkpoint: str, state_p
     return table.current()
 
 
+def _reversed_rank(name) -> Column:
+    """Text that sorts the other way round than ``name`` does in byte order, with NULL (as NULL) at the low end."""
+    return F.concat(F.translate(F.hex(name), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
+def device_status(spark: SparkSession, source: str, checkpoint: str, out: str,
+                  files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """A board of all devices: in use or free, by whom and since when, kept up to date from the session log stream.
+
+    The newest open or close that is not an error decides; at one instant a
+    close wins, then the smallest user name.  ``last_seen`` counts rows of any
+    kind.  Both are maxima, so the order in which rows arrive, repeated rows and
+    replayed batches make no difference.
+    """
+    events = read_log_stream(spark, source, "session_events", files_per_trigger).filter(F.col("handset_id").isNotNull())
+    closed = F.col("event_type") == "HS_CLOSE"
+    decides = F.coalesce(F.col("event_type").isin("HS_OPEN", "HS_CLOSE") & FL.not_error(), F.lit(False))
+    # A device has up to two rows: when it was last seen, and what decides its state.
+    rows = events.withColumn("decides", F.explode(F.when(decides, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))) \
+        .select("fqdn", "handset_id", "decides", F.when(F.col("decides"), F.col("username")).alias("username"),
+                F.struct(F.col("event_time").alias("at"), (F.col("decides") & closed).alias("closed"),
+                         F.when(F.col("decides"), _reversed_rank("username")).alias("rank")).alias("mark"))
+    table = MergedTable(spark, out, ["fqdn", "handset_id", "decides"], "mark",
+                        "fqdn string, handset_id string, decides boolean, username string, "
+                        "mark struct<at: timestamp, closed: boolean, rank: string>")
+    _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.merge), available_now)
+
+    def of_state(c):
+        return F.max(F.when(F.col("decides"), c))
+    state = F.when(of_state(F.col("mark.closed")), "free").when(~of_state(F.col("mark.closed")), "in use").otherwise("unknown")
+    return table.current().groupBy("fqdn", "handset_id").agg(
+        state.alias("state"), of_state(F.col("mark.at")).alias("since"), of_state(F.col("username")).alias("username"),
+        F.max("mark.at").alias("last_seen"))
+
+
 def used_sessions_stream(spark: SparkSession, source: str, tables, scope: DataFrame, checkpoint: str, out: str,
                          lateness: str = LATENESS, files_per_trigger: int | None = None,
                          available_now: bool = True) -> DataFrame:

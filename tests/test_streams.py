@@ -70,6 +70,27 @@ def test_reservation_state_survives_restart(spark, sf0001, con, scratch):
     assert_same(result, con, SQL["stream_reservation_state"])
 
 
+def test_device_status_does_not_depend_on_the_order_of_arrival(spark, sf0001, con, scratch):
+    _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[4:])
+    ST.device_status(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out", files_per_trigger=1)
+    _land_in_parts(spark, sf0001, "session_events", scratch, MONTHS[:4])
+    result = ST.device_status(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out", files_per_trigger=2)
+    assert_same(result, con, SQL["stream_device_status"])
+
+
+def test_at_one_instant_a_close_and_then_the_smallest_name_decide(spark, scratch):
+    def row(device, kind, user, time="2024-03-01 10:00", status="Success"):
+        return "a.example", ts(time), kind, status, user, device, 1, None, "C"
+    land(spark, scratch, session_events=[
+        row("D1", "HS_OPEN", "a"), row("D1", "HS_CLOSE", None), row("D1", "HS_CLOSE", "bb"), row("D1", "HS_CLOSE", "b"),
+        row("D1", "HS_CLOSE", "\u00e9"), row("D1", "HS_OPEN", "z", "2024-03-01 11:00", None), row("D2", "HS_OPEN", None),
+        row("D2", "HS_CLOSE", "a", "2024-03-01 09:00"), row("D3", "HS_REBOOT", "a"), row(None, "HS_OPEN", "a")])
+    got = ST.device_status(spark, f"{scratch}/session_events.parquet", f"{scratch}/ckpt", f"{scratch}/out")
+    at = lambda hour: dt.datetime(2024, 3, 1, hour)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [
+        ("D1", "free", at(10), "b", at(11)), ("D2", "in use", at(10), None, at(10)), ("D3", "unknown", None, None, at(10))]
+
+
 def test_used_sessions_stream_matches_batch_after_restart(spark, sf0001, scratch):
     t = load_tables(spark, sf0001)
     scope = U.fleet_scope(t, "2024-07-01")
