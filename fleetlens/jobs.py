@@ -17,9 +17,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.filters import FORMER_PARTNER_DOMAIN
 from fleetlens.operators import dimensions as DIM
 from fleetlens.plans import audits as A
+from fleetlens.plans import churn as CH
 from fleetlens.plans import corrections as CR
+from fleetlens.plans import erasure as ER
 from fleetlens.plans import export as E
 from fleetlens.plans import facts as FA
 from fleetlens.plans import reports as R
@@ -243,6 +246,11 @@ def forecast_daily_sessions(spark: SparkSession, root: str, start: _dt.date = FO
     return S.forecast_daily_sessions(_t(spark, root), start)
 
 
+def user_churn_risk(spark: SparkSession, root: str, start: _dt.date = FORECAST_START) -> DataFrame:
+    """The risk that an active user has no session in the four weeks from ``start`` on."""
+    return CH.user_churn_risk(_t(spark, root), start)
+
+
 def unreserved_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return S.unreserved_sessions(t, RS.active_reservations(t))
@@ -310,6 +318,15 @@ def late_session_resend(spark: SparkSession, root: str, end: _dt.date | None = N
     return CR.resend_late_sessions(late, REPLAY_FIRST, end, state or work_dir(spark, "resend"))
 
 
+def idle_hours_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return CR.idle_hours_corrections(_t(spark, root))
+
+
+def erase_partner_users(spark: SparkSession, root: str, files: str | None = None) -> DataFrame:
+    """Write all tables that name users without those of the former partner, to the new folder ``files`` if given."""
+    return ER.erase_users(_t(spark, root), FORMER_PARTNER_DOMAIN, files or work_dir(spark, "erased"))
+
+
 def session_fact_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean session table and its quarantine; return the clean one."""
     t, path = _t(spark, root), work_dir(spark, "session-facts")

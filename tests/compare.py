@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("session_events", "reservation_events", "billing_events", "credit_events", "fleet_users", "handsets",
+TABLES = ("session_events", "session_landings", "reservation_events", "billing_events", "credit_events", "fleet_users", "handsets",
           "memberships", "roles", "group_defs", "accounts", "tenants", "upload_receipts")
 
 
