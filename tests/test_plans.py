@@ -8,7 +8,8 @@ from fleetlens import jobs
 
 JOBS = ["fleet_activity_export", "session_report", "token_ledger", "peak_concurrent_sessions",
         "device_utilization_daily", "overlapping_sessions_audit", "double_booked_reservations",
-        "unreserved_sessions", "orphan_references_audit", "monthly_activity_by_role", "user_last_activity_any"]
+        "unreserved_sessions", "orphan_references_audit", "monthly_activity_by_role", "user_last_activity_any",
+        "weekly_activity_trend", "token_order_depletion", "billing_reconciliation_monthly", "idle_hours_corrections"]
 
 
 @pytest.mark.parametrize("name", JOBS)
