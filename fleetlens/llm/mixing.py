@@ -6,30 +6,28 @@ slot floor(j / w) and must run before slot ceil((j + 1) / w); among the blocks
 that may run, the one with the earliest deadline gets the slot.  At every slot
 each source is then less than one block away from its share.
 
-A schedule has a bounded number of blocks: in a larger collection blocks are
-larger, so the mixture is as even as ever in relation to the whole.
+Every source has a turn of its own and blocks have the same size in every
+collection.  The schedule is made from one number per source and holds two per
+block, a tiny part of the text that the block stands for.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import sized
+from fleetlens.llm.frames import BROADCAST_ROWS, sized
 from fleetlens.session import materialize
 
 # Documents of one source that a task orders together; a large source is spread over many such parts.
 PART_ROWS = 5_000
 
-# Blocks of a schedule (and one more per source), and sources that have a turn of their own: beyond that, sources
-# share turns.  Both bound what is sent to every executor, about 10 MB.
-MOST_BLOCKS, MOST_SOURCES = 200_000, 100_000
-
 
 def schedule(weights: list[float], blocks: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The order in which all ``blocks`` of each source run: source and block number per slot.
@@ -46,19 +44,26 @@ def schedule(weights: list[float], blocks: list[int]) -> tuple[np.ndarray, np.nd
     waiting = [window(source, 0) for source, n in enumerate(blocks) if n]
     heapq.heapify(waiting)
     ready: list[tuple[int, int, int]] = []
-    order, now = [], 0
+    sources, numbers, now = array("q"), array("q"), 0
     while waiting or ready:
         if not ready:
             now = max(now, waiting[0][0])
         while waiting and waiting[0][0] <= now:
             heapq.heappush(ready, heapq.heappop(waiting)[1:])
         _, source, block = heapq.heappop(ready)
-        order.append((source, block))
+        sources.append(source)
+        numbers.append(block)
         now += 1
         if block + 1 < blocks[source]:
             heapq.heappush(waiting, window(source, block + 1))
-    found = np.array(order, np.int64).reshape(-1, 2)
-    return found[:, 0], found[:, 1]
+    return np.array(sources, np.int64), np.array(numbers, np.int64)
+
+
+def _lookup(spark: SparkSession, **columns) -> DataFrame:
+    """A table of these columns, sent to every executor unless it is large; then it is joined by a shuffle."""
+    rows = pa.table({name: pa.array(values) for name, values in columns.items()})
+    found = spark.createDataFrame(rows)
+    return F.broadcast(found) if rows.num_rows <= BROADCAST_ROWS else found.hint("merge")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id",
@@ -82,8 +87,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
         F.greatest(F.coalesce(F.length(text_col), F.lit(0)), F.lit(1)).cast("long").alias("chars")))
     volumes = materialize(rows.groupBy("_source").agg(F.sum("chars").alias("volume"), F.count("*").alias("n")))
-    count = volumes.count()
-    turn = F.xxhash64("_source") if count <= MOST_SOURCES else F.pmod(F.xxhash64("_source"), F.lit(MOST_SOURCES))
+    turn = F.xxhash64("_source")
     if weights is None:
         weighted = volumes.withColumn("weight", F.pow("volume", F.lit(exponent)))
     else:
@@ -95,12 +99,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     turns = weighted.groupBy(turn.alias("turn")).agg(
         F.sum("weight").alias("weight"), F.sum("volume").alias("volume"), F.sum("n").alias("n")).orderBy("turn").toArrow()
     volume, names = turns["volume"].to_numpy(), turns["turn"].to_numpy()
-    block_chars = max(block_chars, int(volume.sum()) // MOST_BLOCKS)
     source, block = schedule(turns["weight"].to_pylist(), (-(-volume // block_chars)).tolist())
-    slots = F.broadcast(spark.createDataFrame(pa.table(
-        {"turn": pa.array(names[source]), "block": pa.array(block), "slot": pa.array(np.arange(len(block)))})))
-    parts = F.broadcast(spark.createDataFrame(pa.table(
-        {"turn": turns["turn"], "parts": pa.array(1 + turns["n"].to_numpy() // PART_ROWS)})))
+    slots = _lookup(spark, turn=names[source], block=block, slot=np.arange(len(block)))
+    parts = _lookup(spark, turn=names, parts=1 + turns["n"].to_numpy() // PART_ROWS)
 
     # Running volume per source, in parts of bounded size: within a part by a window, between parts by their sums.
     spread = F.xxhash64(F.col("_id").cast("string"), F.lit("order"))

@@ -68,6 +68,13 @@ def test_mixture_holds_every_row_and_follows_the_weights(spark):
     assert mix_sources(docs.limit(0)).count() == in_mixed_order(docs.limit(0)).count() == 0
 
 
+def test_every_source_has_its_own_turn_and_blocks_keep_their_size(spark):
+    many = spark.range(100_001).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"), F.lit("x").alias("text"))
+    assert mix_sources(many).select("slot").distinct().count() == 100_001
+    long = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert mix_sources(long, block_chars=1).where("block = place and slot = place").count() == 50
+
+
 def plain_segments(scores):
     """Maximal segments by their definition: the best segment, then the best of what is left on either side."""
     if not scores:
