@@ -46,7 +46,8 @@ def newest_per_group(df: DataFrame, group: Sequence[str], time_col: str, order:
     the rows are counted (a partial aggregation), and the newest buckets that
     together hold at least ``k`` rows are kept.  Only those rows reach the
     final ranking, so its input is ``k`` plus one bucket per group, however
-    large the group.  The result is exact.
+    large the group.  The cuts, one row per group, are sent to the rows, which
+    are not gathered by group before.  The result is exact.
     """
     return _first_k_by_time(df, group, time_col, order, k, bucket_us, rank_col, newest=True)
 
@@ -70,7 +71,7 @@ def _first_k_by_time(df, group, time_col, order, k, bucket_us, rank_col, newest)
     reached = counts.withColumn("_cum", F.sum("_n").over(w)).filter(F.col("_cum") >= k).groupBy(*group)
     cutoff = reached.agg((F.max("_b") if newest else F.min("_b")).alias("_cut"))
     inside = (F.col("_b") >= F.col("_cut")) if newest else (F.col("_b") <= F.col("_cut"))
-    kept = df.withColumn("_b", b).join(cutoff, list(group), "left") \
+    kept = df.withColumn("_b", b).join(F.broadcast(cutoff), list(group), "left") \
         .filter(F.col("_cut").isNull() | (F.col("_b").isNotNull() & inside)).drop("_b", "_cut")
     return ranked(kept, group, order, k, rank_col)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from fleetlens.sources.tables import SCHEMAS, load_tables
 
 
@@ -25,3 +27,9 @@ def land(spark, root: str, **rows):
         df = spark.createDataFrame(data, schema)
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, f"{name}.parquet"))
     return load_tables(spark, root)
+
+
+def most_in_one_task(df) -> float:
+    """The largest share of the rows that one task returns."""
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    return max(sizes) / sum(sizes)

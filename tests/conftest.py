@@ -48,3 +48,15 @@ def odd() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="fleetlens-run-")
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Plans as for large tables: no join sends a side to all tasks unless it is told to."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import intervals as IV
 from fleetlens.operators import relational as REL
 from fleetlens.operators import temporal as TMP
+from tests.builders import most_in_one_task
 
 T0 = dt.datetime(2024, 1, 1)
 BUCKET_US = 10 * 60 * 1_000_000  # ten-minute buckets
@@ -133,3 +134,19 @@ def test_oldest_per_group_puts_untimed_rows_last(spark):
             mine = [r for r in rows if r[0] == g]
             want = sorted(mine, key=lambda r: (r[1] is None, r[1] or T0, r[2]))[:k]
             assert sorted(r.id for r in got if r.g == g) == sorted(r[2] for r in want)
+
+
+def test_time_of_one_busy_user_is_cut_by_many_tasks(spark, shuffled_joins):
+    rows = [("u", "d", _t(i * 10), _t(i * 10 + 5), "a") for i in range(400)]
+    users = spark.createDataFrame([("u",)], "k string")
+    times = spark.createDataFrame(rows, "k string, d string, s timestamp, e timestamp, layer string").join(users, "k", "left_semi")
+    cut = IV.open_layers(times, ["k", "d"], "s", "e", "layer", ["a", "b"], BUCKET_US)
+    assert cut.count() == 400
+    assert most_in_one_task(cut) < 0.5
+
+
+def test_newest_rows_are_cut_before_they_are_gathered_by_group(spark, shuffled_joins):
+    df = spark.range(1000).select(F.lit("g").alias("g"), F.timestamp_seconds(F.col("id") * 60).alias("t"), "id")
+    newest = REL.newest_per_group(df, ["g"], "t", [F.col("t").desc(), F.col("id")], 25, BUCKET_US)
+    assert {r.id for r in newest.collect()} == set(range(975, 1000))
+    assert "SortMergeJoin" not in newest._jdf.queryExecution().executedPlan().toString()
