@@ -102,10 +102,16 @@ def feed_device_dimension(t: FleetTables) -> DataFrame:
                                             ["fqdn", "device_id"], "left")
 
 
-def enrich(rows: DataFrame, t: FleetTables) -> DataFrame:
-    """Attach device attributes and roles, organisation, group and user roles: two joins."""
-    return (rows.join(feed_device_dimension(t), ["fqdn", "device_id"], "left")
-            .join(feed_user_dimension(t), ["fqdn", "username"], "left"))
+def enrich(rows: DataFrame, t: FleetTables, stored: bool = False) -> DataFrame:
+    """Attach device attributes and roles, organisation, group and user roles: two joins.
+
+    With ``stored``, both lookup tables are computed first.  Spark can then
+    split the rows of one busy device or user among several tasks.
+    """
+    devices, users = feed_device_dimension(t), feed_user_dimension(t)
+    if stored:
+        devices, users = materialize(devices), materialize(users)
+    return rows.join(devices, ["fqdn", "device_id"], "left").join(users, ["fqdn", "username"], "left")
 
 
 def feed_select(df: DataFrame, *extra: str) -> DataFrame:
@@ -206,7 +212,9 @@ def listing_feed(t: FleetTables, scope: DataFrame, internal_domain: str = FL.INT
     bounds = _window_bounds(scope)
     rows = _used_rows(t, scope, internal_domain, internal_label, bounds) \
         .unionByName(_unused_rows(t, scope, bucket_us, bounds))
-    return feed_select(enrich(rows, t), "_listing").distinct()
+    # Enriched rows lie together by user; one user can hold a tenth of the log, so they are dealt out anew to be compared.
+    return feed_select(enrich(rows, t, stored=True), "_listing") \
+        .repartition("_listing", "device_id", "username", "event_time").distinct()
 
 
 def activity_feed(t: FleetTables, scope: DataFrame, **kwargs) -> DataFrame:

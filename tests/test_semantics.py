@@ -12,7 +12,7 @@ from fleetlens.operators import dimensions as DIM
 from fleetlens.plans import reports as R
 from fleetlens.plans import tokens as TK
 from fleetlens.plans import activity as U
-from tests.builders import land, ts
+from tests.builders import land, most_in_one_task, ts
 
 F_ = "t.example"
 
@@ -139,3 +139,15 @@ def test_run_date_and_epoch_millis_count_in_utc(spark):
     row = spark.sql("SELECT timestamp'1970-01-02 00:00:01.9' AS t, CAST(NULL AS timestamp) AS n").select(
         C.epoch_millis("t"), C.epoch_millis("n")).first()
     assert tuple(row) == (86_401_000, None)
+
+
+def test_feed_of_one_busy_user_is_compared_by_many_tasks(spark, shuffled_joins, tmp_path):
+    # A made-up test robot that holds all sessions.
+    user = "robot@client.example"
+    closes = [(F_, ts("2024-03-10 00:00") + dt.timedelta(minutes=i), "HS_CLOSE", "Success", user, "D1", 30_000, None, "C")
+              for i in range(400)]
+    t = land(spark, str(tmp_path), session_events=closes + closes[:9], fleet_users=[(F_, 1, user, user, "R", "O", "Client", 1)],
+             handsets=[(F_, 1, "D1", "Lab", "M", "X", "iOS", "11.2.4", "D")])
+    feed = U.activity_export(t, spark, F_, "UTC", "2024-03-01", "2024-04-01")
+    assert feed.count() == 400
+    assert most_in_one_task(feed) < 0.5
