@@ -57,11 +57,12 @@ def _spread(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """A deterministic hash bucket per line, so running sums split a tenant into many tasks.
 
     Each tenant gets about one bucket per ``rows_per_bucket`` lines, so the
-    rows sorted in one task stay bounded however large the tenant.
+    rows sorted in one task stay bounded however large the tenant.  Figures
+    per tenant are sent to the lines; lines are never gathered by tenant.
     """
     sizes = df.groupBy("fqdn").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("long").alias("_nb"))
-    return df.join(sizes, "fqdn", "inner") \
+    return df.join(F.broadcast(sizes), "fqdn", "inner") \
         .withColumn("_hb", F.pmod(F.xxhash64("line"), F.col("_nb"))).drop("_nb")
 
 
@@ -80,7 +81,7 @@ def chunk_by_bytes(lines: DataFrame, max_bytes: int = HOSTED_MAX_BYTES,
     lines = materialize(lines.select("fqdn", "line", "line_bytes"))
     longest = lines.groupBy("fqdn").agg(F.max("line_bytes").alias("_longest"))
     width = F.lit(max_bytes - header_bytes) - F.col("_longest") + 1
-    with_w = lines.join(longest, "fqdn", "inner").withColumn(
+    with_w = lines.join(F.broadcast(longest), "fqdn", "inner").withColumn(
         "_w", F.when(width >= 1, width).otherwise(
             F.raise_error(F.concat(F.lit("a line does not fit in one chunk for "), F.col("fqdn")))))
     ends = IV.bucketed_running_sum(_spread(with_w, rows_per_bucket), ["fqdn"], "_hb", [F.col("line")],
@@ -88,7 +89,7 @@ def chunk_by_bytes(lines: DataFrame, max_bytes: int = HOSTED_MAX_BYTES,
     raw = ends.withColumn("_raw", F.floor((F.col("_end") - 1) / F.col("_w")))
     dense = raw.select("fqdn", "_raw").distinct() \
         .withColumn("chunk", (F.dense_rank().over(_by_tenant("_raw")) - 1).cast("long"))
-    return raw.join(dense, ["fqdn", "_raw"], "inner").drop("_raw", "_w", "_longest", "_end", "_hb")
+    return raw.join(F.broadcast(dense), ["fqdn", "_raw"], "inner").drop("_raw", "_w", "_longest", "_end", "_hb")
 
 
 def _by_tenant(order: str) -> Window:
@@ -463,13 +464,13 @@ def greedy_byte_chunks(lines: DataFrame, max_bytes: int = TRIAL_MAX_BYTES,
     most = totals.agg(F.max(F.lit(2) * F.ceil(F.col("_bytes") / F.lit(m)) + 1)).first()[0] or 1
     rounds = max(1, int(most).bit_length())
 
-    jump = nxt.join(totals.select("fqdn", "_n"), "fqdn").filter(F.col("_jump") < F.col("_n")).drop("_n")  # later starts only
+    jump = nxt.join(F.broadcast(totals.select("fqdn", "_n")), "fqdn").filter(F.col("_jump") < F.col("_n")).drop("_n")  # later starts only
     starts = rows.filter(F.col("_pos") == 0).select("fqdn", "_pos")
     for k in range(rounds):
         jump.write.parquet(f"{work}/jump{k}")
         jump = spark.read.parquet(f"{work}/jump{k}")
         reached = starts.join(jump, ["fqdn", "_pos"], "inner").select("fqdn", F.col("_jump").alias("_pos"))
-        starts = starts.unionByName(reached).join(totals.select("fqdn", "_n"), "fqdn") \
+        starts = starts.unionByName(reached).join(F.broadcast(totals.select("fqdn", "_n")), "fqdn") \
             .filter(F.col("_pos") < F.col("_n")).select("fqdn", "_pos").distinct()
         starts.write.parquet(f"{work}/starts{k}")
         starts = spark.read.parquet(f"{work}/starts{k}")
