@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import BROADCAST_ROWS, sized
 from fleetlens.session import materialize
 
 # Documents of one source that a task orders together; a large source is spread over many such parts.
@@ -60,10 +59,7 @@ def schedule(weights: list[float], blocks: list[int]) -> tuple[np.ndarray, np.nd
 
 
 def _lookup(spark: SparkSession, **columns) -> DataFrame:
-    """A table of these columns, sent to every executor unless it is large; then it is joined by a shuffle."""
-    rows = pa.table({name: pa.array(values) for name, values in columns.items()})
-    found = spark.createDataFrame(rows)
-    return F.broadcast(found) if rows.num_rows <= BROADCAST_ROWS else found.hint("merge")
+    return spark.createDataFrame(pa.table({name: pa.array(values) for name, values in columns.items()}))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id",
@@ -104,14 +100,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     parts = _lookup(spark, turn=names, parts=1 + turns["n"].to_numpy() // PART_ROWS)
 
     # Running volume per source, in parts of bounded size: within a part by a window, between parts by their sums.
+    # Parts are ranges of the shuffled order, which therefore does not depend on their number.
     spread = F.xxhash64(F.col("_id").cast("string"), F.lit("order"))
     rows = rows.withColumn("turn", turn).join(parts, "turn").withColumn("order", spread).withColumn(
-        "part", F.pmod(F.shiftrightunsigned("order", 32), F.col("parts")))
+        "part", F.shiftright((F.shiftright("order", 32) + F.lit(1 << 31)) * F.col("parts"), 32))
     begins = rows.groupBy("turn", "part").agg(F.sum("chars").alias("volume")).select("turn", "part", (
         F.sum("volume").over(W.partitionBy("turn").orderBy("part")) - F.col("volume")).alias("begin"))
     within = F.sum("chars").over(W.partitionBy("turn", "part").orderBy("order", "_id")
                                  .rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("chars")
-    placed = rows.withColumn("within", within).join(sized(begins), ["turn", "part"]).withColumn(
+    placed = rows.withColumn("within", within).join(begins, ["turn", "part"]).withColumn(
         "place", F.col("begin") + F.col("within")).withColumn("block", F.floor(F.col("place") / block_chars))
     return placed.join(slots, ["turn", "block"]).select(
         F.col("_id").alias(id_col), F.col("_source").alias(source_col), "chars", "block", "slot", "place")

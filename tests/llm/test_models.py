@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import mixing
 from fleetlens.llm.language import fit_languages, identify_languages
 from fleetlens.llm.mixing import in_mixed_order, mix_sources, schedule
 from fleetlens.llm.toxicity import best_segments, fit_toxicity, score_toxicity
@@ -75,6 +76,13 @@ def test_every_source_has_its_own_turn_and_blocks_keep_their_size(spark):
     assert mix_sources(long, block_chars=1).where("block = place and slot = place").count() == 50
 
 
+def test_a_mixture_has_the_same_order_however_many_parts_it_is_made_in(spark, monkeypatch):
+    docs = documents(spark, [prose(i, 1 + i % 9) for i in range(300)], source=["a", "b", None] * 100)
+    whole = {r.doc_id: r for r in mix_sources(docs, block_chars=200).collect()}
+    monkeypatch.setattr(mixing, "PART_ROWS", 7)
+    assert {r.doc_id: r for r in mix_sources(docs, block_chars=200).collect()} == whole
+
+
 def plain_segments(scores):
     """Maximal segments by their definition: the best segment, then the best of what is left on either side."""
     if not scores:
