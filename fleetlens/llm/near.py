@@ -90,7 +90,7 @@ def _sketched(texts: DataFrame, size: int, count: int, kept: int) -> DataFrame:
     """One row per text: id, the hash of its words, the number of its runs, and its sketches."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 whole, second, lengths, found = [], [], [], []
                 for own in _by_text(part.column("text")):
                     runs = labelled_runs(own, size) if len(own) else own
@@ -110,7 +110,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, least: float) -> Da
     """The pairs (a, b) whose texts align well enough."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "left"):
+            for part in slices(batch, "left", 1 << 20):
                 good = [aligned_share(labelled_runs(x, size), labelled_runs(y, size), least) >= least
                         for x, y in zip(_by_text(part.column("left")), _by_text(part.column("right")), strict=True)]
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -153,7 +153,7 @@ def _rare_runs(texts: DataFrame, size: int, least: float) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(RARITIES, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 for own in _by_text(part.column("text")):
                     seen += np.bincount((labelled_runs(own, size) % RARITIES).astype(np.int64), minlength=RARITIES)
         at = np.flatnonzero(seen)
@@ -166,7 +166,7 @@ def _rare_runs(texts: DataFrame, size: int, least: float) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 kept, lengths = [], []
                 for own in _by_text(part.column("text")):
                     runs = labelled_runs(own, size)

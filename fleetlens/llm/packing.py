@@ -24,6 +24,9 @@ from fleetlens.llm.words import slices
 # Tokens that a task packs together; more only lengthens the wait for the first sequence.
 POOL_TOKENS = 2_000_000
 
+# Text that a task encodes at once: encoding takes many times as much memory for a moment.
+SLICE_BYTES = 1 << 20
+
 _FIELDS = [("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
            ("offset", pa.int64()), ("window", pa.int32()), ("step_id", pa.int64()), ("ids", pa.binary())]
 _SPARK_TYPES = {pa.int64(): "bigint", pa.int32(): "int", pa.binary(): "binary"}
@@ -148,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         id_type = pa.int64()
         for batch in batches:
             id_type = batch.schema.field("_id").type
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", SLICE_BYTES):
                 ids, counts = encode(part.column("_text"))
                 for key, own in zip(part.column("_id").to_pylist(), np.split(ids, np.cumsum(counts)[:-1]), strict=True):
                     kept[seen] = key, np.append(own, np.uint32(end_id))

@@ -214,7 +214,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text", 4 << 20):
+            for part in slices(batch, "_text", 1 << 20):
                 yield pa.RecordBatch.from_arrays([pa.array(model.strength(*model.passages(part.column("_text")))),
                                                   part.column("_toxic")], names=["strength", "toxic"])
 
@@ -250,7 +250,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         own = shared.value
         span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
         for batch in batches:
-            for part in slices(batch, "_text", 4 << 20):
+            for part in slices(batch, "_text", 1 << 20):
                 count, found = own.passages(part.column("_text"))
                 spans: list[list[dict]] = [[] for _ in range(part.num_rows)]
                 for text, start, end, value in found.itertuples(index=False):

@@ -4,12 +4,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetlens.llm import packing
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.token_files import from_bytes, read_token_files, to_bytes, write_token_files
 from fleetlens.llm.tokenizer import encoder
@@ -85,3 +87,15 @@ def test_packing_loses_nothing_and_needs_no_padding(spark):
         assert len({w for w, _ in own}) == 1
         assert sum(w for w, _ in own) <= 4096
     assert pack_documents(docs.limit(0), path(FILES[1])).agg(F.count("*")).first()[0] == 0
+
+
+def test_packing_encodes_little_text_at_once(spark, monkeypatch):
+    class OneIdPerByte:
+        def encode(self, texts):
+            sizes = pc.binary_length(texts).to_numpy()
+            assert sizes.sum() <= 1 << 20
+            return np.ones(sizes.sum(), np.uint32), sizes
+
+    monkeypatch.setattr(packing, "encoder", lambda path: OneIdPerByte())
+    docs = spark.range(300, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert packing.pack_documents(docs, "").agg(F.sum("length")).first()[0] == 300 * 10_001
