@@ -395,17 +395,20 @@ def relay_statistics(spark: SparkSession, csv_path: str, now, out_dir: str, ts_c
     Every column is read and written as the exact string in the file.  With
     ``ts_col``, only rows whose ``ts_col`` parses to an instant in
     ``[now - days, now)`` pass; rows where it is empty or unparseable drop.
-    Writes headed CSV part files to ``out_dir/data`` and the row count to
-    ``out_dir/count``; an empty result writes no file.
+    Writes one headed CSV file, in the order of the landed one, to
+    ``out_dir/data`` (several with ``max_records_per_file``) and the row count
+    to ``out_dir/count``; an empty result writes no file.
     """
-    rows = CSV.read_csv(spark, csv_path)
+    rows = CSV.read_csv(spark, csv_path, place="_place")
     if ts_col:
         ts = F.try_to_timestamp(F.col(ts_col))
         now_ts = C.ts_lit(now)
         rows = rows.filter(ts.isNotNull() & (ts >= now_ts - F.make_interval(days=F.lit(days))) & (ts < now_ts))
+    rows = materialize(rows)
     if rows.isEmpty():
-        return rows
-    CSV.write_csv(rows, f"{out_dir.rstrip('/')}/data", max_records_per_file)
+        return rows.drop("_place")
+    rows = rows.orderBy("_place") if max_records_per_file else rows.repartition(1).sortWithinPartitions("_place")
+    CSV.write_csv(rows.drop("_place"), f"{out_dir.rstrip('/')}/data", max_records_per_file)
     written = CSV.read_csv(spark, f"{out_dir.rstrip('/')}/data")
     written.groupBy().agg(F.count(F.lit(1)).alias("rows")).write.parquet(
         f"{out_dir.rstrip('/')}/count")
