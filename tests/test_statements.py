@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.plans import reports as R
 from fleetlens.plans import sessions as S
 from fleetlens.plans import tokens as TK
-from fleetlens.sources.csv import write_csv_files
+from fleetlens.sources.csv import line_blocks, write_csv_files
 from fleetlens.sources.tables import load_tables
 from tests.builders import land, ts
 
@@ -73,6 +73,22 @@ def test_report_lines_are_numbered_in_order_and_files_hold_them(spark, sf0001, s
         assert [(int(line[1]), line[2]) for line in body] == [(r.line_no, r.event_time) for r in own]
 
 
+def test_lines_travel_to_their_file_in_small_blocks(spark, scratch):
+    # Made-up lines of two files, each with the same few users.
+    lines = spark.range(1, 20_001).select(
+        F.when(F.col("id") % 4 == 0, "b").otherwise("a").alias("tenant"), F.col("id").alias("line_no"),
+        F.timestamp_seconds("id").alias("at"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("user-"), F.sha2((F.col("id") % 50).cast("string"), 512))).alias("user"))
+    blocks = line_blocks(lines, "tenant", "line_no", 5_000).select("file", F.length("lines").alias("size")).collect()
+    assert {r.file for r in blocks} == {"a", "b"} and len(blocks) == 9
+    write_csv_files(lines, f"{scratch}/blocks", "tenant", "line_no")
+    found = {path.split("file=")[1][0]: open(path, encoding="utf-8").read() for path in glob.glob(f"{scratch}/blocks/*/*.csv")}
+    assert sum(r.size for r in blocks) * 5 < sum(map(len, found.values()))
+    for tenant, text in found.items():
+        rows = lines.filter(F.col("tenant") == tenant).orderBy("line_no").collect()
+        assert text.splitlines() == ["tenant,line_no,at,user"] + [
+            f"{r.tenant},{r.line_no},{r['at']:%Y-%m-%d %H:%M:%S}+00,{r.user or ''}" for r in rows]
+
+
 def test_forecast_beats_last_week_and_ignores_what_comes_later(spark, sf0001):
     t, cutoff = load_tables(spark, sf0001), dt.date(2024, 6, 3)
     daily = S.daily_sessions(t).cache()
